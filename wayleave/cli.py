@@ -14,20 +14,9 @@ from wayleave.session import build_session
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import ATTRIBUTE_TABLES
 from wayleave.sources.store import NotPublishedError, Store
-from wayleave.streaming import accounts, changes, takings
+from wayleave.streaming import STREAMS
 from wayleave.streaming.feed import Feed, finish
 
-# Per stream, the table whose files it follows and how to start it.
-_STREAMS = {
-    "registry_state": ("registry_changes", lambda _, feed, store: changes.follow_registry_state(feed, store)),
-    "change_activity": ("registry_changes", lambda _, feed, store: changes.follow_change_activity(feed, store)),
-    "change_bursts": ("registry_changes", lambda _, feed, store: changes.follow_change_bursts(feed, store)),
-    "open_faults": ("registry_changes", accounts.follow_open_faults),
-    "owner_balances": ("registry_changes", accounts.follow_owner_balances),
-    "field_takings": ("field_geom", takings.follow_field_outlines),
-    "road_takings": ("road", takings.follow_road_releases),
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -63,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge)
     command("refresh", _refresh)
     command("query", _query, list(catalogue()))
-    follow = command("follow", _follow, list(_STREAMS))
+    follow = command("follow", _follow, list(STREAMS))
     follow.add_argument("--feed", required=True, help="folder in which the files arrive")
     follow.add_argument("--interval", help="keep running with this trigger interval, such as '1 minute'")
     return parser
@@ -106,6 +95,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current from arriving files, resuming where it last stopped."""
-    table, start = _STREAMS[options.name]
+    table, start = STREAMS[options.name]
     feed = Feed(spark, table, options.feed, interval=options.interval)
     finish(start(Registry.open(spark, options.input), feed, Store(spark, options.output)))

@@ -14,6 +14,7 @@ from wayleave.jobs.compensation import (
     stacked,
     stored_hits,
     write_findings,
+    write_totals,
 )
 from wayleave.operators.frames import stack
 from wayleave.plans.changes import (
@@ -82,6 +83,8 @@ def refresh_registers(registry: Registry, store: Store) -> DataFrame:
     """
     with store.release() as release:
         in_parallel(store.spark, *(partial(_refresh, release, registry, kind) for kind in registry.kinds))
+        if "totals_report" in release:
+            write_totals(release, registry)
     sides = (f"{side}.{name} AS {side}_{name}" for name in ("owner_id", "sum_money") for side in ("old", "new"))
     return stacked(release, "refresh", registry.kinds).selectExpr("kind", "num", "action", *sides)
 

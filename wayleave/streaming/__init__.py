@@ -1 +1,14 @@
 """Structured Streaming jobs that keep stored tables current as changes, outlines and roads arrive."""
+
+from wayleave.streaming import accounts, changes, takings
+
+# Per stored table, the input table whose files feed it and the function of (registry, feed, store) that starts it.
+STREAMS = {
+    "registry_state": ("registry_changes", lambda _, feed, store: changes.follow_registry_state(feed, store)),
+    "change_activity": ("registry_changes", lambda _, feed, store: changes.follow_change_activity(feed, store)),
+    "change_bursts": ("registry_changes", lambda _, feed, store: changes.follow_change_bursts(feed, store)),
+    "open_faults": ("registry_changes", accounts.follow_open_faults),
+    "owner_balances": ("registry_changes", accounts.follow_owner_balances),
+    "field_takings": ("field_geom", takings.follow_field_outlines),
+    "road_takings": ("road", takings.follow_road_releases),
+}
