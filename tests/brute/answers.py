@@ -5,7 +5,6 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
-from fractions import Fraction
 from itertools import combinations
 
 from tests.brute import geometry as g

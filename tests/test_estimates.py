@@ -56,16 +56,18 @@ def test_a_record_never_votes_for_itself(spark, make_tables):
 def test_held_out_section_costs_beat_the_median(sections):
     found = tuples(estimates.cross_fit_section_costs(sections))
     middle = median(cost for _, cost, _ in found)
-    assert fmean(abs(cost - guess) for _, cost, guess in found) <= 0.8 * fmean(abs(cost - middle) for _, cost, _ in found)
+    baseline = fmean(abs(cost - middle) for _, cost, _ in found)
+    assert fmean(abs(cost - guess) for _, cost, guess in found) <= 0.8 * baseline
 
 
 def test_a_routes_own_costs_have_no_say_in_its_estimates(sections):
     route = sections.groupBy("route_key.route").count().orderBy(F.desc("count")).first().route
     mine = F.col("route_key.route").eqNullSafe(route)
     inflated = sections.withColumn("land_cost", F.col("land_cost") * F.when(mine, 1000).otherwise(1))
+    own = sections.where(mine)
     before, after, alone = (
-        sorted(tuples(estimates.cross_fit_section_costs(given).join(sections.where(mine), "gid", "semi").drop("land_cost")))
-        for given in (sections, inflated, sections.where(mine))
+        sorted(tuples(estimates.cross_fit_section_costs(given).join(own, "gid", "semi").drop("land_cost")))
+        for given in (sections, inflated, own)
     )
     assert before == after
     assert {guess for _, guess in alone} == {0.0}

@@ -116,6 +116,15 @@ def test_loading_keeps_first_rows_gives_reasons_and_refuses_to_run_twice(registr
     assert_same_rows(tuples(loading.layer_outcomes(store.snapshot())), outcomes, 2)
 
 
+def test_a_loaded_store_serves_as_input(spark, village, village_world, store):
+    main(["load", village, store.folder.path])
+    main(["merge", village, store.folder.path])
+    loading.check_inputs(spark, store.folder.path)
+    assert Registry.open(spark, store.folder.path).layers_are_clean
+    valuations = catalogue()["taking_valuations"](spark, store.folder.path)
+    assert_same_rows(tuples(valuations), answers.taking_valuations(village_world.after(ATTRIBUTES)), 2)
+
+
 def test_merging_newer_changes_first_and_some_twice_ends_the_same(registry, store, village_world):
     store.publish({table.name: registry.table(table.name) for table in ATTRIBUTE_TABLES})
     updates.merge_changes(registry.changes.where("received_at = changed_at"), store)
@@ -133,8 +142,9 @@ def test_tiles_carry_their_share_of_the_corridor(registry):
 
 def test_widths_kept_as_fractions_are_halved_exactly(registry):
     road = registry.road.where("num = 'VR6'")
-    measured = registry.replacing({"road": lambda: road.withColumn("width", road.width.cast("double"))})
-    whole, fractional = (strip_measures(plan).where(f"gid = {road.first().gid}").first() for plan in (registry, measured))
+    measured = Registry(registry.spark, {"road": road.withColumn("width", road.width.cast("double"))}.get)
+    section = f"gid = {road.first().gid}"
+    whole, fractional = (strip_measures(plan).where(section).first() for plan in (registry, measured))
     assert fractional.span_x - whole.span_x == pytest.approx(1.0, abs=0.01)
 
 

@@ -58,7 +58,8 @@ def test_empty_and_null_layers_cover_nothing():
 def test_areas_and_outlines_equal_brute_force(a, b, window):
     ground = g.divide(g.within(g.unite(convex_polygons(a)), [g.rectangle(*window)]), convex_polygons(b))
     for parts, layers, outside in zip(ground, (["a", "b"], ["a"]), (None, "b")):
-        [found] = measure([(a, b)], window, area=Area(*layers, outside=outside), polygons=Outline(*layers, outside=outside))
+        measures = {"area": Area(*layers, outside=outside), "polygons": Outline(*layers, outside=outside)}
+        [found] = measure([(a, b)], window, **measures)
         portions = [g.Region.of({"polygons": [polygon]}).whole_area for polygon in found["polygons"]]
         connected = [g.area(parts[i] for i in members) for members in g.groups(range(len(parts)), g.contacts(parts))]
         assert found["area"] == pytest.approx(g.area(parts), abs=1e-6)
@@ -92,7 +93,8 @@ def test_moving_reversing_and_repeating_change_nothing(rings, plan):
         [capsule_patch(moved(b), moved(a), radius) for a, b, radius in plan] * 7,
     )
     measures = {"area": Area("a", "b"), "meets": Meets("a", "b")}
-    [expected], [found] = measure([plain], **measures), measure([altered], moved(WIDE[:2]) + moved(WIDE[2:]), **measures)
+    [expected] = measure([plain], **measures)
+    [found] = measure([altered], moved(WIDE[:2]) + moved(WIDE[2:]), **measures)
     assert found == pytest.approx(expected, abs=1e-6)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from wayleave.operators import cover
 from wayleave.plans import layers, owners, roadside
+from wayleave.plans.corridor import planned_corridor
 from wayleave.plans.registers import registers
 from wayleave.sources.registry import Registry
 
@@ -32,19 +33,23 @@ def nothing_is_small(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def spatial_join(registry):
+    return planned_corridor(registry).intersect(layers.outlines(registry).select("kind", "gid", layers.shape()))
+
+
 def test_large_inputs_need_no_broadcast_no_nested_loop_and_no_single_task(registry, explained, nothing_is_small):
-    plan = explained(owners.amounts_due(registers(registry), registry.owners))
+    plan = explained(spatial_join(registry)) + explained(owners.amounts_due(registers(registry), registry.owners))
     assert not re.search("Broadcast|NestedLoop|Cartesian|SinglePartition|EvalPython", plan)
     assert plan.count("MapInArrow") == 1
 
 
 def test_a_small_corridor_is_broadcast_and_joined_on_cells(registry, explained):
-    assert re.search(r"BroadcastHashJoin \[cell_x#\d+L, cell_y#\d+L\]", explained(registers(registry)))
+    assert re.search(r"BroadcastHashJoin \[cell_x#\d+L, cell_y#\d+L\]", explained(spatial_join(registry)))
 
 
 def test_unused_columns_are_not_read_and_widths_are_filtered_in_the_scan(registry, explained):
-    plan = explained(registers(registry).select("num", "sum_money"))
-    assert "address" not in plan
+    plan = explained(spatial_join(registry)) + explained(registers(registry).select("num", "sum_money"))
+    assert not re.search("address|route", plan)
     assert "GreaterThanOrEqual(width,2)" in plan
 
 
@@ -54,3 +59,35 @@ def test_copies_of_a_number_are_thinned_out_before_the_shuffle(registry, explain
 
 def test_chainages_stay_in_the_jvm(registry, explained):
     assert not re.search("Arrow|Python|NestedLoop|Cartesian", explained(roadside.chainage_schedule(registry)))
+
+
+@pytest.fixture
+def small_skew(spark, nothing_is_small):
+    """Let a few kilobytes count as a skewed partition."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_huge_building_and_a_huge_owner_are_split_over_tasks(spark, registry, explained, small_skew):
+    records = spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, concat('TOWER-', md5(string(id))), lpad(id, 6, '0')) AS num",
+        "if(id % 3 < 2, 'V7', string(id)) AS owner_id",
+        "1 AS floors",
+        "'V' AS type_code",
+    )
+    houses = Registry(spark, lambda name: records if name == "house_records" else registry.table(name), ("house",))
+    register = registers(houses, records.selectExpr("'house' AS kind", "num"))
+    assert register.toArrow().num_rows == 60_000
+    split = [line for line in explained(register).splitlines() if "skew=true" in line]
+    assert any("lot#" in line for line in split)
+    assert any("recorded_owner#" in line for line in split)

@@ -105,7 +105,7 @@ def test_owner_counts_are_close(result, world):
 def test_quantiles_are_payments_of_about_the_right_rank(result, world):
     assert result.num_rows == 4 * 6
     for kind, pct, payments, amount in tuples(result):
-        paid = sorted(row.sum_money for row in world.register if row.sum_money is not None and kind in ("all", row.kind))
+        paid = sorted(r.sum_money for r in world.register if r.sum_money is not None and kind in ("all", r.kind))
         ranks = [rank for rank, value in enumerate(paid, 1) if value == pytest.approx(amount)]
         assert payments == len(paid)
         assert min(abs(rank - payments * pct / 100) for rank in ranks) <= 0.005 * payments + 1

@@ -69,7 +69,8 @@ def test_invalid_changes_are_quarantined_once(name, outcomes, village_world):
 
 
 @pytest.mark.parametrize(
-    "name, layer, table", [("field_takings", "field", "outline_quarantine"), ("road_takings", "road", "road_quarantine")]
+    "name, layer, table",
+    [("field_takings", "field", "outline_quarantine"), ("road_takings", "road", "road_quarantine")],
 )
 def test_unusable_rows_are_quarantined_once(name, layer, table, outcomes, village_world):
     rows = (row for row in layer_load(village_world) if row[0] == layer)

@@ -54,7 +54,7 @@ def moment(month, day, hour=0):
 
 def change(changed_at, entity, op, key, late=timedelta(0), **values):
     received_at = (changed_at or moment(1, 1)) + late
-    return {"changed_at": changed_at, "received_at": received_at, "entity": entity, "op": op, "record_key": key} | values
+    return dict(changed_at=changed_at, received_at=received_at, entity=entity, op=op, record_key=key, **values)
 
 
 def write_tables(folder: Path, tables: dict, like: Path, on_top: bool = False) -> str:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayleave.operators.frames import stack
+from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.changes import CHANGE_KEY, broken_rules, changes_to, typed
 from wayleave.plans.layers import refused_outlines, refused_roads, usable_roads
 from wayleave.session import in_parallel, materialize
-from wayleave.sources.registry import Registry, table_path
+from wayleave.sources.registry import CLEAN_LAYERS, Registry, table_path
 from wayleave.sources.schemas import ATTRIBUTE_TABLES, KINDS, SCHEMAS
 from wayleave.sources.store import Snapshot, Store
 
@@ -68,7 +68,7 @@ def load_registry(registry: Registry, store: Store) -> DataFrame:
         offers = materialize(_offers(registry))
         valid = typed(offers.where("size(reasons) = 0"))
         claims = valid.groupBy(*CHANGE_KEY).agg(F.min("turn").alias("winner"), F.count("*").alias("claims"))
-        too_late = valid.join(claims.where("claims > 1"), CHANGE_KEY).where("turn != winner").select("turn")
+        too_late = skew_join(valid, claims.where("claims > 1"), CHANGE_KEY).where("turn != winner").select("turn")
         duplicates = offers.join(too_late, "turn", "left_semi").withColumn("status", F.lit("duplicate"))
         invalid = offers.where("size(reasons) > 0").withColumn("status", F.lit("invalid"))
         release.replace({"registry_quarantine": invalid.unionByName(duplicates)})
@@ -89,6 +89,7 @@ def load_layers(registry: Registry, store: Store) -> None:
         )
         kept = registry.layers.join(release.read("outline_quarantine"), ["kind", "gid"], "left_anti")
         release.replace({f"{kind}_geom": kept.where(F.col("kind") == kind).drop("kind") for kind in registry.kinds})
+        release.notes[CLEAN_LAYERS] = True
 
 
 def layer_outcomes(loaded: Snapshot) -> DataFrame:
@@ -136,8 +137,9 @@ def _load_counts(offers: DataFrame, loaded: Snapshot) -> DataFrame:
 
 
 def _schema_problems(spark: SparkSession, folder: str, name: str) -> list[str]:
+    loaded = Store(spark, folder).snapshot()
     try:
-        found = dict(spark.read.parquet(table_path(folder, name)).dtypes)
+        found = dict((loaded.read(name) if name in loaded else spark.read.parquet(table_path(folder, name))).dtypes)
     except AnalysisException as error:
         return [f"{name}: can't be read ({error.getCondition()})"]
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}

@@ -12,8 +12,10 @@ _PAIRS_AT_ONCE = 1 << 20
 
 
 def touching(one: Edges, other: Edges, width: np.ndarray, height: np.ndarray) -> np.ndarray:
-    """Per row, whether the borders meet in the window or a ring of `one` lies inside `other`."""
-    found = _encloses(other, one.take(run_starts(one.ring)), len(width))
+    """Per row, whether within the window the borders meet, or a ring of `one` starts inside `other`."""
+    starts = one.take(run_starts(one.ring))
+    starts = starts._replace(bx=starts.ax, by=starts.ay)
+    found = _encloses(other, starts.take(_in_window(starts, width, height)), len(width))
     one, other = (edges.take(_in_window(edges, width, height)) for edges in (one, other))
     both = one.extend(other)
     for i, j in _nearby_pairs(both):

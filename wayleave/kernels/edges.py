@@ -5,7 +5,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from wayleave.kernels.arrays import run_bounds, run_starts
+
 CAP_CHORDS = 16
+_MARGIN = 1e-6
 
 
 class Edges(NamedTuple):
@@ -20,7 +23,8 @@ class Edges(NamedTuple):
     by: np.ndarray
 
     def take(self, which: np.ndarray) -> "Edges":
-        return self._make(column[which] for column in self)
+        index = np.flatnonzero(which) if which.dtype == bool else which
+        return self._make(column[index] for column in self)
 
     def extend(self, other: "Edges") -> "Edges":
         """Both sets of edges, with the patches and rings of `other` numbered after these."""
@@ -31,43 +35,76 @@ class Edges(NamedTuple):
         return self._make(map(np.concatenate, zip(self, other)))
 
 
-def read_patches(column: pa.ListArray, origin_x: np.ndarray, origin_y: np.ndarray) -> Edges:
+class Windows(NamedTuple):
+    """Per row, the origin of its coordinates and the size of the box that matters."""
+
+    x: np.ndarray
+    y: np.ndarray
+    width: np.ndarray
+    height: np.ndarray
+
+
+def read_patches(column: pa.ListArray, windows: Windows) -> Edges:
     """Decode a column of patch lists. Working near the origin keeps projected metres precise."""
     row, patches = _unnest(column)
-    capsule = np.flatnonzero(patches.field("rings").is_null().to_numpy(zero_copy_only=False))
-    ax, ay, bx, by, radius = (_numbers(patches, name)[capsule] for name in ("ax", "ay", "bx", "by", "r"))
-    x0, y0 = origin_x[row[capsule]], origin_y[row[capsule]]
-    drawn = _capsule_edges(row[capsule], ax - x0, ay - y0, bx - x0, by - y0, radius)
-
     patch_of_ring, rings = _unnest(patches.field("rings"))
     ring, points = _unnest(rings)
     patch = patch_of_ring[ring]
-    x, y = _numbers(points, "x") - origin_x[row[patch]], _numbers(points, "y") - origin_y[row[patch]]
+    x, y = _numbers(points, "x") - windows.x[row[patch]], _numbers(points, "y") - windows.y[row[patch]]
     a = np.flatnonzero(ring[:-1] == ring[1:])
-    return drawn.extend(Edges(row[patch[a]], patch[a], ring[a], x[a], y[a], x[a + 1], y[a + 1]))
+    regions = Edges(row[patch[a]], patch[a], ring[a], x[a], y[a], x[a + 1], y[a + 1])
+
+    capsule = np.flatnonzero(patches.field("rings").is_null().to_numpy(zero_copy_only=False))
+    return regions.extend(_capsule_edges(row[capsule], patches.take(capsule), windows)) if len(capsule) else regions
 
 
 def edge_counts(column: pa.ListArray) -> np.ndarray:
-    """About how many edges each row of a column of patch lists decodes to."""
+    """At most how many edges each row of a column of patch lists decodes to."""
     row, patches = _unnest(column)
     patch_of_ring, rings = _unnest(patches.field("rings"))
     points = np.bincount(patch_of_ring, rings.value_lengths().to_numpy(), len(patches))
     return np.bincount(row, np.where(points > 0, points, 2 * CAP_CHORDS + 2), len(column))
 
 
-def _capsule_edges(row, ax, ay, bx, by, radius) -> Edges:
-    """A rectangle along each line with a half disc of equal chords on both ends."""
-    angle = np.linspace(-np.pi / 2, np.pi / 2, CAP_CHORDS + 1)
-    ahead, aside = np.cos(angle), np.sin(angle)
-    ahead[[0, -1]] = 0.0
-    length = np.hypot(bx - ax, by - ay)
-    ux, uy = ((bx - ax) / length * radius)[:, None], ((by - ay) / length * radius)[:, None]
-    dx, dy = ux * ahead - uy * aside, uy * ahead + ux * aside
-    x = np.hstack([bx[:, None] + dx, ax[:, None] - dx])
-    y = np.hstack([by[:, None] + dy, ay[:, None] - dy])
-    patch = np.repeat(np.arange(len(row)), x.shape[1])
-    ends = (np.roll(x, -1, axis=1).ravel(), np.roll(y, -1, axis=1).ravel())
-    return Edges(row[patch], patch, patch, x.ravel(), y.ravel(), *ends)
+def _capsule_edges(row: np.ndarray, capsules: pa.StructArray, windows: Windows) -> Edges:
+    """A rectangle along each line with a half disc of equal chords, its *cap*, on both ends.
+
+    Points are complex numbers here. Those points of a cap are left out that can't change the
+    union within the window, which in a chain of road edges is most of them.
+    """
+    ax, ay, bx, by, radius = (_numbers(capsules, name) for name in ("ax", "ay", "bx", "by", "r"))
+    ends = np.column_stack([ax + 1j * ay, bx + 1j * by]) - (windows.x + 1j * windows.y)[row, None]
+    row, radius, centre, axis = np.repeat(row, 2), np.repeat(radius, 2), ends.ravel(), (ends - ends[:, ::-1]).ravel()
+    turns = np.exp(1j * np.linspace(-np.pi / 2, np.pi / 2, CAP_CHORDS + 1))
+    turns[[0, -1]] = -1j, 1j
+    spokes = ((axis.real / abs(axis) + 1j * (axis.imag / abs(axis))) * radius)[:, None] * turns
+
+    nearest = np.clip(centre.real, 0, windows.width[row]) + 1j * np.clip(centre.imag, 0, windows.height[row])
+    in_view = np.flatnonzero(abs(centre - nearest) <= radius + _MARGIN)
+    idle = np.ones(spokes.shape, dtype=bool)
+    idle[in_view] = _buried(*(values[in_view] for values in (row, centre, axis, radius, spokes)))
+    needed = np.ones(spokes.shape, dtype=bool)
+    needed[:, 1:-1] = ~(idle[:, :-2] & idle[:, 1:-1] & idle[:, 2:])
+
+    cap = np.nonzero(needed)[0]
+    start, patch = centre[cap] + spokes[needed], cap // 2
+    first, last = run_bounds(run_starts(patch))
+    end = np.roll(start, -1)
+    end[last] = start[first]
+    return Edges(row[cap], patch, patch, start.real, start.imag, end.real, end.imag)
+
+
+def _buried(row, centre, axis, radius, spokes) -> np.ndarray:
+    """Which points of each cap lie well inside the rectangle of another edge that ends at its centre."""
+    order = np.lexsort((np.angle(axis), centre.imag, centre.real, row))
+    starts = run_starts(row[order], centre[order])
+    joint = np.empty(len(order), dtype=np.int64)
+    joint[order] = np.cumsum(starts) - 1
+    one, other = (order[bound[joint]] for bound in run_bounds(starts))
+    onward = np.where(abs(np.angle(axis[one] / axis)) > abs(np.angle(axis[other] / axis)), one, other)[:, None]
+    length = abs(axis[onward])
+    seen = spokes * (length / -axis[onward])
+    return (seen.real > _MARGIN) & (seen.real < length - _MARGIN) & (abs(seen.imag) < radius[onward] - _MARGIN)
 
 
 def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:

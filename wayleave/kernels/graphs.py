@@ -44,16 +44,17 @@ def relax_labels(links: pa.Table, labels: pa.Table) -> pa.Table:
 
 
 class BlockSearch:
-    """Dijkstra's search over one block of a cost map, from all its gates at once."""
+    """Dijkstra's search over one block of a cost map, from all its gates at once, up to its target if it has one."""
 
     def __init__(self, block: dict, default_cost: float):
         self.block, self.default_cost = block, default_cost
-        self.costs = {(cell["x"], cell["y"]): cell["cost"] for cell in block["costs"]}
+        self.costs = dict(zip(zip(block["cost_x"], block["cost_y"]), block["cost"]))
+        self.target = block.get("target_x"), block.get("target_y")
         # Per cell: what the cheapest way has spent on arriving there, its steps, and the cell before.
         self.ways = {}
         queue = [(g["spent"], g["steps"], (g["from_x"], g["from_y"]), (g["x"], g["y"])) for g in block["gates"]]
         heapq.heapify(queue)
-        while queue:
+        while queue and self.target not in self.ways:
             spent, steps, before, cell = heapq.heappop(queue)
             if cell in self.ways:
                 continue
@@ -75,12 +76,12 @@ class BlockSearch:
 
     def leg(self) -> list[dict]:
         """The cells from a gate to the block's target, and where that gate was entered from."""
-        x, y = target = self.block["target_x"], self.block["target_y"]
+        x, y = self.target
         cells, steps = [], None
         while steps != 0 and self._holds(x, y):
             cells.append({"cell_x": x, "cell_y": y})
             _, steps, (x, y) = self.ways[x, y]
-        spent = self.ways[target][0] + self.costs.get(target, self.default_cost)
+        spent = self.ways[self.target][0] + self.costs.get(self.target, self.default_cost)
         return [{"spent": spent, "steps": steps, "from_x": x, "from_y": y, "cells": cells[::-1]}]
 
     def _holds(self, x: int, y: int) -> bool:

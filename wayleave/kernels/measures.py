@@ -8,11 +8,11 @@ import pyarrow as pa
 
 from wayleave.kernels.arrays import run_bounds, run_starts
 from wayleave.kernels.contact import crossing_counts, touching
-from wayleave.kernels.edges import edge_counts, read_patches
+from wayleave.kernels.edges import Windows, edge_counts, read_patches
 from wayleave.kernels.outline import merge_crowds, trace
 from wayleave.kernels.sweep import Trapezoids, sweep
 
-_EDGES_AT_ONCE = 40_000
+_EDGES_AT_ONCE = 100_000
 _CLEAR_OVERLAP = 1e-6
 
 
@@ -20,11 +20,11 @@ class Scene:
     """Some rows' layers within their windows, swept at most once for all measures."""
 
     def __init__(self, batch: pa.RecordBatch, layers: Sequence[str]):
-        sides = (batch["window"].field(name).to_numpy() for name in ("x0", "y0", "x1", "y1"))
-        self.x0, self.y0, x1, y1 = sides
-        self.size = np.maximum(x1 - self.x0, 0.0), np.maximum(y1 - self.y0, 0.0)
+        x0, y0, x1, y1 = (batch["window"].field(name).to_numpy() for name in ("x0", "y0", "x1", "y1"))
+        self.size = np.maximum(x1 - x0, 0.0), np.maximum(y1 - y0, 0.0)
+        self.windows = Windows(x0, y0, *self.size)
         self.rows = batch.num_rows
-        self.edges = {name: read_patches(batch[name], self.x0, self.y0) for name in layers}
+        self.edges = {name: read_patches(batch[name], self.windows) for name in layers}
 
     @cached_property
     def trapezoids(self) -> Trapezoids:
@@ -36,8 +36,8 @@ class Scene:
         return self.trapezoids.layers & (wanted | unwanted) == wanted
 
     def area(self, chosen: np.ndarray) -> np.ndarray:
-        areas = np.bincount(self.trapezoids.row, self.trapezoids.areas() * chosen, self.rows)
-        return areas.astype(np.float64)
+        which = np.flatnonzero(chosen)
+        return np.bincount(self.trapezoids.row[which], self.trapezoids.areas(which), self.rows).astype(np.float64)
 
 
 class Measure:
@@ -68,7 +68,7 @@ class Outline(Measure):
     sql_type = "array<array<array<struct<x:double,y:double>>>>"
 
     def evaluate(self, scene: Scene) -> pa.Array:
-        return trace(scene.trapezoids, scene.choose(self.inside, self.outside)).to_arrow(scene.x0, scene.y0)
+        return trace(scene.trapezoids, scene.choose(self.inside, self.outside)).to_arrow(scene.windows)
 
 
 class Meets(Measure):

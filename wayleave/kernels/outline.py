@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from wayleave.kernels.arrays import component_roots, expand, order_within, run_bounds, run_starts, snap
-from wayleave.kernels.edges import Edges
+from wayleave.kernels.edges import Edges, Windows
 from wayleave.kernels.sweep import NOISE, Trapezoids, sweep
 
 # Metres. Land or gaps thinner than this are two copies of one border, not a feature of the map.
@@ -24,17 +24,15 @@ class Polygons(NamedTuple):
     x: np.ndarray
     y: np.ndarray
 
-    def to_arrow(self, origin_x: np.ndarray, origin_y: np.ndarray) -> pa.ListArray:
+    def to_arrow(self, windows: Windows) -> pa.ListArray:
         """One list of polygons per row, back in map coordinates."""
-        nested = pa.StructArray.from_arrays(
-            [self.x + origin_x[self.row], self.y + origin_y[self.row]], ["x", "y"]
-        )
+        nested = pa.StructArray.from_arrays([self.x + windows.x[self.row], self.y + windows.y[self.row]], ["x", "y"])
         heads = np.arange(len(self.row))
         for level in (self.ring, self.polygon):
             starts = np.flatnonzero(run_starts(level[heads]))
             nested = pa.ListArray.from_arrays(np.append(starts, len(heads)).astype(np.int32), nested)
             heads = heads[starts]
-        offsets = np.searchsorted(self.row[heads], np.arange(len(origin_x) + 1))
+        offsets = np.searchsorted(self.row[heads], np.arange(len(windows.x) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), nested)
 
 

@@ -37,31 +37,29 @@ class Trapezoids(NamedTuple):
     def take(self, which: np.ndarray) -> "Trapezoids":
         return self._make(column[which] for column in self)
 
-    def areas(self) -> np.ndarray:
-        heights = (self.upper_left - self.lower_left) + (self.upper_right - self.lower_right)
-        return np.maximum(heights, 0.0) * (self.right - self.left) / 2
+    def areas(self, i: np.ndarray) -> np.ndarray:
+        heights = (self.upper_left[i] - self.lower_left[i]) + (self.upper_right[i] - self.lower_right[i])
+        return np.maximum(heights, 0.0) * (self.right[i] - self.left[i]) / 2
 
 
 def sweep(layers: Sequence[Edges], width: np.ndarray, height: np.ndarray) -> Trapezoids:
-    """The trapezoids of each row's window; bit i of `layers` is set where layer i covers one.
+    """The trapezoids of each row; bit i of `layers` is set where layer i covers one within the window.
 
     A patch covers what lies inside an odd number of its rings, a layer what any patch covers.
     """
     parts = [_trim(edges, width, height) for edges in (*layers, _frames(width, height))]
-    layer = np.repeat(np.arange(len(parts)), [len(part.row) for part in parts])
+    layer = np.repeat(np.arange(len(parts), dtype=np.int8), [len(part.row) for part in parts])
     edges = reduce(Edges.extend, parts)
+    slab, edge, left, right, y_left, y_right = map(np.concatenate, zip(*_untangled_slabs(edges, width)))
 
-    found = []
-    for slab, edge, left, right, y_left, y_right in _untangled_slabs(edges, width):
-        step = np.empty(len(edge), dtype=np.int32)
-        step[stable_order(edges.patch[edge])] = 1 - 2 * (np.arange(len(edge)) & 1)
-        of_layer = layer[edge]
-        covering = sum((np.cumsum(step * (of_layer == i)) > 0) << i for i in range(len(parts)))
-        low = np.flatnonzero(covering >> len(layers))
-        place = (edges.row[edge[low]], slab[low], covering[low], left[low], right[low])
-        sides = (column[i] for i in (low, low + 1) for column in (edge, y_left, y_right))
-        found.append((*place, *sides))
-    return Trapezoids._make(map(np.concatenate, zip(*found)))
+    # Going up through a slab, the edges of one patch alternately enter and leave it.
+    step = np.empty(len(edge), dtype=np.int8)
+    step[stable_order(edges.patch[edge])] = np.tile(np.array([1, -1], dtype=np.int8), len(edge) // 2)
+    of_layer = layer[edge]
+    *covered, in_window = (np.cumsum(step * (of_layer == i), dtype=np.int32) > 0 for i in range(len(parts)))
+    covering = sum((inside & in_window).view(np.uint8) << i for i, inside in enumerate(covered))
+    below = (edges.row[edge], slab, covering, left, right, edge, y_left, y_right)
+    return Trapezoids(*(column[:-1] for column in below), edge[1:], y_left[1:], y_right[1:])
 
 
 def _frames(width: np.ndarray, height: np.ndarray) -> Edges:
@@ -112,8 +110,9 @@ def _untangled_slabs(edges: Edges, width: np.ndarray) -> Iterator[tuple[np.ndarr
         is_tangled = np.zeros(len(lines), dtype=bool)
         is_tangled[cut_slab] = True
         again = is_tangled[slab]
-        done = slab[~again]
-        yield done + slabs_before, edge[~again], lines[done], lines[done + 1], y_left[~again], y_right[~again]
+        clear = np.flatnonzero(~again)
+        done = slab[clear]
+        yield done + slabs_before, edge[clear], lines[done], lines[done + 1], y_left[clear], y_right[clear]
         if not len(cut_slab):
             return
 

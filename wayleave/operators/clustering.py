@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.kernels.means import refine_clusters
+from wayleave.operators.frames import skew_join
 from wayleave.operators.ordering import SlicedWindow, position, top
 from wayleave.session import materialize
 
@@ -77,7 +78,7 @@ def _centred(assigned: DataFrame) -> DataFrame:
         rounded = f"round(sum({axis} * weight) / sum(weight), 6)"
         return F.expr(f"least(greatest({rounded}, min({axis})), max({axis})) AS site_{axis}")
 
-    return assigned.select(*_POINT, "site").join(assigned.groupBy("site").agg(mean("x"), mean("y")), "site")
+    return skew_join(assigned.select(*_POINT, "site"), assigned.groupBy("site").agg(mean("x"), mean("y")), ["site"])
 
 
 def _to_nearest(centred: DataFrame, extent: float) -> DataFrame:

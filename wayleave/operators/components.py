@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.kernels.graphs import link_to_least
+from wayleave.operators.frames import skew_join
 from wayleave.session import materialize
 
 LINKS_PER_LOT = 2_000_000
@@ -24,23 +25,23 @@ def links_by_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("node").alias("peer"), F.count("*").alias("sharers"))
         .where(F.col("sharers") > 1)
     )
-    return rows.join(shared.hint("merge"), list(keys)).where("node != peer").select("node", "peer")
+    return skew_join(rows, shared.hint("merge"), keys).where("node != peer").select("node", "peer")
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
     """Add to `rows` the least node that `links` (columns `node` and `peer`) connect each row's node to."""
-    stars = _contract(links.select("node", "peer"))
+    stars = _shorten(links.select("node", "peer"))
     while not _is_star_forest(stars):
-        stars = _contract(_small_star(_large_star(stars)))
+        stars = _shorten(_small_star(_large_star(stars)))
     labels = stars.select(F.col("node").alias(node), F.col("peer").alias(label))
     return rows.join(labels.hint("merge"), node, "left").withColumn(label, F.coalesce(label, node))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _shorten(links: DataFrame) -> DataFrame:
     """Shorten the chains that lie within one task, a bounded lot of links at a time."""
     limit = LINKS_PER_LOT
 
-    def contract_partition(batches):
+    def shorten_partition(batches):
         lot, size = [], 0
         for batch in batches:
             lot.append(batch)
@@ -51,20 +52,20 @@ def _contract(links: DataFrame) -> DataFrame:
         if size:
             yield link_to_least(pa.Table.from_batches(lot))
 
-    return materialize(links.hint("rebalance", "peer").mapInArrow(contract_partition, links.schema))
+    return materialize(links.hint("rebalance", "peer").mapInArrow(shorten_partition, links.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link down to the least peer of its peer. Links always point to the smaller node."""
     least = links.groupBy(F.col("node").alias("peer")).agg(F.min("peer").alias("least"))
-    return links.join(least.hint("merge"), "peer", "left").select("node", F.coalesce("least", "peer").alias("peer"))
+    return skew_join(links, least.hint("merge"), ["peer"], "left").selectExpr("node", "coalesce(least, peer) AS peer")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its peers to the least of those peers."""
     least = links.groupBy("node").agg(F.min("peer").alias("least"))
-    moved = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
-    return links.join(least.hint("merge"), "node").select(moved.alias("node"), F.col("least").alias("peer")).distinct()
+    joined = skew_join(links, least.hint("merge"), ["node"])
+    return joined.selectExpr("if(peer = least, node, peer) AS node", "least AS peer").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.patches import common_box, reaching, region
-from wayleave.operators.frames import spread
+from wayleave.operators.frames import skew_join, spread
 from wayleave.operators.grid import CELL, CELL_SIZE, cell_box, join_close, shape_window, with_cells
 from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
 from wayleave.session import materialize
@@ -41,8 +41,8 @@ class Cover:
 
     def attach(self, rows: DataFrame, name: str, window: Column) -> DataFrame:
         """Give rows that carry a cell the patches that may reach their window; null if there are none."""
-        joined = rows.withColumn("_window", window).join(self._sized(self.cells(name)), [*self.by, *CELL], "left")
-        return joined.withColumn(name, reaching(name, "_window")).drop("_window")
+        joined = skew_join(rows, self._sized(self.cells(name)), [*self.by, *CELL], "left")
+        return joined.withColumn("_window", window).withColumn(name, reaching(name, "_window")).drop("_window")
 
     def near(self, shapes: DataFrame) -> DataFrame:
         """One row per `shape`, value of the `by` columns and cell, with the patches close by as `cover`.
@@ -121,12 +121,9 @@ def _parts() -> Column:
 
 def _dissolve_crowds(placed: DataFrame, crowded: DataFrame, keys: list[str], cell_size: float) -> DataFrame:
     """Replace the patches of crowded cells by the outlines of salted lots of them."""
-    # Joining on a struct lets null keys match.
-    crowded = crowded.select(F.struct(*keys).alias("place"), "crowd")
-    placed = placed.withColumn("place", F.struct(*keys))
     salt = F.pmod(F.xxhash64("patch"), F.ceil(F.col("crowd") / PATCHES_PER_CELL))
     lots = (
-        placed.join(crowded, "place")
+        skew_join(placed, crowded, keys)
         .select(*keys, "patch", salt.alias("salt"))
         .distinct()
         .transform(spread, *keys, "salt")
@@ -135,4 +132,4 @@ def _dissolve_crowds(placed: DataFrame, crowded: DataFrame, keys: list[str], cel
     )
     outlines = overlay(lots, cell_box(cell_size), polygons=Outline("lot"))
     dissolved = outlines.where(F.size("polygons") > 0).select(*keys, region("polygons").alias("patch"))
-    return placed.join(crowded, "place", "left_anti").drop("place").unionByName(dissolved)
+    return skew_join(placed, crowded, keys, "left_anti").unionByName(dissolved)

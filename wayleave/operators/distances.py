@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.kernels.graphs import relax_labels
+from wayleave.operators.frames import skew_join
 from wayleave.session import materialize
 
 LINKS_PER_BLOCK = 1_000_000
@@ -23,7 +24,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     links = materialize(links)
     blocks = links.groupBy("place").agg(F.ceil(F.count("*") / LINKS_PER_BLOCK).alias("blocks"))
     block = F.xxhash64("place", F.pmod(F.xxhash64("node", "peer"), F.col("blocks")))
-    links = materialize(links.join(blocks, "place").select("node", "peer", "length", block.alias("block")))
+    links = materialize(skew_join(links, blocks, ["place"]).select("node", "peer", "length", block.alias("block")))
     members = materialize(links.select("block", F.explode(F.array("node", "peer")).alias("node")).distinct())
 
     labels = materialize(sources.selectExpr("node", "0L AS distance", "node AS source"))

@@ -1,9 +1,10 @@
 """Small helpers for whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,3 +15,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over a fixed number of tasks, for work that costs far more than its bytes suggest."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def skew_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold most, to a summary with few rows per key. Null keys match.
+
+    Adaptive execution splits a hot key's partition only if both sides are shuffled for the join,
+    which a side that was just aggregated by the same keys is not. The hash among the join keys
+    makes it so. The keys must have the same types on both sides.
+    """
+    twins = {key: f"_{key}_of_summary" for key in keys}
+    equal = [f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})"]
+    equal += [f"{key} <=> {twin}" for key, twin in twins.items()]
+    return rows.join(summary.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how).drop(*twins.values())

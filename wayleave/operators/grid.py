@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.patches import SLACK, box_overlap, may_reach, region_box
-from wayleave.operators.frames import spread
+from wayleave.operators.frames import skew_join, spread
 
 CELL = ("cell_x", "cell_y")
 # Metres. A few times a typical parcel, so that most parcels fall into one or two cells.
@@ -76,11 +76,9 @@ def overlapping_boxes(placed: DataFrame) -> DataFrame:
     (the smaller id) and `_b`, beside the box they have in `common`. A crowded cell is cut into
     blocks, and each pair of blocks is compared by itself. Reads `placed` more than once.
     """
-    crowded = (
-        placed.groupBy(*CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks")).where("_blocks > 1")
-    )
+    crowded = placed.groupBy(*CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks")).where("_blocks > 1")
     blocks = F.coalesce("_blocks", F.lit(1))
-    counted = placed.join(crowded, list(CELL), "left")
+    counted = skew_join(placed, crowded, CELL, "left")
 
     def side(own: str, other: str) -> DataFrame:
         return counted.select(

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wayleave.kernels.graphs import BlockSearch
-from wayleave.operators.frames import spread, stack
+from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.ordering import top
 from wayleave.session import materialize
 
@@ -70,21 +70,23 @@ def _block_of(x: str, y: str) -> Column:
 
 
 def _blocks(trips: DataFrame, costs: DataFrame) -> DataFrame:
-    """Every block of every trip with the known costs of its cells."""
+    """Every block of every trip with the known costs of the cells in and just around it."""
     blocks = (
         trips.selectExpr("trip", "explode(sequence(trip.x0, trip.x1, trip.width)) AS corner_x")
         .withColumn("corner_y", F.expr("explode(sequence(trip.y0, trip.y1, trip.height))"))
         .select("trip", _block_of("corner_x", "corner_y").alias("block"))
     )
     for axis in "xy":
-        chunks = F.sequence(*(F.floor(F.col(f"block.{axis}{end}") / _CHUNK_SIDE) for end in "01"))
-        blocks = blocks.withColumn(f"chunk_{axis}", F.explode(chunks))
+        spanned = F.sequence(*(F.floor(F.col(f"block.{axis}{end}") / _CHUNK_SIDE) for end in "01"))
+        blocks = blocks.withColumn(f"chunk_{axis}", F.explode(spanned))
         costs = costs.withColumn(f"chunk_{axis}", F.floor(F.col(axis) / _CHUNK_SIDE))
-    inside = F.expr("x BETWEEN block.x0 AND block.x1 AND y BETWEEN block.y0 AND block.y1")
+    chunk = ["chunk_x", "chunk_y"]
+    chunks = costs.groupBy(*chunk).agg(F.collect_list(F.struct("x", "y", "cost")).alias("costs"))
     return (
-        blocks.join(costs.hint("merge"), ["chunk_x", "chunk_y"], "left")
+        skew_join(blocks, chunks.hint("merge"), chunk, "left")
         .groupBy(*_BLOCK)
-        .agg(F.collect_list(F.when(inside, F.struct("x", "y", "cost"))).alias("costs"))
+        .agg(F.flatten(F.collect_list("costs")).alias("costs"))
+        .selectExpr(*_BLOCK, "costs.x AS cost_x", "costs.y AS cost_y", "costs.cost AS cost")
     )
 
 

@@ -9,7 +9,6 @@ from wayleave.operators.ordering import SlicedWindow, group_size, position
 from wayleave.plans.corridor import planned_corridor, shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes, outlines, shape
 from wayleave.plans.registers import lot, record_prices, takings
-from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -39,7 +38,7 @@ def rollup(register_rows: DataFrame) -> DataFrame:
 def building_takings(registry: Registry) -> DataFrame:
     """Per taken building: shapes hit, recorded units, units taken only with the others, and floor area."""
     houses = registry.only("house")
-    hits = materialize(shapes_hit(houses))
+    hits = shapes_hit(houses)
     units = takings(houses, hits).select("lot", "num", "recorded", F.expr("area * floors AS floor_area"))
     return (
         units.join(hits.select(lot(), "num", F.lit(True).alias("hit")), ["lot", "num"], "full")

@@ -5,8 +5,9 @@ counts, by `changed_at` and then `change_id`, whenever it arrived.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wayleave.functions.text import cut_to_fit, parse_int, too_long
 from wayleave.operators.ordering import latest
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
-from wayleave.sources.schemas import CHANGEABLE_TABLES, Field, Table
+from wayleave.sources.schemas import CHANGEABLE_TABLES, OWNERS, PRICE_LISTS, RECORDS, ROAD_SECTIONS, Field, Table
 
 CHANGE_KEY = ["entity", "record_key"]
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -79,15 +80,42 @@ def changes_to(table: Table, changes: DataFrame, *more: Column | str) -> DataFra
     return mine.select(F.col("record_key").alias(table.key.name), *table.columns[1:], *more)
 
 
-def with_last_changes(registry: Registry, last: DataFrame, tables: Sequence[Table] = CHANGEABLE_TABLES) -> Registry:
-    """The registry after one change per key: its rows go, and the change's row comes unless it deletes."""
+@dataclass(frozen=True, kw_only=True)
+class ChangedRegistry(Registry):
+    """A registry after the `last` change to some keys: their rows go, and a change's row comes unless it deletes."""
 
-    def changed(table: Table) -> DataFrame:
-        rows = changes_to(table, last, "op")
-        untouched = registry.table(table.name).join(rows, table.key.name, "left_anti")
-        return untouched.unionByName(rows.where("op != 'delete'").drop("op"), allowMissingColumns=True)
+    last: DataFrame
+    changed: Sequence[Table]
 
-    return registry.replacing({table.name: partial(changed, table) for table in tables})
+    @classmethod
+    def of(cls, given: Registry, last: DataFrame, changed: Sequence[Table]) -> "ChangedRegistry":
+        """The tables behind `given` with the changes to the `changed` tables applied."""
+        return cls(given.spark, given.table, given.kinds, given.layers_are_clean, last=last, changed=changed)
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        return self._applied(super().owners, [OWNERS], ["owner_id"])
+
+    @cached_property
+    def road(self) -> DataFrame:
+        return self._applied(super().road, [ROAD_SECTIONS], ["num"])
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self._applied(super().records, [RECORDS[kind] for kind in self.kinds], ["kind", "num"])
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return self._applied(super().prices, [PRICE_LISTS[kind] for kind in self.kinds], ["kind", "type_code"])
+
+    def _applied(self, rows: DataFrame, tables: list[Table], key: list[str]) -> DataFrame:
+        entities = [table.entity for table in tables if table in self.changed]
+        if not entities:
+            return rows
+        made_from = {key[-1]: "record_key", "kind": "substring_index(entity, '_', 1)", "gid": "bigint(NULL)"}
+        columns = (f"{made_from.get(name, name)} AS {name}" for name in rows.columns)
+        changes = self.last.where(F.col("entity").isin(entities)).selectExpr(*columns, "op")
+        return rows.join(changes, key, "left_anti").unionByName(changes.where("op != 'delete'").drop("op"))
 
 
 def apply_changes(
@@ -97,7 +125,7 @@ def apply_changes(
     valid = valid_changes(registry.changes, tables)
     if before is not None:
         valid = valid.where(F.col("changed_at") < F.lit(before))
-    return with_last_changes(registry, materialize(last_changes(valid)), tables)
+    return ChangedRegistry.of(registry, materialize(last_changes(valid)), tables)
 
 
 def _is_valid() -> Column:

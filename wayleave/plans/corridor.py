@@ -14,6 +14,7 @@ from wayleave.functions.patches import capsule
 from wayleave.operators.cover import Cover, build_cover
 from wayleave.operators.grid import CELL_SIZE
 from wayleave.plans.layers import PARCEL, half_width, only_current, outlines, shape, usable_roads
+from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 
 # Square metres. A connected portion of land counts as a piece from this size on.
@@ -42,9 +43,12 @@ def single_strips(roads: DataFrame, cell_size: float = CELL_SIZE) -> Cover:
 
 
 def shapes_hit(registry: Registry, corridor: Cover | None = None) -> DataFrame:
-    """The current shapes that meet a corridor: its keys, kind, num, gid, district and the area inside."""
+    """The current shapes that meet a corridor: its keys, kind, num, gid, district and the area inside.
+
+    This is the costly step of most plans and its result is small, so it is checkpointed.
+    """
     corridor = corridor or planned_corridor(registry)
-    return only_current(corridor.intersect(_candidates(registry)), registry)
+    return materialize(only_current(corridor.intersect(_candidates(registry)), registry))
 
 
 def shapes_clipped(registry: Registry, corridor: Cover | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import path_length, whole_area
+from wayleave.operators.frames import skew_join
 from wayleave.plans.changes import apply_changes
 from wayleave.plans.corridor import section_hits
 from wayleave.plans.layers import PARCEL, current_shapes, half_width, shape_centre, usable_roads
@@ -38,7 +39,7 @@ def impute_types(registry: Registry) -> DataFrame:
     """For every mapped record, its `known_type` and the `predicted_type` that the other records vote for.
 
     A record belongs to several circles: squares of the map, its owner's holdings, its building,
-    and shapes of its size and height nearby. Each circle splits one vote by its known types.
+    and shapes of its size and height nearby. Each circle votes for its commonest known type.
     """
     known = registry.prices.selectExpr("kind", "type_code", "type_code AS known_type")
     records = materialize(
@@ -47,7 +48,7 @@ def impute_types(registry: Registry) -> DataFrame:
         .select(*PARCEL, "known_type", _circles().alias("circles"))
     )
     members = records.select(*PARCEL, "known_type", F.explode("circles").alias("circle"))
-    nearby = _votes(members.join(_tallies(members, "circle").hint("merge"), "circle"))
+    nearby = _votes(skew_join(members, _tallies(members, "circle").hint("merge"), ["circle"]))
     # The kind as a whole is the circle of last resort. Its tally is one row per kind.
     overall = _votes(records.join(F.broadcast(_tallies(records, "kind")), "kind"))
     predicted = (
@@ -82,7 +83,7 @@ def estimate_section_costs(model: DataFrame, roads: DataFrame) -> DataFrame:
     """Add `predicted_cost` to usable roads, which need no more than `geom` and `width`."""
     return (
         _with_features(roads)
-        .join(model, "zone", "left")
+        .transform(skew_join, model, ["zone"], "left")
         .withColumn("predicted_cost", _predicted_cost(F.col("zone_cost"), F.col("zone_area"), *_overall(model)))
         .select(*roads.columns, "predicted_cost")
     )
@@ -98,12 +99,10 @@ def cross_fit_section_costs(sections: DataFrame) -> DataFrame:
         all_cost - F.col("route_cost"),
         all_area - F.col("route_area"),
     )
-    return (
-        sections.join(model, "zone")
-        .join(_evidence(sections, "own", "zone", "route_key"), ["zone", "route_key"])
-        .join(_evidence(sections, "route", "route_key"), "route_key")
-        .select("gid", "land_cost", prediction.alias("predicted_cost"))
-    )
+    informed = skew_join(sections, model, ["zone"])
+    for prefix, keys in (("own", ["zone", "route_key"]), ("route", ["route_key"])):
+        informed = skew_join(informed, _evidence(sections, prefix, *keys), keys)
+    return informed.select("gid", "land_cost", prediction.alias("predicted_cost"))
 
 
 def suspicious_claims(registry: Registry) -> DataFrame:
@@ -115,14 +114,14 @@ def suspicious_claims(registry: Registry) -> DataFrame:
     """
     now = apply_changes(registry)
     before = _claim_attributes(registry.records, now.prices, registry.owners)
-    zones = current_shapes(registry, *shape_centre()).select(*PARCEL, _square(_ZONE_SIZE).alias("zone"))
+    zones = materialize(current_shapes(registry, *shape_centre()).select(*PARCEL, _square(_ZONE_SIZE).alias("zone")))
     peers = _claim_attributes(now.records, now.prices, now.owners).join(zones, PARCEL)
     norms = peers.groupBy("kind", "zone").agg(*(_moments(name) for name in _SIGNS))
     claims = (
         registers(now)
         .join(before.select(*PARCEL, F.struct(*_SIGNS).alias("before")), PARCEL, "left")
         .join(zones, PARCEL, "left")
-        .join(norms, ["kind", "zone"], "left")
+        .transform(skew_join, norms, ["kind", "zone"], "left")
         .withColumns({f"{name}_excess": _excess(name) for name in _SIGNS})
     )
     score, signs = F.lit(0.0), []
@@ -154,20 +153,25 @@ def _circles() -> Column:
 
 
 def _tallies(members: DataFrame, circle: str) -> DataFrame:
-    """Per circle, how often each type is known in it; at most as many entries as the price list has."""
+    """Per circle, its labelled members and its two commonest types. A price list has only a few to sort."""
     counts = members.where("known_type IS NOT NULL").groupBy(circle, F.col("known_type").alias("candidate")).count()
     return counts.groupBy(circle).agg(
-        F.collect_list(F.struct("candidate", "count")).alias("tally"), F.sum("count").alias("voters")
+        F.expr("slice(sort_array(collect_list(struct(count, candidate)), false), 1, 2) AS leaders"),
+        F.sum("count").alias("voters"),
     )
 
 
 def _votes(tallied: DataFrame) -> DataFrame:
-    """A circle's vote for each member, without that member's own label. Small circles weigh less."""
-    others, all_others = "count - int(candidate <=> known_type)", "voters - int(known_type IS NOT NULL)"
+    """A circle's vote for each member: the type that leads without its own label. Small circles weigh less."""
+    first, second = (
+        f"named_struct('count', {leader}.count - int({leader}.candidate <=> known_type), 'type', {leader}.candidate)"
+        for leader in ("get(leaders, 0)", "get(leaders, 1)")
+    )
+    share = f"best.count * {_VOTE_UNIT} div (voters + int(known_type IS NULL))"
     return (
-        tallied.select(*PARCEL, "known_type", "voters", F.inline("tally"))
-        .where(f"{others} > 0")
-        .selectExpr(*PARCEL, "candidate", f"({others}) * {_VOTE_UNIT} div ({all_others} + 1) AS vote")
+        tallied.withColumn("best", F.expr(f"greatest({first}, {second})"))
+        .where("best.count > 0")
+        .selectExpr(*PARCEL, "best.type AS candidate", f"{share} AS vote")
     )
 
 

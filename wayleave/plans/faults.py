@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import line_is_well_formed, outline_is_well_formed, whole_area
 from wayleave.functions.text import too_long
+from wayleave.operators.frames import skew_join
 from wayleave.plans.corridor import planned_corridor
 from wayleave.plans.layers import PARCEL, current_gids, current_shapes, outlines, shape
 from wayleave.plans.registers import is_house, lot
@@ -70,7 +71,7 @@ def register_violations(register_rows: DataFrame, hits: DataFrame, registry: Reg
     if "house" not in registry.kinds:
         return beyond_limits
     buildings = hits.where(is_house()).select("kind", lot()).distinct()
-    unrecorded = buildings.join(registry.only("house").records.select(lot()), "lot", "left_anti")
+    unrecorded = buildings.join(registry.only("house").records.select(lot()).distinct(), "lot", "left_anti")
     return beyond_limits.union(unrecorded.select("kind", "lot", F.lit("building"), F.lit("no_record")))
 
 
@@ -78,17 +79,16 @@ def layer_key_violations(registry: Registry) -> DataFrame:
     """Null and repeated numbers in the four layers, and how many different geometries each group holds."""
     parcels = registry.layers.select(*PARCEL, "gid", F.when(outline_is_well_formed(), F.col("geom.polygons")))
     roads = registry.road.select(F.lit("road"), "num", "gid", F.when(line_is_well_formed(), F.array("geom.lines")))
-    # Joining on a struct lets null numbers match.
-    rows = parcels.union(roads).toDF("layer", "num", "gid", "points").withColumn("key", F.struct("layer", "num"))
+    rows = parcels.union(roads).toDF("layer", "num", "gid", "points")
     offending = (
-        rows.groupBy("key")
+        rows.groupBy("layer", "num")
         .agg(F.count("*").alias("row_count"), F.min("gid").alias("first_gid"), F.max("gid").alias("last_gid"))
-        .where("row_count > 1 OR key.num IS NULL")
+        .where("row_count > 1 OR num IS NULL")
     )
-    rule = F.when(F.isnull("key.num"), "null_key").otherwise("repeated_key")
+    rule = F.when(F.isnull("num"), "null_key").otherwise("repeated_key")
     return (
-        rows.join(offending, "key")
+        skew_join(rows, offending, ["layer", "num"])
         .groupBy(*offending.columns)
         .agg(F.count_distinct("points").alias("versions"))
-        .select("key.*", rule.alias("rule"), "row_count", "first_gid", "last_gid", "versions")
+        .select("layer", "num", rule.alias("rule"), "row_count", "first_gid", "last_gid", "versions")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayleave.functions.money import total
-from wayleave.operators.frames import stack
+from wayleave.operators.frames import skew_join, stack
 from wayleave.operators.ordering import SlicedWindow, following, preceding, running_sum
 from wayleave.plans.changes import apply_changes, valid_changes
 from wayleave.plans.corridor import corridor_of, shapes_hit
@@ -70,7 +70,7 @@ def change_bursts(changes: DataFrame) -> DataFrame:
         .select(*PARCEL, "day", F.count_if("opens").over(by_day).alias("burst"))
     )
     return (
-        dated.join(days, [*PARCEL, "day"])
+        skew_join(dated, days, [*PARCEL, "day"])
         .groupBy(*PARCEL, "burst")
         .agg(
             F.min("changed_at").alias("first_at"),
@@ -113,7 +113,7 @@ def road_revision_delta(registry: Registry) -> DataFrame:
 def owner_adjustments(registry: Registry, cutoff: datetime = LEGAL_CUTOFF) -> DataFrame:
     """The owners whose amount due after all changes differs from that at the cut-off."""
     states = {"cutoff": apply_changes(registry, before=cutoff), "final": apply_changes(registry)}
-    hits = materialize(_hits_by_plan(registry, **states))
+    hits = _hits_by_plan(registry, **states)
     amounts = (
         registers(state, hits.where(F.col("plan") == name)).selectExpr("owner_id", f"sum_money AS {name}_money")
         for name, state in states.items()

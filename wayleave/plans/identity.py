@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.operators.components import label_components, links_by_key
+from wayleave.operators.frames import skew_join
 from wayleave.plans.layers import PARCEL
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
@@ -44,7 +45,8 @@ def owner_id_suggestions(registry: Registry) -> DataFrame:
         .groupBy("cleaned")
         .agg(F.min(F.struct("distance", "candidates", "suggested_id")).alias("best"))
     )
-    return strays.join(nearest, "cleaned", "left").select(*PARCEL, "recorded_id", "best.*").fillna(0, "candidates")
+    suggested = skew_join(strays, nearest, ["cleaned"], "left")
+    return suggested.select(*PARCEL, "recorded_id", "best.*").fillna(0, "candidates")
 
 
 def duplicate_households(owners: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def duplicate_households(owners: DataFrame) -> DataFrame:
     links = links_by_key(clues.where("name != '' AND text != ''"), "owner_id", ["name", "detail", "text"])
     members = label_components(owners.select("owner_id"), "owner_id", links, "household_id")
     sizes = members.groupBy("household_id").agg(F.count("*").alias("entry_count")).where("entry_count > 1")
-    return members.join(sizes, "household_id").select("owner_id", "household_id", "entry_count")
+    return skew_join(members, sizes, ["household_id"])
 
 
 def _without(text: str) -> str:

@@ -17,6 +17,7 @@ from wayleave.functions.geometry import (
     whole_area,
 )
 from wayleave.functions.patches import region
+from wayleave.operators.frames import skew_join
 from wayleave.operators.ordering import latest
 from wayleave.sources.registry import Registry
 
@@ -47,12 +48,15 @@ def half_width(roads: DataFrame) -> Column:
 
 def outlines(registry: Registry) -> DataFrame:
     """The well-formed, numbered rows of the layers: current shapes and those they superseded."""
+    if registry.layers_are_clean:
+        return registry.layers
     return registry.layers.where(F.col("num").isNotNull() & outline_is_well_formed())
 
 
 def current_shapes(registry: Registry, *columns: Column | str) -> DataFrame:
     """kind, num, gid and `columns` of the current shapes. The columns are computed before the shuffle."""
-    return latest(outlines(registry).select(*PARCEL, "gid", *columns), PARCEL, ["gid"])
+    rows = outlines(registry).select(*PARCEL, "gid", *columns)
+    return rows if registry.layers_are_clean else latest(rows, PARCEL, ["gid"])
 
 
 def current_gids(registry: Registry) -> DataFrame:
@@ -72,7 +76,9 @@ def only_current(rows: DataFrame, registry: Registry) -> DataFrame:
     Spatial work runs on all outlines straight from the scan and is filtered afterwards, which
     spares the layers a shuffle of their geometry by number.
     """
-    return rows.join(resurveyed(registry), PARCEL, "left").where(~_is_superseded()).drop("newest_gid")
+    if registry.layers_are_clean:
+        return rows
+    return skew_join(rows, resurveyed(registry), PARCEL, "left").where(~_is_superseded()).drop("newest_gid")
 
 
 def shape() -> Column:
@@ -88,7 +94,7 @@ def shape_centre() -> list[Column]:
 
 def refused_outlines(registry: Registry) -> DataFrame:
     """The rows of the parcel layers that aren't current shapes, with the reason as `status`."""
-    checked = registry.layers.withColumn("status", outline_refusal()).join(resurveyed(registry), PARCEL, "left")
+    checked = skew_join(registry.layers.withColumn("status", outline_refusal()), resurveyed(registry), PARCEL, "left")
     status = F.coalesce("status", F.when(_is_superseded(), "superseded"))
     return checked.withColumn("status", status).where("status IS NOT NULL").drop("newest_gid")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayleave.functions.geometry import whole_area
 from wayleave.functions.money import area_money, total
 from wayleave.functions.patches import common_box, region, region_box
-from wayleave.operators.frames import spread
+from wayleave.operators.frames import skew_join, spread
 from wayleave.operators.grid import CELL, overlapping_boxes, shape_window, with_cells
 from wayleave.operators.ordering import top
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay, summed_area
@@ -84,7 +84,7 @@ def shape_overlaps(registry: Registry) -> DataFrame:
 
 def resurvey_differences(registry: Registry) -> DataFrame:
     """The last two outlines of each number compared: areas, common ground and ground under the roads."""
-    repeated = outlines(registry).join(resurveyed(registry), PARCEL)
+    repeated = skew_join(outlines(registry), resurveyed(registry), PARCEL)
     last_two = top(repeated, PARCEL, [F.desc("gid")], 2, "age")
     last_two = materialize(last_two.select(*PARCEL, "age", "gid", whole_area().alias("area"), shape()))
     taken = planned_corridor(registry).intersect(last_two.select("kind", "gid", "shape"))

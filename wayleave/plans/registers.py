@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayleave.functions.geometry import whole_area
 from wayleave.functions.money import area_money, members_price
 from wayleave.functions.text import building_of
+from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes
 from wayleave.sources.registry import Registry
@@ -42,18 +43,12 @@ def takings(registry: Registry, hits: DataFrame | None = None, keep: Sequence[st
     columns to carry along, such as a scenario. `recorded_owner` and `recorded_type` are as written.
     """
     hits = shapes_hit(registry) if hits is None else hits
-    of_land = [F.when(~is_house(), F.col(name)).alias(name) for name in ("gid", "district", "area")]
-    lots = hits.select(*keep, "kind", lot(), *of_land)
-    if "house" not in registry.kinds:
-        return _with_records(lots, registry)
-    footprints = current_shapes(registry.only("house"), "district", whole_area().alias("area"))
-    footprints = footprints.select(*PARCEL, F.struct("gid", "district", "area").alias("footprint"))
-    return (
-        _with_records(lots.distinct(), registry)
-        .join(footprints, PARCEL, "left")
-        .withColumns({name: F.coalesce(name, f"footprint.{name}") for name in ("gid", "district", "area")})
-        .drop("footprint")
-    )
+    taken = []
+    if land_kinds := [kind for kind in registry.kinds if kind != "house"]:
+        taken.append(_land_taken(registry.only(*land_kinds), hits.where(~is_house()), keep))
+    if "house" in registry.kinds:
+        taken.append(_houses_taken(registry.only("house"), hits.where(is_house()), keep))
+    return stack(taken)
 
 
 def priced(taken: DataFrame, prices: DataFrame) -> DataFrame:
@@ -97,16 +92,17 @@ def record_prices(registry: Registry) -> DataFrame:
     return registry.records.join(registry.prices, ["kind", "type_code"]).select(*PARCEL, "floors", "price")
 
 
-def _with_records(lots: DataFrame, registry: Registry) -> DataFrame:
-    records = registry.records.select(
-        *PARCEL,
-        lot(),
-        "floors",
-        F.col("owner_id").alias("recorded_owner"),
-        F.col("type_code").alias("recorded_type"),
-    )
-    return (
-        lots.join(records, ["kind", "lot"], "left")
-        .withColumns({"recorded": F.col("num").isNotNull(), "num": F.coalesce("num", "lot")})
-        .where(F.col("recorded") | ~is_house())
-    )
+def _land_taken(land: Registry, hits: DataFrame, keep: Sequence[str]) -> DataFrame:
+    cut = hits.select(*keep, *PARCEL, lot(), "gid", "district", "area")
+    return cut.join(_as_recorded(land.records), PARCEL, "left").fillna(False, "recorded")
+
+
+def _houses_taken(houses: Registry, hits: DataFrame, keep: Sequence[str]) -> DataFrame:
+    buildings = hits.select(*keep, lot()).distinct()
+    units = skew_join(_as_recorded(houses.records).withColumn("lot", lot()), buildings, ["lot"])
+    return units.join(current_shapes(houses, "district", whole_area().alias("area")), PARCEL, "left")
+
+
+def _as_recorded(records: DataFrame) -> DataFrame:
+    names = ("owner_id AS recorded_owner", "type_code AS recorded_type", "true AS recorded")
+    return records.selectExpr(*PARCEL, "floors", *names)

@@ -14,10 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayleave.functions.geometry import SRID, multipolygon, outline_defect, whole_area
+from wayleave.functions.geometry import SRID, multipolygon, outline_defect
 from wayleave.functions.patches import region, region_box
 from wayleave.operators.cover import gather
-from wayleave.operators.frames import spread
+from wayleave.operators.frames import skew_join, spread
 from wayleave.operators.grid import CELL
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay
@@ -43,8 +43,7 @@ def repair_layers(registry: Registry) -> DataFrame:
     shapes = materialize(_snapped(shapes).withColumn("shape", region("polygons")).drop("polygons"))
 
     # Of identical outlines only the first is overlaid with its neighbours; the others yield everything.
-    copies = shapes.groupBy("shape").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = materialize(shapes.join(copies, "shape").where("id != original").select("id", F.lit(True).alias("is_copy")))
+    copies = materialize(_later_copies(shapes))
     yielded = _yielded_ground(shapes.join(copies, "id", "left_anti"))
     losing = (
         shapes.join(copies, "id", "left")
@@ -110,7 +109,7 @@ def _snapped(shapes: DataFrame) -> DataFrame:
         .agg(F.min("anchor")["to"].alias("to"))
     )
     per_shape = (
-        corners.join(moves, ["kind", "x", "y"])
+        skew_join(corners, moves, ["kind", "x", "y"])
         .groupBy("id")
         .agg(F.collect_list(F.struct("x", "y", "to")).alias("moves"))
     )
@@ -124,6 +123,15 @@ def _snapped(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _later_copies(shapes: DataFrame) -> DataFrame:
+    """`id` and `is_copy` of the shapes whose points are exactly those of a shape with a lesser id."""
+    hashed = shapes.select("id", "shape", F.xxhash64("shape").alias("digest"))
+    firsts = hashed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n > 1")
+    originals = shapes.join(firsts, "id").selectExpr("digest", "id AS original", "shape AS original_shape")
+    copies = skew_join(hashed, originals, ["digest"]).where("if(id = original, false, shape = original_shape)")
+    return copies.selectExpr("id", "true AS is_copy")
+
+
 def _yielded_ground(shapes: DataFrame) -> DataFrame:
     """Per `id`, the ground that shapes of lesser id cover too, as `lost`: one patch per cell."""
     shared = materialize(shared_ground(shapes).select(F.col("id_b").alias("id"), *CELL, F.col("shape").alias("patch")))

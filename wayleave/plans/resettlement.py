@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.operators.clustering import cluster_points
+from wayleave.operators.frames import skew_join
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes, shape_centre
 from wayleave.plans.owners import losing_all
@@ -16,9 +17,7 @@ def resettlement_sites(registry: Registry, households_per_site: int = 50) -> Dat
     """Each displaced household at the centre of its first mapped house, with the site nearest to it."""
     houses = registry.only("house")
     losses = (
-        owned_records(houses)
-        .withColumn("lot", lot())
-        .join(shapes_hit(houses).select(lot()).distinct(), "lot")
+        skew_join(owned_records(houses).withColumn("lot", lot()), shapes_hit(houses).select(lot()).distinct(), ["lot"])
         .join(current_shapes(houses, *shape_centre()), PARCEL, "left")
         .groupBy("owner_id")
         .agg(F.count("*").alias("houses"), F.expr("min(struct(num, x, y)) FILTER (WHERE gid IS NOT NULL) AS home"))

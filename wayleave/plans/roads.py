@@ -10,7 +10,7 @@ from wayleave.functions.patches import box_overlap, common_box, reaching, region
 from wayleave.kernels.edges import CAP_CHORDS
 from wayleave.operators.components import label_components, links_by_key
 from wayleave.operators.cover import Cover, gather
-from wayleave.operators.frames import spread, stack
+from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.grid import CELL, cell_box, overlapping_boxes
 from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
 from wayleave.plans.corridor import SMALLEST_PIECE, corridor_of, road_edges, single_strips
@@ -126,16 +126,15 @@ def road_networks(registry: Registry) -> DataFrame:
     sizes = members.groupBy("network_gid").agg(
         F.count("*").alias("sections"), F.count_distinct("route").alias("routes")
     )
-    return members.join(sizes, "network_gid").select("gid", "network_gid", "sections", "routes")
+    return skew_join(members, sizes, ["network_gid"]).select("gid", "network_gid", "sections", "routes")
 
 
 def unmapped_land(registry: Registry) -> DataFrame:
     """The usable roads with a square metre or more of strip that no current shape covers."""
     roads = usable_roads(registry.road)
-    strips = single_strips(roads)
-    beside = only_current(strips.around(outlines(registry).select(*PARCEL, "gid", shape())), registry)
+    beside = only_current(corridor_of(roads).around(outlines(registry).select(*PARCEL, "gid", shape())), registry)
     mapped = gather(materialize(beside.select(*CELL, F.col("shape").alias("patch"))))
-    parts = mapped.attach(strips.cells("strip"), "land", _strip_window())
+    parts = mapped.attach(single_strips(roads).cells("strip"), "land", _strip_window())
     return (
         overlay(parts, _strip_window(), whole=Area("strip"), bare=Area("strip", outside="land"))
         .groupBy(F.col("road_gid").alias("gid"))

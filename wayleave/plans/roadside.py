@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import edges, segment_distance, steps
 from wayleave.functions.patches import capsule
-from wayleave.functions.text import building_of
 from wayleave.kernels.sweep import NOISE
+from wayleave.operators.frames import skew_join
 from wayleave.operators.grid import join_close, with_cells
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.layers import PARCEL, half_width, only_current, outlines, shape, usable_roads
+from wayleave.plans.registers import lot
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 
@@ -40,11 +41,11 @@ def houses_near_roads(registry: Registry, within: float = NEARBY) -> DataFrame:
         .agg(F.min(segment_distance("wall", "patch") - F.col("half_width")).alias("road_gap"))
         .where(F.col("road_gap") <= within)
     )
-    taken = shapes_hit(houses).select(building_of().alias("building"))
-    gaps = materialize(only_current(gaps, houses).join(taken, building_of() == F.col("building"), "left_anti"))
+    taken = shapes_hit(houses).select(lot()).distinct()
+    gaps = materialize(skew_join(only_current(gaps, houses).withColumn("lot", lot()), taken, ["lot"], "left_anti"))
     nearest = gaps.groupBy("num").agg(F.min("road_gap").alias("gap"), F.sum("copies").alias("roads_near"))
     return (
-        gaps.join(nearest, "num")
+        skew_join(gaps, nearest, ["num"])
         .where(F.col("road_gap") <= F.col("gap") + _SAME_GAP)
         .groupBy("num", "gap", "roads_near")
         .agg(F.min("road_gid").alias("road_gid"))

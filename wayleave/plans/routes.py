@@ -8,14 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayleave.functions.geometry import whole_area
 from wayleave.functions.money import total
 from wayleave.operators.cover import build_cover
-from wayleave.operators.frames import stack
+from wayleave.operators.frames import skew_join, stack
 from wayleave.operators.paths import cheapest_paths
 from wayleave.plans.corridor import corridor_of, road_edges, shapes_hit
-from wayleave.plans.layers import usable_roads
+from wayleave.plans.layers import PARCEL, current_shapes, shape, usable_roads
 from wayleave.plans.parcels import VALUE_CELL_SIZE, land_value_grid
-from wayleave.plans.registers import is_house, lot, priced, registers, takings
+from wayleave.plans.registers import is_house, lot, record_prices, registers
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import KINDS
@@ -44,16 +45,14 @@ def route_cost_shares(registry: Registry) -> DataFrame:
     roads = usable_roads(registry.road)
     scopes = roads.withColumn("alone", F.explode(F.lit([True, False])))
     scopes = scopes.withColumn("route", F.when(F.col("alone"), F.col("route")))
-    hits = materialize(shapes_hit(registry, corridor_of(scopes, ["alone", "route"])))
+    hits = shapes_hit(registry, corridor_of(scopes, ["alone", "route"]))
 
     bills = registers(registry, hits.where("NOT alone")).groupBy("kind", "lot").agg(F.sum("sum_money").alias("bill"))
     weight = F.max(F.when(is_house(), 1.0).otherwise(F.col("area"))).alias("weight")
     claims = hits.where("alone").groupBy("route", "kind", lot()).agg(weight)
     all_claims = claims.groupBy("kind", "lot").agg(F.sum("weight").alias("all_weight"))
-    shares = (
-        claims.join(all_claims, ["kind", "lot"])
-        .join(bills, ["kind", "lot"])
-        .selectExpr("route", "kind", "bill * try_divide(weight, all_weight) AS share")
+    shares = skew_join(claims, all_claims.join(bills, ["kind", "lot"]), ["kind", "lot"]).selectExpr(
+        "route", "kind", "bill * try_divide(weight, all_weight) AS share"
     )
     by_kind = (total(F.when(F.col("kind") == kind, F.col("share"))).alias(f"{kind}_money") for kind in KINDS)
     return stack([shares, roads.select("route")]).groupBy("route").agg(*by_kind)
@@ -113,13 +112,13 @@ def affordable_widening(registry: Registry, allowance: float = 1.35, widest: int
     between the widest affordable and the narrowest unaffordable one. The first pass tries the
     smallest widths, which settles most routes.
     """
-    roads = _routed_roads(registry)
+    roads, stakes = _routed_roads(registry), materialize(_stakes(registry))
     smallest = F.explode(F.sequence(F.lit(0), F.lit(min(_FIRST_PROBES - 1, widest))))
-    costs = _widened_costs(registry, roads, roads.select("route").distinct().withColumn("extra", smallest))
+    costs = _widened_costs(stakes, roads, roads.select("route").distinct().withColumn("extra", smallest))
     fits = F.col("cost") <= allowance * F.col("base_cost")
     while True:
-        ranges = materialize(
-            costs.join(costs.where("extra = 0").selectExpr("route", "cost AS base_cost"), "route")
+        ranges = (
+            costs.withColumn("base_cost", F.first("cost").over(Window.partitionBy("route").orderBy("extra")))
             .groupBy("route", "base_cost")
             .agg(
                 F.max(F.when(fits, F.col("extra"))).alias("low"),
@@ -127,12 +126,12 @@ def affordable_widening(registry: Registry, allowance: float = 1.35, widest: int
                 F.min(F.when(fits, widest + 1).otherwise(F.col("extra"))).alias("high"),
             )
         )
-        unsettled = ranges.where("high - low > 1")
-        if unsettled.isEmpty():
-            return ranges.selectExpr("route", "base_cost", "low AS extra_half_width", "widened_cost")
         stride = f"int(ceil((high - low) / {_LATER_PROBES + 1}))"
-        probes = unsettled.selectExpr("route", f"explode(sequence(low + {stride}, high - 1, {stride})) AS extra")
-        costs = costs.union(_widened_costs(registry, roads, probes))
+        spaced = f"explode(sequence(low + {stride}, high - 1, {stride})) AS extra"
+        probes = materialize(ranges.where("high - low > 1").selectExpr("route", spaced))
+        if probes.isEmpty():
+            return ranges.selectExpr("route", "base_cost", "low AS extra_half_width", "widened_cost")
+        costs = costs.union(_widened_costs(stakes, roads, probes))
 
 
 def least_cost_alignment(registry: Registry, margin: int = 10) -> DataFrame:
@@ -159,10 +158,24 @@ def _bill() -> list[Column]:
     return [F.count_if(F.isnull("sum_money")).alias("unpriced"), total("sum_money").alias("sum_money")]
 
 
-def _widened_costs(registry: Registry, roads: DataFrame, probes: DataFrame) -> DataFrame:
+def _stakes(registry: Registry) -> DataFrame:
+    """The shapes that cost something to meet: land its `stake` per square metre, a house that of its building."""
+    houses = registry.only("house")
+    buildings = (
+        record_prices(houses)
+        .join(current_shapes(houses, whole_area().alias("area")), PARCEL)
+        .groupBy("kind", lot())
+        .agg(F.expr("sum(greatest(area * floors * price, 0D)) AS stake"))
+    )
+    land = record_prices(registry).where(~is_house()).select("kind", lot(), F.col("price").alias("stake"))
+    shapes = current_shapes(registry, lot(), shape()).drop("num")
+    return skew_join(shapes, buildings.union(land).where("stake > 0"), ["kind", "lot"])
+
+
+def _widened_costs(stakes: DataFrame, roads: DataFrame, probes: DataFrame) -> DataFrame:
     """The summed positive `area_money` for each probed route and `extra` half width."""
     probe = ["route", "extra"]
-    widened = roads.join(probes, "route").withColumn("width", F.expr("width + 2L * extra"))
-    taken = takings(registry, shapes_hit(registry, corridor_of(widened, probe)), probe)
-    paid = priced(taken, registry.prices).where("area_money > 0").select(*probe, "area_money")
-    return materialize(stack([paid, probes]).groupBy(*probe).agg(total("area_money").alias("cost")))
+    widened = skew_join(roads, probes, ["route"]).withColumn("width", F.expr("width + 2L * extra"))
+    amount = F.col("stake") * F.when(is_house(), 1.0).otherwise(F.col("area"))
+    paid = corridor_of(widened, probe).intersect(stakes).groupBy(*probe, "kind", "lot").agg(F.max(amount).alias("paid"))
+    return materialize(stack([paid, probes]).groupBy(*probe).agg(total("paid").alias("cost")))

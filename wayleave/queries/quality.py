@@ -6,7 +6,6 @@ from wayleave.jobs.compensation import fault_table, stacked
 from wayleave.plans import faults, identity, parcels, repair, roads
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.registers import registers
-from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import Store
 
@@ -26,7 +25,7 @@ def layer_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def register_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values beyond the registers' limits: everything for which a strict run would refuse to publish."""
     registry = Registry.open(spark, folder)
-    hits = materialize(shapes_hit(registry))
+    hits = shapes_hit(registry)
     return faults.register_violations(registers(registry, hits), hits, registry)
 
 

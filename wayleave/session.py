@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -16,7 +17,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("wayleave")
     if master:
         builder = builder.master(master)
-    options = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
+    options = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One compensation job generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        **(settings or {}),
+    }
     return with_defaults(builder.config(map=options).getOrCreate())
 
 
@@ -28,6 +36,9 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.shuffle.partitions": str(cores if _is_local(spark) else max(200, 3 * cores)),
     }
+    if not _is_local(spark):
+        # Streams remember every change id, which would outgrow the executors' heaps.
+        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

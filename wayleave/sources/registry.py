@@ -1,6 +1,6 @@
 """The input tables as one object that plans take."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wayleave.operators.frames import stack
 from wayleave.session import with_defaults
 from wayleave.sources.schemas import KINDS, SCHEMAS
+from wayleave.sources.store import Store
+
+CLEAN_LAYERS = "layers_are_clean"
 
 
 @dataclass(frozen=True)
@@ -23,23 +26,27 @@ class Registry:
     spark: SparkSession
     table: Callable[[str], DataFrame]
     kinds: tuple[str, ...] = KINDS
+    # True if the layers hold only current shapes, so that plans needn't check them again.
+    layers_are_clean: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Registry":
-        """Read `<folder>/<table>.parquet` with the declared schemas."""
+        """Read `<folder>/<table>.parquet` with the declared schemas, or a store that the loading jobs filled.
+
+        Such a store is read as it is now, with all merges. It has no change feed.
+        """
 
         def read(name: str) -> DataFrame:
             return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
-        return cls(with_defaults(spark), cache(read))
+        published = Store(with_defaults(spark), folder).snapshot()
+        if published.tables.keys() & SCHEMAS.keys():
+            return cls(spark, cache(published.read), layers_are_clean=published.notes.get(CLEAN_LAYERS, False))
+        return cls(spark, cache(read))
 
     def only(self, *kinds: str) -> "Registry":
         """The same registry, with the stacked tables narrowed to some kinds."""
-        return replace(self, kinds=kinds)
-
-    def replacing(self, makers: Mapping[str, Callable[[], DataFrame]]) -> "Registry":
-        """The same registry, with some tables made by the given functions."""
-        return replace(self, table=cache(lambda name: makers[name]() if name in makers else self.table(name)))
+        return self if kinds == self.kinds else replace(self, kinds=kinds)
 
     @property
     def owners(self) -> DataFrame:
@@ -70,7 +77,7 @@ class Registry:
         return self._stacked("geom")
 
     def _stacked(self, suffix: str) -> DataFrame:
-        return stack(self.table(f"{kind}_{suffix}").select(F.lit(kind).alias("kind"), "*") for kind in self.kinds)
+        return stack(self.table(f"{kind}_{suffix}").selectExpr(f"'{kind}' AS kind", "*") for kind in self.kinds)
 
 
 def table_path(folder: str, name: str) -> str:

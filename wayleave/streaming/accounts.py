@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayleave.functions.geometry import whole_area
 from wayleave.jobs.updates import APPLIED_CHANGES, log_changes
-from wayleave.operators.frames import stack
-from wayleave.plans.changes import with_last_changes
+from wayleave.operators.frames import skew_join, stack
+from wayleave.plans.changes import ChangedRegistry
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.faults import match_records
 from wayleave.plans.layers import PARCEL, current_gids, current_shapes
@@ -54,7 +54,7 @@ def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[
         taken = (
             records.selectExpr(*PARCEL, "floors", "owner_id AS recorded_owner", "type_code AS recorded_type")
             .withColumn("lot", lot())
-            .join(areas.select("kind", lot()).distinct(), ["kind", "lot"])
+            .transform(skew_join, areas.select("kind", lot()).distinct(), ["kind", "lot"])
             .join(areas, PARCEL, "left")
         )
         return valued(taken, state).select(*PARCEL, "owner_id", "sum_money")
@@ -66,7 +66,7 @@ def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[
         revalued = release.upsert("claims", stack([revalued, deleted]), PARCEL)
         parties = before.join(revalued, PARCEL, "left_semi").unionByName(revalued)
         parties = parties.select("owner_id").where("owner_id IS NOT NULL").distinct()
-        due = parties.join(balances(release.read("claims").join(parties, "owner_id")), "owner_id", "left")
+        due = parties.join(balances(skew_join(release.read("claims"), parties, ["owner_id"])), "owner_id", "left")
         release.upsert("owner_balances", due.withColumn(REMOVED, F.isnull("takings")), ["owner_id"])
 
     if "owner_balances" not in store.snapshot():
@@ -79,16 +79,16 @@ def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[
 
 def _taken_areas(registry: Registry) -> DataFrame:
     """The payable area of every shape that is taken, whether or not it has a record yet."""
-    hits = materialize(shapes_hit(registry))
+    hits = shapes_hit(registry)
     footprints = current_shapes(registry.only("house"), whole_area().alias("area")).select(*PARCEL, lot(), "area")
-    houses = footprints.join(hits.where(is_house()).select(lot()).distinct(), "lot")
+    houses = skew_join(footprints, hits.where(is_house()).select(lot()).distinct(), ["lot"])
     return hits.where(~is_house()).select(*PARCEL, "area").unionByName(houses.drop("lot"))
 
 
 def _advance(release: Release, registry: Registry, batch: DataFrame) -> tuple[Registry, DataFrame, DataFrame]:
     """Log a batch. Returns the registry after it, the records it reaches, and removals for those it deletes."""
     news = log_changes(release, batch)
-    state = with_last_changes(registry, materialize(release.read(APPLIED_CHANGES)), ATTRIBUTE_TABLES)
+    state = ChangedRegistry.of(registry, materialize(release.read(APPLIED_CHANGES)), ATTRIBUTE_TABLES)
     records = news.where(F.col("entity").isin(*KINDS)).selectExpr("entity AS kind", "record_key AS num", "op")
     owners = news.where("entity = 'owner'").selectExpr("record_key AS owner_id", "op AS owner_op")
     types = news.where("endswith(entity, '_type')").selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayleave.operators.frames import skew_join
 from wayleave.plans.changes import CHANGE_KEY, CHANGE_ORDER, invalid_changes, valid_changes
 from wayleave.plans.history import MICROS_PER_DAY, change_bursts, record_changes
 from wayleave.plans.layers import PARCEL
@@ -54,7 +55,7 @@ def follow_change_bursts(feed: Feed, store: Store) -> list[StreamingQuery]:
 
     def update(release: Release, batch: DataFrame) -> None:
         touched = release.append("record_changes", batch).select(*PARCEL).distinct()
-        bursts = change_bursts(release.read("record_changes").join(touched, PARCEL, "left_semi"))
+        bursts = change_bursts(skew_join(release.read("record_changes"), touched, PARCEL))
         if "change_bursts" in release:
             earlier = release.read("change_bursts").join(touched, PARCEL, "left_semi").select(*key)
             bursts = bursts.join(earlier, key, "full").withColumn(REMOVED, F.isnull("last_at"))

@@ -30,7 +30,7 @@ class Feed:
     def replay(cls, registry: Registry, table: str, arrival: str, batches: int = 3) -> "Feed":
         """File a table's rows by ranges of their `arrival` column, to be streamed in some batches."""
         rows, folder = registry.table(table), new_workspace(registry.spark, f"{table}-feed")
-        files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
+        files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
         rows.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder)
         return cls(registry.spark, table, folder, files_per_batch)
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayleave.functions.geometry import whole_area
 from wayleave.operators.cover import gather
-from wayleave.operators.frames import stack
-from wayleave.operators.grid import CELL, shape_window, with_cells
+from wayleave.operators.frames import skew_join, stack
+from wayleave.operators.grid import CELL, CELL_SIZE, shape_window, with_cells
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import Area, overlay, summed_area
 from wayleave.plans.corridor import corridor_of, planned_corridor, road_edges, single_strips
@@ -66,26 +66,25 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
 
     if "mapped_shapes" not in store.snapshot():
         footprint = F.when(is_house(), whole_area()).alias("footprint")
-        store.publish({"mapped_shapes": current_shapes(registry, footprint, shape())})
+        # Stored from west to east, so that a batch reads only the files whose range its roads reach.
+        shapes = current_shapes(registry, footprint, shape()).orderBy("shape.ax")
+        store.publish({"mapped_shapes": shapes})
     return [feed.deliver(feed.read(), store, "road_takings", update)]
 
 
 def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier: DataFrame) -> DataFrame:
     """The takings that newly released roads meet: how many of them do, and the new land or the footprint."""
     new_cells = with_cells(road_edges(released), "patch").select(*CELL).distinct()
-    strips, corridor, taken_before = in_parallel(
+    strips, corridor, taken_before, (west, east) = in_parallel(
         registry.spark,
         partial(single_strips, released),
         partial(corridor_of, released),
-        partial(gather, with_cells(road_edges(earlier), "patch").join(new_cells, list(CELL))),
+        partial(gather, skew_join(with_cells(road_edges(earlier), "patch"), new_cells, CELL)),
+        new_cells.agg((F.min("cell_x") - 1) * CELL_SIZE, (F.max("cell_x") + 2) * CELL_SIZE).first,
     )
-    sections = (
-        strips.intersect(shapes.select(*PARCEL, "shape"))
-        .groupBy("kind", lot())
-        .agg(F.count_distinct("road_gid").alias("sections"))
-    )
-    near = corridor.near(shapes.where(~is_house()).select(*PARCEL, "shape"))
-    near = taken_before.attach(near, "earlier", shape_window())
+    within_reach = shapes.where((F.col("shape.bx") >= west) & (F.col("shape.ax") <= east)).select(*PARCEL, "shape")
+    sections = strips.intersect(within_reach).groupBy("kind", lot()).agg(F.count_distinct("road_gid").alias("sections"))
+    near = taken_before.attach(corridor.near(within_reach.where(~is_house())), "earlier", shape_window())
     land = (
         overlay(near, shape_window(), area=Area("shape", "cover", outside="earlier"))
         .groupBy(*PARCEL)
@@ -94,7 +93,7 @@ def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier:
     houses = registry.only("house").records.join(shapes.selectExpr(*PARCEL, "footprint AS area"), PARCEL, "left")
     return (
         stack(rows.select(*PARCEL, lot(), "area") for rows in (land, houses))
-        .join(sections, ["kind", "lot"])
+        .transform(skew_join, sections, ["kind", "lot"])
         .select(*PARCEL, "area", "sections")
     )
 
