@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.patches import common_box, reaching, region
-from wayleave.operators.frames import skew_join, spread
+from wayleave.operators.frames import skew_join, spread_groups
 from wayleave.operators.grid import CELL, CELL_SIZE, cell_box, join_close, shape_window, with_cells
 from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
 from wayleave.session import materialize
@@ -32,8 +32,7 @@ class Cover:
 
     def cells(self, name: str) -> DataFrame:
         """One row per value of the `by` columns and cell, with its patches as an array `name`."""
-        keys = [*self.by, *CELL]
-        return spread(self.placed, *keys).groupBy(*keys).agg(F.collect_list("patch").alias(name))
+        return spread_groups(self.placed, [*self.by, *CELL], F.collect_list("patch").alias(name))
 
     def around(self, shapes: DataFrame) -> DataFrame:
         """One row per region `shape` and cell in which some patch comes close to it."""
@@ -51,8 +50,7 @@ class Cover:
         """
         keys = [*self._keys(shapes), *CELL]
         pairs = join_close(shapes, self._sized(self.placed), size=self.cell_size)
-        grouped = spread(pairs, *keys).groupBy(*keys)
-        return grouped.agg(F.first("shape").alias("shape"), F.collect_list("patch").alias("cover"))
+        return spread_groups(pairs, keys, F.first("shape").alias("shape"), F.collect_list("patch").alias("cover"))
 
     def intersect(self, shapes: DataFrame) -> DataFrame:
         """The shapes that meet the cover, touching included, with the `area` they share with it."""
@@ -122,14 +120,8 @@ def _parts() -> Column:
 def _dissolve_crowds(placed: DataFrame, crowded: DataFrame, keys: list[str], cell_size: float) -> DataFrame:
     """Replace the patches of crowded cells by the outlines of salted lots of them."""
     salt = F.pmod(F.xxhash64("patch"), F.ceil(F.col("crowd") / PATCHES_PER_CELL))
-    lots = (
-        skew_join(placed, crowded, keys)
-        .select(*keys, "patch", salt.alias("salt"))
-        .distinct()
-        .transform(spread, *keys, "salt")
-        .groupBy(*keys, "salt")
-        .agg(F.collect_list("patch").alias("lot"))
-    )
+    salted = skew_join(placed, crowded, keys).select(*keys, "patch", salt.alias("salt")).distinct()
+    lots = spread_groups(salted, [*keys, "salt"], F.collect_list("patch").alias("lot"))
     outlines = overlay(lots, cell_box(cell_size), polygons=Outline("lot"))
     dissolved = outlines.where(F.size("polygons") > 0).select(*keys, region("polygons").alias("patch"))
     return skew_join(placed, crowded, keys, "left_anti").unionByName(dissolved)

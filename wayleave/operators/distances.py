@@ -4,13 +4,15 @@ The links are cut into blocks by place. Each pass settles the blocks whose borde
 the number of passes grows with the blocks that a shortest path crosses and not with its links.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.kernels.graphs import relax_labels
-from wayleave.operators.frames import skew_join
-from wayleave.session import materialize
+from wayleave.operators.frames import skew_join, stack
+from wayleave.session import in_parallel, materialize
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -21,26 +23,29 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     `links` has `node`, `peer`, a positive whole `length` and a `place`, such as a map tile, that
     nearby links share. Links run both ways. `sources` has a column of distinct nodes, `node`.
     """
-    links = materialize(links)
     blocks = links.groupBy("place").agg(F.ceil(F.count("*") / LINKS_PER_BLOCK).alias("blocks"))
-    block = F.xxhash64("place", F.pmod(F.xxhash64("node", "peer"), F.col("blocks")))
-    links = materialize(skew_join(links, blocks, ["place"]).select("node", "peer", "length", block.alias("block")))
+    block = F.xxhash64("place", F.pmod(F.xxhash64("node", "peer"), F.col("blocks"))).alias("block")
+    links, labels = in_parallel(
+        links.sparkSession,
+        partial(materialize, skew_join(links, blocks, ["place"]).select("node", "peer", "length", block)),
+        partial(materialize, sources.selectExpr("node", "0L AS distance", "node AS source", "bigint(NULL) AS origin")),
+    )
     members = materialize(links.select("block", F.explode(F.array("node", "peer")).alias("node")).distinct())
 
-    labels = materialize(sources.selectExpr("node", "0L AS distance", "node AS source"))
-    node_type = dict(labels.dtypes)["node"]
-    schema = f"node {node_type}, distance bigint, source {node_type}, origin bigint"
-    active = members.join(labels, "node").select("block").distinct()
-
     def settle(key: tuple, block_links: pa.Table, block_labels: pa.Table) -> pa.Table:
         improved = relax_labels(block_links, block_labels)
         return improved.append_column("origin", pa.repeat(key[0], improved.num_rows))
 
-    while not (active := materialize(active)).isEmpty():
-        known = members.join(active, "block", "left_semi").join(labels.hint("merge"), "node")
-        in_play = links.join(active, "block", "left_semi").withColumnRenamed("block", "link_block")
-        news = materialize(in_play.groupBy("link_block").cogroup(known.groupBy("block")).applyInArrow(settle, schema))
-        best = F.min(F.struct("distance", "source")).alias("best")
-        labels = materialize(labels.unionByName(news.drop("origin")).groupBy("node").agg(best).select("node", "best.*"))
-        active = members.join(news.hint("merge"), "node").where("block != origin").select("block").distinct()
-    return labels
+    # `origin` is the block that improved a label in the last pass. The node's other blocks have yet to hear of it.
+    schema, news = ", ".join(map(" ".join, labels.dtypes)), labels
+    while True:
+        unaware = members.join(news.hint("merge"), "node").where("NOT block <=> origin")
+        active = materialize(unaware.select("block").distinct())
+        if active.isEmpty():
+            return labels.drop("origin")
+        known = members.join(active, "block").join(labels.hint("merge"), "node")
+        in_play = links.join(active, "block").withColumnRenamed("block", "link_block")
+        improved = in_play.groupBy("link_block").cogroup(known.groupBy("block")).applyInArrow(settle, schema)
+        offers = stack([labels.drop("origin"), improved]).groupBy("node")
+        labels = materialize(offers.agg(F.expr("min(struct(distance, source, origin)) AS b")).select("node", "b.*"))
+        news = labels.where("origin IS NOT NULL")

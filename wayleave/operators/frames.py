@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,9 +12,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over a fixed number of tasks, for work that costs far more than its bytes suggest."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """Deal rows out over a fixed number of tasks, for work that costs far more than its bytes suggest.
+
+    Dealing by key rather than in turn sends a row to the same task when a lost executor's work is redone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, *more_keys)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate in one shuffle whose tasks are those of `spread`, also if some keys are constants."""
+    dealt = spread(rows.withColumn("_hand", F.xxhash64(*keys)), "_hand")
+    return dealt.groupBy("_hand", *keys).agg(*aggregates).drop("_hand")
 
 
 def skew_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

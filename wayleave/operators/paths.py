@@ -112,7 +112,7 @@ def _search(
     """Search each wanted block from its gates, and return the rows of `answer` with their trip."""
     gate = F.struct("x", "y", "spent", "steps", "from_x", "from_y")
     entered = gates.join(wanted, _BLOCK).groupBy(*wanted.columns).agg(F.collect_list(gate).alias("gates"))
-    work = spread(blocks.join(entered.hint("merge"), _BLOCK)).select("*", "block.*")
+    work = spread(blocks.join(entered.hint("merge"), _BLOCK), *_BLOCK).select("*", "block.*")
     schema = StructType.fromDDL(f"trip {dict(blocks.dtypes)['trip']}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 

@@ -45,10 +45,12 @@ def single_strips(roads: DataFrame, cell_size: float = CELL_SIZE) -> Cover:
 def shapes_hit(registry: Registry, corridor: Cover | None = None) -> DataFrame:
     """The current shapes that meet a corridor: its keys, kind, num, gid, district and the area inside.
 
-    This is the costly step of most plans and its result is small, so it is checkpointed.
+    Land and houses go separate ways from here. Hits of both are therefore checkpointed, so that
+    this step, the costly one of most plans, runs once.
     """
     corridor = corridor or planned_corridor(registry)
-    return materialize(only_current(corridor.intersect(_candidates(registry)), registry))
+    hits = only_current(corridor.intersect(_candidates(registry)), registry)
+    return materialize(hits) if {"house"} < set(registry.kinds) else hits
 
 
 def shapes_clipped(registry: Registry, corridor: Cover | None = None) -> DataFrame:
@@ -60,7 +62,8 @@ def shapes_clipped(registry: Registry, corridor: Cover | None = None) -> DataFra
 
 def section_hits(registry: Registry) -> DataFrame:
     """Each pair of a current shape and a usable road whose strip it meets, with the area they share."""
-    return shapes_hit(registry, single_strips(usable_roads(registry.road))).select(*PARCEL, "road_gid", "area")
+    pairs = single_strips(usable_roads(registry.road)).intersect(_candidates(registry))
+    return only_current(pairs, registry).select(*PARCEL, "road_gid", "area")
 
 
 def clip_outlines(registry: Registry) -> DataFrame:

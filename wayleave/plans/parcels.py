@@ -24,7 +24,7 @@ def remnants(registry: Registry) -> DataFrame:
     """For each shape that meets the corridor, its pieces before and after, and whether one is split."""
     cut = only_current(planned_corridor(registry).cut(outlines(registry).select(*PARCEL, "gid", shape())), registry)
     portions = (
-        overlay(spread(cut), region_box("shape"), before=Outline("shape"))
+        overlay(spread(cut, "gid"), region_box("shape"), before=Outline("shape"))
         .select(*PARCEL, "parts", F.explode_outer("before").alias("rings"))
         .select(
             *PARCEL,

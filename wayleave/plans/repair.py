@@ -52,7 +52,7 @@ def repair_layers(registry: Registry) -> DataFrame:
         .withColumn("yields", F.isnotnull("lost"))
     )
     measures = {"area": Area("shape", outside="lost"), "polygons": Outline("shape", outside="lost")}
-    return overlay(spread(losing), region_box("shape"), crossings=Crossings("shape"), **measures).select(
+    return overlay(spread(losing, "gid"), region_box("shape"), crossings=Crossings("shape"), **measures).select(
         *PARCEL,
         "gid",
         _noting(uncrossed=F.col("crossings") > 0, yielded_overlap=F.col("yields")).alias("repairs"),
@@ -66,7 +66,7 @@ def _salvaged(layers: DataFrame) -> DataFrame:
     finite = _each_ring("geom.polygons", "filter(r, p -> p.x * 0D + p.y * 0D = 0D)")
     is_open = F.expr("exists(flatten(polygons), r -> r[0] != r[size(r) - 1])")
     rows = (
-        spread(layers.where(f"num IS NOT NULL AND geom.srid = {SRID}"))
+        spread(layers.where(f"num IS NOT NULL AND geom.srid = {SRID}"), "gid")
         .select(*PARCEL, "gid", outline_defect().alias("defect"), finite.alias("polygons"), F.array().alias("repairs"))
         .withColumn("repairs", _noting(dropped_points=F.col("defect").isin("bad_point", "empty"), closed_ring=is_open))
         .withColumn("polygons", _without_repeats())

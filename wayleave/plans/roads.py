@@ -79,7 +79,7 @@ def road_overlaps(registry: Registry) -> DataFrame:
     parts = materialize(strips.cells("strip").withColumnRenamed("road_gid", "id").withColumn("box", _strip_window()))
     pairs = overlapping_boxes(parts).withColumns({name: reaching(name, "common") for name in ("strip_a", "strip_b")})
     shared = (
-        overlay(spread(pairs), F.col("common"), area=Area("strip_a", "strip_b"))
+        overlay(spread(pairs, "id_a", "id_b", *CELL), F.col("common"), area=Area("strip_a", "strip_b"))
         .groupBy(F.col("id_a").alias("gid_a"), F.col("id_b").alias("gid_b"))
         .agg(summed_area("area").alias("area"))
         .where(F.col("area") >= SMALLEST_PIECE)
@@ -119,8 +119,9 @@ def road_networks(registry: Registry) -> DataFrame:
         .withColumn("common", box_overlap(common_box("strip"), region_box("ground")))
         .withColumn("strip", reaching("strip", "common"))
         .where("size(strip) > 0")
+        .transform(spread, "road_gid", *CELL)
     )
-    met = materialize(overlay(spread(candidates), F.col("common"), meets=Meets("strip", "ground")).where("meets"))
+    met = materialize(overlay(candidates, F.col("common"), meets=Meets("strip", "ground")).where("meets"))
     links = links_by_key(met, "road_gid", [*CELL, "polygon"])
     members = label_components(roads.select("gid", "route"), "gid", links, "network_gid")
     sizes = members.groupBy("network_gid").agg(

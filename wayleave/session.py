@@ -34,6 +34,8 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     defaults = {
         # One owner can hold a third of all parcels; its join partition is worth an extra shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Nested geometry is slow to decode, so even small files are worth splitting.
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.shuffle.partitions": str(cores if _is_local(spark) else max(200, 3 * cores)),
     }
     if not _is_local(spark):

@@ -20,7 +20,8 @@ from wayleave.operators.ordering import latest
 from wayleave.session import in_parallel, new_workspace
 from wayleave.sources.files import Folder
 
-UPSERTS_BEFORE_REWRITE = 8
+# A table's appends, or its upserts, are folded into one folder when there are this many.
+MOST_PARTS = 16
 REMOVED = "_removed"
 _RELEASE = "_release"
 _MANIFESTS = "_releases"
@@ -61,13 +62,17 @@ class Snapshot:
         schema = StructType.fromJson(entry["schema"])
         if not entry["upserts"]:
             return self._scan(schema, entry["parts"])
-        upserts = self._scan(StructType([*schema]).add(REMOVED, "boolean").add(_RELEASE, "integer"), entry["upserts"])
-        standing = latest(upserts, entry["key"], [_RELEASE]) if len(entry["upserts"]) > 1 else upserts
-        standing = standing.where(f"NOT {REMOVED}").drop(REMOVED, _RELEASE)
+        upserts = self._last_upserts(entry)
+        standing = upserts.where(f"NOT {REMOVED}").drop(REMOVED, _RELEASE)
         if not entry["parts"]:
             return standing
         return standing.unionByName(self._scan(schema, entry["parts"]).join(upserts, entry["key"], "left_anti"))
 
+    def _last_upserts(self, entry: dict) -> DataFrame:
+        marked = StructType.fromJson(entry["schema"]).add(REMOVED, "boolean").add(_RELEASE, "integer")
+        upserts = self._scan(marked, entry["upserts"])
+        return latest(upserts, entry["key"], [_RELEASE]) if len(entry["upserts"]) > 1 else upserts
+
     def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.folder.locate, parts))
 
@@ -89,22 +94,24 @@ class Release(Snapshot):
         earlier = self.tables[name]["parts"] if name in self else []
         part = self._replace(name, rows)
         self.tables[name]["parts"] = [*earlier, part]
+        if len(self.tables[name]["parts"]) >= MOST_PARTS:
+            self._replace(name, self.read(name))
         return self._scan(rows.schema, [part])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Set the rows of some distinct, non-null keys; a true `REMOVED` column deletes the key instead.
 
-        Only the given rows are written, and they are returned as stored. The table is rewritten
-        after every few upserts. A table takes one upsert per release.
+        Only the given rows are written, and they are returned as stored; the table underneath is
+        never rewritten. A table takes one upsert per release.
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         schema = rows.drop(REMOVED).schema
         entry = self.tables.get(name, {"schema": schema.jsonValue(), "parts": [], "upserts": []})
         part = self._write(name, rows.withColumn(_RELEASE, F.lit(self.number)).write.parquet)
-        self.tables[name] = {**entry, "key": list(key), "upserts": [*entry["upserts"], part]}
-        if len(self.tables[name]["upserts"]) >= UPSERTS_BEFORE_REWRITE:
-            self._replace(name, self.read(name))
+        self.tables[name] = entry = {**entry, "key": list(key), "upserts": [*entry["upserts"], part]}
+        if len(entry["upserts"]) >= MOST_PARTS:
+            entry["upserts"] = [self._write(name, self._last_upserts(entry).write.parquet)]
         return self._scan(schema, [part])
 
     def export(self, name: str, write: Callable[[str], None]) -> None:

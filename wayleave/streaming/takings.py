@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wayleave.functions.geometry import whole_area
 from wayleave.operators.cover import gather
 from wayleave.operators.frames import skew_join, stack
-from wayleave.operators.grid import CELL, CELL_SIZE, shape_window, with_cells
+from wayleave.operators.grid import CELL, CELL_SIZE, with_cells
 from wayleave.operators.ordering import latest
-from wayleave.operators.overlay import Area, overlay, summed_area
-from wayleave.plans.corridor import corridor_of, planned_corridor, road_edges, single_strips
+from wayleave.operators.overlay import summed_area
+from wayleave.plans.corridor import planned_corridor, road_edges
 from wayleave.plans.layers import PARCEL, current_shapes, outline_refusal, refused_roads, shape, usable_roads
 from wayleave.plans.registers import is_house, lot, registers
-from wayleave.session import in_parallel
+from wayleave.session import in_parallel, materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import REMOVED, Release, Store
 from wayleave.streaming.feed import Feed
@@ -39,7 +39,8 @@ def follow_field_outlines(registry: Registry, feed: Feed, store: Store) -> list[
 
     def update(release: Release, batch: DataFrame) -> None:
         checked = batch.withColumn("status", outline_refusal())
-        quarantine = partial(release.upsert, "outline_quarantine", checked.where("status IS NOT NULL"), ["gid"])
+        refused = checked.where("status IS NOT NULL").dropDuplicates(["gid"])
+        quarantine = partial(release.upsert, "outline_quarantine", refused, ["gid"])
         in_parallel(store.spark, quarantine, partial(value, release, checked.where("status IS NULL")))
 
     return [feed.deliver(feed.read(), store, "field_takings", update)]
@@ -49,7 +50,6 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
     """Keep `road_takings` for a feed of road sections. A batch adds only ground that no earlier one took."""
 
     def take(release: Release, roads: DataFrame) -> None:
-        roads = roads.dropDuplicates(["gid"])
         if "road_takings" not in release:
             released = release.append("released_roads", roads)
             gains = _gains(registry, release.read("mapped_shapes"), released, earlier=released.where("false"))
@@ -61,6 +61,7 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
         release.upsert("road_takings", gains, PARCEL)
 
     def update(release: Release, batch: DataFrame) -> None:
+        batch = batch.dropDuplicates(["gid"])
         quarantine = partial(release.upsert, "road_quarantine", refused_roads(batch), ["gid"])
         in_parallel(store.spark, quarantine, partial(take, release, usable_roads(batch)))
 
@@ -73,29 +74,26 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
 
 
 def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The takings that newly released roads meet: how many of them do, and the new land or the footprint."""
-    new_cells = with_cells(road_edges(released), "patch").select(*CELL).distinct()
-    strips, corridor, taken_before, (west, east) = in_parallel(
-        registry.spark,
-        partial(single_strips, released),
-        partial(corridor_of, released),
-        partial(gather, skew_join(with_cells(road_edges(earlier), "patch"), new_cells, CELL)),
-        new_cells.agg((F.min("cell_x") - 1) * CELL_SIZE, (F.max("cell_x") + 2) * CELL_SIZE).first,
-    )
-    within_reach = shapes.where((F.col("shape.bx") >= west) & (F.col("shape.ax") <= east)).select(*PARCEL, "shape")
-    sections = strips.intersect(within_reach).groupBy("kind", lot()).agg(F.count_distinct("road_gid").alias("sections"))
-    near = taken_before.attach(corridor.near(within_reach.where(~is_house())), "earlier", shape_window())
-    land = (
-        overlay(near, shape_window(), area=Area("shape", "cover", outside="earlier"))
-        .groupBy(*PARCEL)
-        .agg(summed_area("area").alias("area"))
-    )
-    houses = registry.only("house").records.join(shapes.selectExpr(*PARCEL, "footprint AS area"), PARCEL, "left")
-    return (
-        stack(rows.select(*PARCEL, lot(), "area") for rows in (land, houses))
-        .transform(skew_join, sections, ["kind", "lot"])
-        .select(*PARCEL, "area", "sections")
+    """The takings that newly released roads meet: how many of them do, and the new land or the footprint.
+
+    One pass measures each new strip, and the corridor with and without the new strips in their cells.
+    """
+    new = with_cells(road_edges(released, F.col("gid").alias("road_gid")), "patch")
+    old = skew_join(with_cells(road_edges(earlier), "patch"), new.select(*CELL).distinct(), CELL)
+    signed = [(new, [0]), (new.drop("road_gid"), [1]), (old, [1, -1])]
+    placed = materialize(stack(patches.withColumn("sign", F.explode(F.lit(signs))) for patches, signs in signed))
+    west, east = placed.agg((F.min("cell_x") - 1) * CELL_SIZE, (F.max("cell_x") + 2) * CELL_SIZE).first()
+    within_reach = shapes.where((F.col("shape.bx") >= west) & (F.col("shape.ax") <= east))
+    met = materialize(
+        gather(placed, ["sign", "road_gid"])
+        .intersect(within_reach.select(*PARCEL, "shape"))
+        .groupBy("kind", lot())
+        .agg(summed_area(F.col("sign") * F.col("area")).alias("area"), F.count_distinct("road_gid").alias("sections"))
+        .where("sections > 0")
     )
+    units = skew_join(registry.only("house").records.withColumn("lot", lot()), met, ["kind", "lot"])
+    houses = units.join(shapes, PARCEL, "left").select(*PARCEL, "footprint", "sections")
+    return met.where(~is_house()).withColumnRenamed("lot", "num").union(houses)
 
 
 def _added_to(gains: DataFrame, takings: DataFrame) -> DataFrame:
