@@ -321,6 +321,21 @@ def layer_key_violations(w):
                 yield layer, num, rule, len(same), min(gids), max(gids), versions
 
 
+@answer(4)
+def table_violations(w):
+    checked = {f"{kind}_geom": ("gid", {"num": 10}) for kind in KINDS}
+    for entity, (table, key, limit, rules) in ENTITIES.items():
+        limits = {name: rule for name, rule in rules.items() if isinstance(rule, int)}
+        checked[table] = ("gid" if entity == "road" else key, {key: limit, **limits})
+    for table, (key, limits) in checked.items():
+        for value, rows in grouped(w.tables[table], lambda row: getattr(row, key)).items():
+            row_key = None if value is None else str(value)
+            if value is None or len(rows) > 1:
+                yield table, row_key, key, "null_key" if value is None else "repeated_key", None
+            texts = ((name, getattr(row, name)) for row in rows for name in limits)
+            yield from ((table, row_key, n, "too_long", text) for n, text in texts if too_long(text, limits[n]))
+
+
 @answer(2)
 def change_violations(w):
     return [(c.change_id, name, rule, getattr(c, name)) for c in w.deliveries for name, rule in violations(c)]

@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute import answers
 from tests.brute import geometry as g
-from tests.brute.world import ATTRIBUTES, KINDS
+from tests.brute.world import ATTRIBUTES, KINDS, World
 from tests.compare import assert_same_rows, tuples
 from tests.village import OWNERS, ROADS, VILLAGE
 from wayleave.cli import main
@@ -40,6 +40,11 @@ def test_registers_carry_the_ground_that_is_paid_for(published, village_world):
         assert (row["geom"] and g.Region.of(row["geom"]).whole_area) == pytest.approx(row["area"], abs=1e-6)
 
 
+def test_published_tables_can_be_queried_in_sql(spark, published):
+    published.create_views()
+    assert tuples(spark.sql("SELECT sum_money FROM field_all WHERE num = 'half-up'")) == [(354.0,)]
+
+
 def test_faults_carry_their_current_shape(published, village_world):
     for row in compensation.stacked(published, "fault").toArrow().to_pylist():
         shape = village_world.shapes.get((row["kind"], row["num"]))
@@ -94,6 +99,8 @@ def test_a_run_refuses_broken_keys_before_publishing(spark, make_tables, tmp_pat
     with pytest.raises(SystemExit, match="owners: 2 x repeated_key; road: 1 x null_key"):
         main(["run", folder, str(tmp_path / "out")])
     assert not (tmp_path / "out").exists()
+    listed = tuples(catalogue()["table_violations"](spark, folder))
+    assert_same_rows(listed, answers.table_violations(World.read(folder)), 4)
 
 
 def test_a_run_refuses_missing_tables_and_columns(spark, village, tmp_path):

@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.patches import PATCH, capsule_patch, convex_polygons, region_patch
 from tests.village import box, ring
 from wayleave.operators import clustering, components, cover, distances, grid, ordering, paths
+from wayleave.operators.overlay import Area, overlay
 from wayleave.operators.seams import connected_portions
 
 
@@ -41,6 +42,19 @@ def test_long_patches_get_the_cells_along_them_only(spark):
         assert len(rows) == len(cells) < 1.3 * len(reached)
 
 
+def test_a_large_shape_takes_only_nearby_points_into_each_cell(spark):
+    def wavy(radius, points):
+        angles = (2 * math.pi * i / points for i in range(points))
+        return ring(*((r * math.cos(a), r * math.sin(a)) for a in angles for r in [radius + 150 * math.sin(9 * a)]))
+
+    wood = g.Region([[wavy(1500, 3000), wavy(600, 1000), box(990, 0, 1010, 20)]])
+    placed = grid.with_cells(spark.createDataFrame([(region_patch(*wood.rings),)], f"shape {PATCH}"), "shape")
+    measured = overlay(placed.withColumn("points", F.size(F.flatten("shape.rings"))), grid.cell_box(), a=Area("shape"))
+    area, most_points = measured.agg(F.sum("a"), F.max("points")).first()
+    assert area == pytest.approx(wood.whole_area, abs=1e-4)
+    assert most_points < 200
+
+
 def test_a_crowded_cell_is_dissolved_in_lots_without_losing_ground(spark, monkeypatch, draw):
     monkeypatch.setattr(cover, "PATCHES_PER_CELL", 5)
     monkeypatch.setattr(cover, "BROADCAST_BYTES", 0)

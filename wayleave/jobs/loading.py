@@ -9,18 +9,13 @@ from pyspark.sql.types import StructType
 
 from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.changes import CHANGE_KEY, broken_rules, changes_to, typed
+from wayleave.plans.faults import key_violations
 from wayleave.plans.layers import refused_outlines, refused_roads, usable_roads
 from wayleave.session import in_parallel, materialize
 from wayleave.sources.registry import CLEAN_LAYERS, Registry, table_path
-from wayleave.sources.schemas import ATTRIBUTE_TABLES, KINDS, SCHEMAS
+from wayleave.sources.schemas import ATTRIBUTE_TABLES, KEYS, KINDS, SCHEMAS
 from wayleave.sources.store import Snapshot, Store
 
-_INPUT_KEYS = {
-    **{table.name: table.key.name for table in ATTRIBUTE_TABLES},
-    **{f"{kind}_geom": "gid" for kind in KINDS},
-    "road": "gid",
-}
-
 
 class InputError(ValueError):
     """An input table is missing, has other columns than declared, or has a broken key."""
@@ -32,7 +27,7 @@ class TableExistsError(RuntimeError):
 
 def check_inputs(spark: SparkSession, folder: str) -> None:
     """Raise `InputError`, naming every problem, unless the folder's tables have their schemas and keys."""
-    checks = (partial(_schema_problems, spark, folder, name) for name in _INPUT_KEYS)
+    checks = (partial(_schema_problems, spark, folder, name) for name in KEYS)
     problems = [problem for found in in_parallel(spark, *checks) for problem in found]
     if not problems:
         counts = key_violations(Registry.open(spark, folder)).groupBy("table_name", "rule").count().collect()
@@ -41,21 +36,6 @@ def check_inputs(spark: SparkSession, folder: str) -> None:
         raise InputError("; ".join(problems))
 
 
-def key_violations(registry: Registry) -> DataFrame:
-    """The null and repeated keys of the attribute tables, and gids of the layers."""
-    keys = (
-        registry.table(name).selectExpr(f"'{name}' AS table_name", f"string({key}) AS key")
-        for name, key in _INPUT_KEYS.items()
-    )
-    return (
-        stack(keys)
-        .groupBy("table_name", "key")
-        .count()
-        .where("key IS NULL OR count > 1")
-        .selectExpr("table_name", "key", "if(key IS NULL, 'null_key', 'repeated_key') AS rule")
-    )
-
-
 def load_registry(registry: Registry, store: Store) -> DataFrame:
     """Create the seven attribute tables from their source rows and then the feed's inserts.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.patches import common_box, reaching, region
 from wayleave.operators.frames import skew_join, spread_groups
-from wayleave.operators.grid import CELL, CELL_SIZE, cell_box, join_close, shape_window, with_cells
+from wayleave.operators.grid import CELL, CELL_SIZE, cell_box, is_large, join_close, shape_window, with_cells
 from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
 from wayleave.session import materialize
 
@@ -36,7 +36,7 @@ class Cover:
 
     def around(self, shapes: DataFrame) -> DataFrame:
         """One row per region `shape` and cell in which some patch comes close to it."""
-        return join_close(shapes, self._sized(self.placed), "left_semi", self.cell_size)
+        return self._join(shapes, "left_semi")
 
     def attach(self, rows: DataFrame, name: str, window: Column) -> DataFrame:
         """Give rows that carry a cell the patches that may reach their window; null if there are none."""
@@ -49,7 +49,7 @@ class Cover:
         The other columns of `shapes` must identify the row, here and in the methods below.
         """
         keys = [*self._keys(shapes), *CELL]
-        pairs = join_close(shapes, self._sized(self.placed), size=self.cell_size)
+        pairs = self._join(shapes, "inner")
         return spread_groups(pairs, keys, F.first("shape").alias("shape"), F.collect_list("patch").alias("cover"))
 
     def intersect(self, shapes: DataFrame) -> DataFrame:
@@ -67,14 +67,21 @@ class Cover:
 
     def cut(self, shapes: DataFrame) -> DataFrame:
         """The shapes that meet the cover, each with the shared ground as an array of patches, `parts`."""
-        near = self.near(shapes).withColumn("whole", F.col("shape"))
+        near = self.near(shapes).withColumn("carried", F.col("shape"))
         fragments = self._meeting(near, polygons=Outline("shape", "cover"))
-        return fragments.groupBy(*self._keys(shapes)).agg(F.first("whole").alias("shape"), _parts())
+        gathered = fragments.groupBy(*self._keys(shapes)).agg(F.first("carried").alias("carried"), _parts())
+        # Large shapes were trimmed to their cells, so those few are fetched again.
+        large = shapes.where(is_large("shape", self.cell_size)).hint("merge")
+        restored = skew_join(gathered, large, shapes.drop("shape").columns, "left")
+        return restored.withColumn("shape", F.coalesce("shape", "carried")).drop("carried")
 
     def dissolve(self, **measures: Area | Outline) -> DataFrame:
         """Measure the cover itself, cell by cell; the measures name the layer `cover`."""
         return overlay(self.cells("cover"), cell_box(self.cell_size), **measures)
 
+    def _join(self, shapes: DataFrame, how: str) -> DataFrame:
+        return join_close(with_cells(shapes, "shape", self.cell_size), self._sized(self.placed), how, self.cell_size)
+
     def _meeting(self, near: DataFrame, **more: Outline) -> DataFrame:
         measures = {"area": Area("shape", "cover"), "meets": Meets("shape", "cover"), **more}
         return overlay(near, shape_window(self.cell_size), **measures).where("meets").drop("meets")
@@ -88,8 +95,8 @@ class Cover:
 
 
 def build_cover(patches: DataFrame, by: Sequence[str] = (), cell_size: float = CELL_SIZE) -> Cover:
-    """Unite the `patch` column, separately for each value of the `by` columns."""
-    return gather(with_cells(patches.select(*by, "patch"), "patch", cell_size), by, cell_size)
+    """Unite a `patch` column of capsules or small regions, separately for each value of the `by` columns."""
+    return gather(with_cells(patches.select(*by, "patch"), "patch", cell_size, whole=True), by, cell_size)
 
 
 def gather(placed: DataFrame, by: Sequence[str] = (), cell_size: float = CELL_SIZE) -> Cover:
@@ -100,11 +107,10 @@ def gather(placed: DataFrame, by: Sequence[str] = (), cell_size: float = CELL_SI
     """
     keys = [*by, *CELL]
     placed = placed.select(*keys, "patch")
+    sizes = [f"{_PATCH_BYTES}L", f"{_POINT_BYTES}L * nvl(array_size(flatten(patch.rings)), 0)"]
+    sizes += [f"nvl(octet_length(string({name})), 0)" for name in by]
     while True:
-        points = F.coalesce(F.array_size(F.flatten("patch.rings")), F.lit(0))
-        load = placed.groupBy(*keys).agg(
-            F.count("*").alias("crowd"), F.sum(_PATCH_BYTES + _POINT_BYTES * points.cast("long")).alias("bytes")
-        )
+        load = placed.groupBy(*keys).agg(F.count("*").alias("crowd"), F.expr(f"sum({' + '.join(sizes)}) AS bytes"))
         largest, size_in_bytes = load.agg(F.max("crowd"), F.sum("bytes")).first()
         if (largest or 0) <= PATCHES_PER_CELL:
             return Cover(placed, tuple(by), cell_size, size_in_bytes or 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayleave.functions.patches import SLACK, box_overlap, may_reach, region_box
+from wayleave.functions.patches import SLACK, box_overlap, may_reach
 from wayleave.operators.frames import skew_join, spread
 
 CELL = ("cell_x", "cell_y")
@@ -13,40 +13,25 @@ ROWS_PER_BLOCK = 1000
 _FEW_COLUMNS = 8
 
 
-def with_cells(rows: DataFrame, patch: str, size: float = CELL_SIZE) -> DataFrame:
+def with_cells(rows: DataFrame, patch: str, size: float = CELL_SIZE, whole: bool = False) -> DataFrame:
     """Repeat each row for every cell that its patch may reach, cell borders included.
 
     Long patches are followed column by column, so a diagonal road or a stray spike costs cells
-    in proportion to its length and not to its bounding box.
+    in proportion to its length and not to its bounding box. Unless `whole` is set, a large region
+    takes into each cell only the points that matter there, and is right only within that cell.
     """
-    reach = f"({patch}.r + {SLACK})"
-    left, right = f"(cell_x * {size}D - {reach})", f"((cell_x + 1) * {size}D + {reach})"
 
-    def heights(ax: str, ay: str, bx: str, by: str) -> str:
-        def at(x: str) -> str:
-            return f"{ay} + ({by} - {ay}) * least(1D, greatest(0D, try_divide({x} - {ax}, {bx} - {ax})))"
+    def along(placed: DataFrame, axis: str, coordinates: str) -> DataFrame:
+        placed = placed.withColumn(f"cell_{axis}", _cells_along(patch, coordinates, size))
+        return placed if whole else placed.withColumn(patch, _trimmed(patch, axis, size))
 
-        return f"""CASE WHEN greatest({ax}, {bx}) < {left} OR least({ax}, {bx}) > {right} THEN array()
-                        WHEN {ax} = {bx} THEN array({ay}, {by})
-                        ELSE array({at(left)}, {at(right)}) END"""
+    in_columns = along(rows, "x", f"array({patch}.ax, {patch}.bx)")
+    return along(in_columns.withColumn("_heights", _heights_in_column(patch, size)), "y", "_heights").drop("_heights")
 
-    def cells(values: str) -> Column:
-        low, high = f"array_min({values}) - {reach}", f"array_max({values}) + {reach}"
-        return F.explode(F.expr(f"sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))"))
 
-    along_ring = heights("ring[i - 1].x", "ring[i - 1].y", "ring[i].x", "ring[i].y")
-    in_column = F.expr(f"""
-        CASE WHEN {patch}.rings IS NULL THEN {heights(*(f"{patch}.{end}" for end in ("ax", "ay", "bx", "by")))}
-             WHEN {patch}.bx - {patch}.ax <= {_FEW_COLUMNS * size}D THEN array({patch}.ay, {patch}.by)
-             ELSE flatten(transform({patch}.rings, ring ->
-                      flatten(transform(sequence(1, size(ring) - 1), i -> {along_ring}))))
-        END""")
-    return (
-        rows.withColumn("cell_x", cells(f"array({patch}.ax, {patch}.bx)"))
-        .withColumn("_heights", in_column)
-        .withColumn("cell_y", cells("_heights"))
-        .drop("_heights")
-    )
+def is_large(region: str, size: float = CELL_SIZE) -> Column:
+    """Whether a region is wider or higher than a cell."""
+    return F.expr(f"greatest({region}.bx - {region}.ax, {region}.by - {region}.ay) > {size}D")
 
 
 def cell_box(size: float = CELL_SIZE) -> Column:
@@ -58,12 +43,14 @@ def cell_box(size: float = CELL_SIZE) -> Column:
 
 def shape_window(size: float = CELL_SIZE) -> Column:
     """The share of the bounding box of a row's `shape` that lies in its cell."""
-    return box_overlap(region_box("shape"), cell_box(size))
+    return F.expr(f"""named_struct(
+        'x0', greatest(shape.ax, cell_x * {size}D), 'y0', greatest(shape.ay, cell_y * {size}D),
+        'x1', least(shape.bx, (cell_x + 1) * {size}D), 'y1', least(shape.by, (cell_y + 1) * {size}D))""")
 
 
 def join_close(shapes: DataFrame, placed: DataFrame, how: str = "inner", size: float = CELL_SIZE) -> DataFrame:
-    """Join each region `shape`, cell by cell, to the placed patches that come close to it."""
-    shapes = with_cells(shapes, "shape", size).withColumn("_window", shape_window(size))
+    """Join each region `shape` to every `patch` that comes close to it in its cell. Both carry their cells."""
+    shapes = shapes.withColumn("_window", shape_window(size))
     placed = placed.withColumnsRenamed({"cell_x": "_x", "cell_y": "_y"})
     close = F.expr("cell_x = _x AND cell_y = _y") & may_reach("patch", "_window")
     return shapes.join(placed, close, how).drop("_window", "_x", "_y")
@@ -96,3 +83,41 @@ def overlapping_boxes(placed: DataFrame) -> DataFrame:
         .where("common.x0 < common.x1 AND common.y0 < common.y1 AND id_a < id_b")
         .drop("_block_a", "_block_b", "box_a", "box_b")
     )
+
+
+def _cells_along(patch: str, coordinates: str, size: float) -> Column:
+    """One row per cell from the least to the greatest of some coordinates, widened by the patch's radius."""
+    low, high = f"array_min({coordinates}) - {patch}.r - {SLACK}", f"array_max({coordinates}) + {patch}.r + {SLACK}"
+    return F.expr(f"explode(sequence(floor(({low}) / {size}D), floor(({high}) / {size}D)))")
+
+
+def _heights_in_column(patch: str, size: float) -> Column:
+    """Values of y that bound the patch's line or rings within the row's column of cells."""
+    reach = f"({patch}.r + {SLACK})"
+    left, right = f"(cell_x * {size}D - {reach})", f"((cell_x + 1) * {size}D + {reach})"
+
+    def of_edge(ax: str, ay: str, bx: str, by: str) -> str:
+        def at(x: str) -> str:
+            return f"{ay} + ({by} - {ay}) * least(1D, greatest(0D, try_divide({x} - {ax}, {bx} - {ax})))"
+
+        return f"""CASE WHEN greatest({ax}, {bx}) < {left} OR least({ax}, {bx}) > {right} THEN array()
+                        WHEN {ax} = {bx} THEN array({ay}, {by})
+                        ELSE array({at(left)}, {at(right)}) END"""
+
+    along_ring = of_edge("ring[i - 1].x", "ring[i - 1].y", "ring[i].x", "ring[i].y")
+    return F.expr(f"""
+        CASE WHEN {patch}.rings IS NULL THEN {of_edge(*(f"{patch}.{end}" for end in ("ax", "ay", "bx", "by")))}
+             WHEN {patch}.bx - {patch}.ax <= {_FEW_COLUMNS * size}D THEN array({patch}.ay, {patch}.by)
+             ELSE flatten(transform({patch}.rings, ring ->
+                      flatten(transform(sequence(1, size(ring) - 1), i -> {along_ring}))))
+        END""")
+
+
+def _trimmed(patch: str, axis: str, size: float) -> Column:
+    """Shorten each run of a large region's points beyond one side of the cell to its first and last."""
+    low, high = f"cell_{axis} * {size}D - {SLACK}", f"(cell_{axis} + 1) * {size}D + {SLACK}"
+    three = f"ring[i - 1].{axis}, p.{axis}, ring[i + 1].{axis}"
+    matters = f"if(i = 0 OR i = size(ring) - 1, true, greatest({three}) >= {low} AND least({three}) <= {high})"
+    rings = f"filter(transform({patch}.rings, ring -> filter(ring, (p, i) -> {matters})), ring -> size(ring) > 2)"
+    kept = F.when(is_large(patch, size), F.expr(rings)).otherwise(F.col(f"{patch}.rings"))
+    return F.col(patch).withField("rings", kept)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import line_is_well_formed, outline_is_well_formed, whole_area
 from wayleave.functions.text import too_long
-from wayleave.operators.frames import skew_join
+from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.corridor import planned_corridor
-from wayleave.plans.layers import PARCEL, current_gids, current_shapes, outlines, shape
+from wayleave.plans.layers import PARCEL, current_shapes, outlines, shape
 from wayleave.plans.registers import is_house, lot
 from wayleave.sources.registry import Registry
+from wayleave.sources.schemas import KEYS, LIMITED_FIELDS
 
 # The most code points that the published registers allow in these columns.
 REGISTER_LIMITS = {"num": 10, "type_code": 10, "type_name": 10}
@@ -17,19 +18,19 @@ REGISTER_LIMITS = {"num": 10, "type_code": 10, "type_name": 10}
 
 def record_faults(registry: Registry) -> DataFrame:
     """The records whose owner, type or current shape can't be found; the null column names the fault."""
-    matched = match_records(registry.records, registry, current_gids(registry))
+    matched = match_records(registry.records, registry, current_shapes(registry, "geom").hint("merge"))
     return matched.where("owner_id IS NULL OR type_code IS NULL OR gid IS NULL")
 
 
 def match_records(records: DataFrame, registry: Registry, shapes: DataFrame) -> DataFrame:
-    """kind and num of some records, with the owner_id, type_code and shape's gid that they resolve to."""
+    """kind and num of some records, with the owner_id, the type_code and the row of `shapes` that they resolve to."""
     types = registry.prices.selectExpr("kind", "type_code", "type_code AS recorded_type")
     return (
         records.selectExpr(*PARCEL, "owner_id AS recorded_owner", "type_code AS recorded_type")
-        .join(shapes, PARCEL, "left")
         .join(types, ["kind", "recorded_type"], "left")
         .join(registry.owners.selectExpr("owner_id", "owner_id AS recorded_owner"), "recorded_owner", "left")
-        .select(*PARCEL, "owner_id", "type_code", "gid")
+        .select(*PARCEL, "owner_id", "type_code")
+        .join(shapes, PARCEL, "left")
     )
 
 
@@ -75,6 +76,34 @@ def register_violations(register_rows: DataFrame, hits: DataFrame, registry: Reg
     return beyond_limits.union(unrecorded.select("kind", "lot", F.lit("building"), F.lit("no_record")))
 
 
+def key_violations(registry: Registry) -> DataFrame:
+    """table_name, row_key, column_name and rule for each null or repeated key of the input tables."""
+    keys = (
+        registry.table(t).selectExpr(f"'{t}' AS table_name", f"string({key}) AS row_key", f"'{key}' AS column_name")
+        for t, key in KEYS.items()
+    )
+    return (
+        stack(keys)
+        .groupBy("table_name", "row_key", "column_name")
+        .count()
+        .where("row_key IS NULL OR count > 1")
+        .withColumn("rule", F.when(F.isnull("row_key"), "null_key").otherwise("repeated_key"))
+        .drop("count")
+    )
+
+
+def length_violations(registry: Registry) -> DataFrame:
+    """Like `key_violations`, for each text of the input tables that doesn't fit, with it as `bad_value`."""
+
+    def texts(name: str) -> DataFrame:
+        cells = ", ".join(f"'{field.name}', {field.name}, {field.limit}" for field in LIMITED_FIELDS[name])
+        unpivoted = f"stack({len(LIMITED_FIELDS[name])}, {cells}) AS (column_name, bad_value, most)"
+        return registry.table(name).selectExpr(f"'{name}' AS table_name", f"string({KEYS[name]}) AS row_key", unpivoted)
+
+    overlong = stack(map(texts, KEYS)).where(too_long(F.col("bad_value"), F.col("most")))
+    return overlong.selectExpr("table_name", "row_key", "column_name", "'too_long' AS rule", "bad_value")
+
+
 def layer_key_violations(registry: Registry) -> DataFrame:
     """Null and repeated numbers in the four layers, and how many different geometries each group holds."""
     parcels = registry.layers.select(*PARCEL, "gid", F.when(outline_is_well_formed(), F.col("geom.polygons")))

@@ -36,19 +36,25 @@ def lot() -> Column:
     return F.when(is_house(), building_of()).otherwise(F.col("num")).alias("lot")
 
 
-def takings(registry: Registry, hits: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def takings(registry: Registry, hits: DataFrame | None = None, by: Sequence[str] = (), geom: bool = False) -> DataFrame:
     """One row per taken field, pond and house, with its area, district and record.
 
-    `hits` are the rows of `shapes_hit`, by default for the planned corridor; `keep` names further
-    columns to carry along, such as a scenario. `recorded_owner` and `recorded_type` are as written.
+    `hits` are the rows of `shapes_hit`, by default for the planned corridor, and `by` the columns
+    that tell its scenarios apart. With `geom`, land keeps the `geom` of its hit and houses get
+    their footprint. `recorded_owner` and `recorded_type` are as written, matched or not.
     """
     hits = shapes_hit(registry) if hits is None else hits
+    ground = ["district", "geom"] if geom else ["district"]
     taken = []
     if land_kinds := [kind for kind in registry.kinds if kind != "house"]:
-        taken.append(_land_taken(registry.only(*land_kinds), hits.where(~is_house()), keep))
+        cut = hits.where(~is_house()).select(*by, *PARCEL, lot(), "area", *ground)
+        taken.append(cut.join(_as_recorded(registry.only(*land_kinds)), PARCEL, "left").fillna(False, "recorded"))
     if "house" in registry.kinds:
-        taken.append(_houses_taken(registry.only("house"), hits.where(is_house()), keep))
-    return stack(taken)
+        houses = registry.only("house")
+        buildings = hits.where(is_house()).select(*by, lot()).distinct()
+        units = skew_join(_as_recorded(houses).withColumn("lot", lot()), buildings, ["lot"])
+        taken.append(units.join(current_shapes(houses, whole_area().alias("area"), *ground), PARCEL, "left"))
+    return stack(taken).drop("gid")
 
 
 def priced(taken: DataFrame, prices: DataFrame) -> DataFrame:
@@ -71,9 +77,9 @@ def valued(taken: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def registers(registry: Registry, hits: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def registers(registry: Registry, hits: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The register rows of all the registry's kinds. The arguments are those of `takings`."""
-    return valued(takings(registry, hits, keep), registry)
+    return valued(takings(registry, hits, by), registry)
 
 
 def household_supplements(register_rows: DataFrame) -> DataFrame:
@@ -92,17 +98,6 @@ def record_prices(registry: Registry) -> DataFrame:
     return registry.records.join(registry.prices, ["kind", "type_code"]).select(*PARCEL, "floors", "price")
 
 
-def _land_taken(land: Registry, hits: DataFrame, keep: Sequence[str]) -> DataFrame:
-    cut = hits.select(*keep, *PARCEL, lot(), "gid", "district", "area")
-    return cut.join(_as_recorded(land.records), PARCEL, "left").fillna(False, "recorded")
-
-
-def _houses_taken(houses: Registry, hits: DataFrame, keep: Sequence[str]) -> DataFrame:
-    buildings = hits.select(*keep, lot()).distinct()
-    units = skew_join(_as_recorded(houses.records).withColumn("lot", lot()), buildings, ["lot"])
-    return units.join(current_shapes(houses, "district", whole_area().alias("area")), PARCEL, "left")
-
-
-def _as_recorded(records: DataFrame) -> DataFrame:
+def _as_recorded(registry: Registry) -> DataFrame:
     names = ("owner_id AS recorded_owner", "type_code AS recorded_type", "true AS recorded")
-    return records.selectExpr(*PARCEL, "floors", *names)
+    return registry.records.selectExpr(*PARCEL, "floors", *names)

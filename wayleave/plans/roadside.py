@@ -86,8 +86,8 @@ def chainage_schedule(registry: Registry) -> DataFrame:
 
 
 def _close_to(registry: Registry, patches: DataFrame) -> DataFrame:
-    shapes = outlines(registry).select(*PARCEL, "gid", shape())
-    return join_close(shapes, with_cells(patches, "patch").hint("merge"))
+    shapes = with_cells(outlines(registry).select(*PARCEL, "gid", shape()), "shape", whole=True)
+    return join_close(shapes, with_cells(patches, "patch", whole=True).hint("merge"))
 
 
 def _border_contacts(pairs: DataFrame, keys: list[str]) -> DataFrame:

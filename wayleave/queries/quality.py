@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayleave.jobs.compensation import fault_table, stacked
+from wayleave.operators.frames import stack
 from wayleave.plans import faults, identity, parcels, repair, roads
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.registers import registers
@@ -17,6 +18,12 @@ def record_faults(spark: SparkSession, folder: str) -> DataFrame:
     return stacked(Store.fresh(spark, "faults").publish(tables), "fault").drop("geom")
 
 
+def table_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated keys, and texts beyond their limits, in the input tables and layers."""
+    registry = Registry.open(spark, folder)
+    return stack([faults.length_violations(registry), faults.key_violations(registry)])
+
+
 def layer_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated numbers in the map layers."""
     return faults.layer_key_violations(Registry.open(spark, folder))

@@ -23,6 +23,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # One compensation job generates more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the call site of every column expression doubles the calls into the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(settings or {}),
     }
     return with_defaults(builder.config(map=options).getOrCreate())

@@ -84,3 +84,15 @@ SCHEMAS = {
         f"route string, width string, geom {CENTRE_LINE}"
     ),
 }
+
+# The column that is unique and never null in each table but the change feed.
+KEYS = {
+    **{table.name: table.key.name for table in ATTRIBUTE_TABLES},
+    **{f"{kind}_geom": "gid" for kind in KINDS},
+    "road": "gid",
+}
+# The fields with a length limit in each of those tables.
+LIMITED_FIELDS = {
+    **dict.fromkeys(KEYS, (_NUM,)),
+    **{table.name: tuple(field for field in table.fields if field.limit) for table in ATTRIBUTE_TABLES},
+}

@@ -56,7 +56,7 @@ class Snapshot:
         return self.folder.locate(self.tables[name]["parts"][0])
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows, with the upserts since its last rewrite applied."""
+        """A table's rows, with the upserts since it was last replaced applied."""
         self.require(name)
         entry = self.tables[name]
         schema = StructType.fromJson(entry["schema"])
@@ -68,6 +68,12 @@ class Snapshot:
             return standing
         return standing.unionByName(self._scan(schema, entry["parts"]).join(upserts, entry["key"], "left_anti"))
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name, entry in self.tables.items():
+            if "schema" in entry:
+                self.read(name).createOrReplaceTempView(name)
+
     def _last_upserts(self, entry: dict) -> DataFrame:
         marked = StructType.fromJson(entry["schema"]).add(REMOVED, "boolean").add(_RELEASE, "integer")
         upserts = self._scan(marked, entry["upserts"])
