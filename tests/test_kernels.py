@@ -1,5 +1,6 @@
 """The array kernels without Spark. Points on a coarse lattice make shared edges and corners the rule."""
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -98,6 +99,22 @@ def test_moving_reversing_and_repeating_change_nothing(rings, plan):
     assert found == pytest.approx(expected, abs=1e-6)
 
 
+@examples
+@given(st.lists(ring_sets, min_size=1, max_size=6), st.sampled_from([0.3, 1e-3, 1e-4, 1e-6]))
+def test_corners_on_nearly_vertical_edges_still_separate_pieces(shapes, angle):
+    def turned(x, y):
+        cos, sin = math.cos(angle), math.sin(angle)
+        return 325_000.123 + cos * x - sin * y, 4_105_000.456 + sin * x + cos * y
+
+    def piece_areas(place, window):
+        rows = [([region_patch(*([place(*point) for point in path] for path in rings))], []) for rings in shapes]
+        traced = (polygon for row in measure(rows, window, polygons=Outline("a")) for polygon in row["polygons"])
+        return sorted(area for polygon in traced if (area := g.Region.of({"polygons": [polygon]}).whole_area) > 1e-3)
+
+    expected = piece_areas(lambda x, y: (x, y), WIDE)
+    assert piece_areas(turned, (324_900.0, 4_104_900.0, 325_100.0, 4_105_100.0)) == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("scatter", [0.001, 30.0])
 def test_a_pile_of_ramps_equals_brute_force(scatter):
     ends = np.random.default_rng(1).uniform(-scatter, scatter, (40, 4)) + (20, 20, 90, 60)

@@ -118,6 +118,8 @@ FIELD_SHAPES = numbered(
     ("copy-1", None, plot(-265, 20, -230, 60)),
     ("copy-2", None, outline([box(-265, 20, -230, 60)[::-1]])),
     ("copy-3", None, plot(-265, -20, -230, 20)),
+    ("fan-1", "V", outline([ring((-265, 20), (-250, -15), (-230, 20))])),
+    ("fan-2", "V", outline([ring((-265, 20), (-250, 45), (-230, 20))])),
     ("far behind", "V", plot(-265, 60, -230, 90)),
     ("corner", "V", plot(-230, 90, -200, 120)),
     ("touch", "V", plot(-200, 5, -180, 25)),

@@ -32,17 +32,20 @@ def run_bounds(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(starts), np.flatnonzero(np.roll(starts, -1))
 
 
-def snap(group: np.ndarray, value: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the values of each group that lie within `tolerance` of the next.
+def snap(group: np.ndarray, value: np.ndarray, tolerance: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the values of each group that lie within their own, or the next one's, `tolerance` of it.
 
-    Returns each value's cluster, numbered in (group, value) order, and one member per cluster.
+    Returns each value's cluster, numbered in (group, value) order, and per cluster a member of least tolerance.
     """
     order = order_within(group, value)
+    tolerance = np.broadcast_to(tolerance, value.shape)[order]
     starts = run_starts(group[order])
-    starts[1:] |= np.diff(value[order]) > tolerance
+    starts[1:] |= np.diff(value[order]) > np.maximum(tolerance[1:], tolerance[:-1])
+    in_order = np.cumsum(starts) - 1
     cluster = np.empty(len(order), dtype=np.int64)
-    cluster[order] = np.cumsum(starts) - 1
-    return cluster, order[starts]
+    cluster[order] = in_order
+    surest = np.flatnonzero(tolerance == np.minimum.reduceat(tolerance, np.flatnonzero(starts))[in_order])
+    return cluster, order[surest[run_starts(in_order[surest])]]
 
 
 def component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from wayleave.kernels.sweep import NOISE, Trapezoids, sweep
 
 # Metres. Land or gaps thinner than this are two copies of one border, not a feature of the map.
 HAIRLINE = 10 * NOISE
+_LONGEST_SNAP = 5e-4
 _MERGE_AT_ONCE = 6
 _CROWD = 2 * _MERGE_AT_ONCE
 
@@ -43,7 +44,8 @@ def trace(trapezoids: Trapezoids, chosen: np.ndarray) -> Polygons:
     corner_row = np.tile(blocks.row, 4)
     corner_x = np.concatenate([blocks.left, blocks.right, blocks.right, blocks.left])
     corner_y = np.concatenate([blocks.lower_left, blocks.lower_right, blocks.upper_right, blocks.upper_left])
-    node, member = snap(snap(corner_row, corner_x, 0.0)[0], corner_y, HAIRLINE)
+    low, high = np.minimum(_height_errors(blocks), _LONGEST_SNAP)
+    node, member = snap(snap(corner_row, corner_x, 0.0)[0], corner_y, np.concatenate([low, low, high, high]))
     row, x, y = corner_row[member], corner_x[member], corner_y[member]
 
     tail, head, source, successor = _border(blocks, np.split(node, 4), len(member))
@@ -88,11 +90,16 @@ def merge_crowds(edges: Edges, width: np.ndarray, height: np.ndarray) -> Edges:
         edges = edges.take(~crowded[edges.row]).extend(united)
 
 
+def _height_errors(gaps: Trapezoids) -> list[np.ndarray]:
+    """How far the lower and the upper edge may be off in y. A steep edge magnifies the noise in x."""
+    rises = (gaps.lower_right - gaps.lower_left, gaps.upper_right - gaps.upper_left)
+    return [HAIRLINE + NOISE * abs(rise) / (gaps.right - gaps.left) for rise in rises]
+
+
 def _stack(gaps: Trapezoids, chosen: np.ndarray) -> Trapezoids:
     """Fuse chosen trapezoids that lie on top of each other into blocks, ignoring hairlines."""
     thickness = np.maximum(gaps.upper_left - gaps.lower_left, gaps.upper_right - gaps.lower_right)
-    rise = np.minimum(abs(gaps.lower_right - gaps.lower_left), abs(gaps.upper_right - gaps.upper_left))
-    solid = np.flatnonzero(thickness > HAIRLINE + NOISE * rise / (gaps.right - gaps.left))
+    solid = np.flatnonzero(thickness > np.minimum(*_height_errors(gaps)))
     first, last = (solid[i] for i in run_bounds(run_starts(gaps.slab[solid], chosen[solid])))
     first, last = first[chosen[first]], last[chosen[first]]
     return gaps.take(first)._replace(

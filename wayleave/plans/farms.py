@@ -12,6 +12,7 @@ from wayleave.functions.patches import region
 from wayleave.operators.components import label_components, links_by_key
 from wayleave.operators.cover import gather
 from wayleave.operators.distances import nearest_sources
+from wayleave.operators.frames import skew_join
 from wayleave.operators.overlay import summed_area
 from wayleave.operators.seams import connected_portions
 from wayleave.plans.corridor import SMALLEST_PIECE, planned_corridor, shapes_hit
@@ -81,20 +82,22 @@ def neighbour_notices(registry: Registry) -> DataFrame:
     """The fields that the corridor misses but that border a field it meets, with the border they share."""
     registry = registry.only("field")
     fields = materialize(_with_taken_area(current_shapes(registry, "geom"), registry))
-    # Copies of one outline are joined once and counted by their number.
-    taken = (
-        fields.where("taken_area IS NOT NULL")
-        .groupBy("geom")
-        .agg(F.min("num").alias("taken"), F.count("*").alias("copies"))
+    taken = _borders(fields.where("taken_area IS NOT NULL"), "num")
+    fronts = materialize(_also_in(_borders(fields.where("taken_area IS NULL"), "num"), taken).distinct())
+    # Taken fields that show the same borders to untouched ones are joined once and counted by their number.
+    alike = (
+        _also_in(taken, fronts)
+        .groupBy("num")
+        .agg(F.sort_array(F.collect_set(F.struct(*_BORDER))).alias("shown"))
+        .groupBy("shown")
+        .agg(F.min("num").alias("first_alike"), F.count("*").alias("alike"))
+        .select("first_alike", "alike", F.inline("shown"))
     )
-    untouched = _borders(fields.where("taken_area IS NULL"), "num")
-    shared = materialize(untouched.join(_borders(taken, "taken", "copies").hint("merge"), _BORDER))
-    neighbours = shared.select("num", "taken", "copies").distinct()
-    borders = shared.select("num", *_BORDER).distinct()
+    neighbours = fronts.join(alike.hint("merge"), _BORDER).select("num", "first_alike", "alike").distinct()
     return (
         neighbours.groupBy("num")
-        .agg(F.sum("copies").alias("taken_neighbours"))
-        .join(borders.groupBy("num").agg(F.expr("sum(hypot(bx - ax, by - ay)) AS shared_length")), "num")
+        .agg(F.sum("alike").alias("taken_neighbours"))
+        .join(fronts.groupBy("num").agg(F.expr("sum(hypot(bx - ax, by - ay)) AS shared_length")), "num")
         .join(owned_records(registry).select("num", "owner_id"), "num", "left")
         .select("num", "owner_id", "taken_neighbours", "shared_length")
     )
@@ -138,6 +141,10 @@ def _borders(fields: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _also_in(borders: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(borders, others.select(*_BORDER).distinct().hint("merge"), _BORDER)
+
+
 def _owned_fields(registry: Registry, *columns: str) -> DataFrame:
     fields = registry.only("field")
     shapes = current_shapes(fields, whole_area().alias("area"), *columns)

@@ -48,6 +48,11 @@ class Registry:
         """The same registry, with the stacked tables narrowed to some kinds."""
         return self if kinds == self.kinds else replace(self, kinds=kinds)
 
+    def with_records(self, records: DataFrame) -> "Registry":
+        """The same registry with other stacked `records`."""
+        tables = {f"{kind}_records": records.where(F.col("kind") == kind).drop("kind") for kind in self.kinds}
+        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+
     @property
     def owners(self) -> DataFrame:
         return self.table("owners")

@@ -47,22 +47,24 @@ def follow_open_faults(registry: Registry, feed: Feed, store: Store) -> list[Str
 
 
 def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[StreamingQuery]:
-    """Keep `owner_balances`: takings and amount due per owner. The map is measured once, at the start."""
+    """Keep `owner_balances`: takings and amount due per owner.
+
+    The map is measured once, at the start, and only the records of what it takes are read again.
+    """
+
+    def taken_only(records: DataFrame, release: Release) -> DataFrame:
+        lots = release.read("taken_areas").select("kind", lot()).distinct()
+        return skew_join(records.withColumn("lot", lot()), lots, ["kind", "lot"]).drop("lot")
 
     def claims(records: DataFrame, state: Registry, release: Release) -> DataFrame:
-        areas = release.read("taken_areas")
-        taken = (
-            records.selectExpr(*PARCEL, "floors", "owner_id AS recorded_owner", "type_code AS recorded_type")
-            .withColumn("lot", lot())
-            .transform(skew_join, areas.select("kind", lot()).distinct(), ["kind", "lot"])
-            .join(areas, PARCEL, "left")
-        )
+        recorded = records.selectExpr(*PARCEL, "floors", "owner_id AS recorded_owner", "type_code AS recorded_type")
+        taken = recorded.join(release.read("taken_areas"), PARCEL, "left")
         return valued(taken, state).select(*PARCEL, "owner_id", "sum_money")
 
     def update(release: Release, batch: DataFrame) -> None:
-        state, reached, deleted = _advance(release, registry, batch)
+        state, reached, deleted = _advance(release, registry.with_records(release.read("taken_records")), batch)
         before = release.read("claims")
-        revalued = claims(reached, state, release).withColumn(REMOVED, F.lit(False))
+        revalued = claims(taken_only(reached, release), state, release).withColumn(REMOVED, F.lit(False))
         revalued = release.upsert("claims", stack([revalued, deleted]), PARCEL)
         parties = before.join(revalued, PARCEL, "left_semi").unionByName(revalued)
         parties = parties.select("owner_id").where("owner_id IS NOT NULL").distinct()
@@ -72,7 +74,8 @@ def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[
     if "owner_balances" not in store.snapshot():
         with store.release() as first:
             first.replace({"taken_areas": _taken_areas(registry)})
-            first.replace({"claims": claims(registry.records, registry, first)})
+            first.replace({"taken_records": taken_only(registry.records, first)})
+            first.replace({"claims": claims(first.read("taken_records"), registry, first)})
             first.replace({"owner_balances": balances(first.read("claims"))})
     return [feed.deliver(feed.read(), store, "owner_balances", update)]
 
