@@ -68,9 +68,10 @@ def test_a_finished_job_is_skipped_under_its_run_id_and_repeats_itself_without(s
     assert_same_rows(*(tuples(source.read("pond_all").drop("geom")) for source in (store, published)), 1)
 
 
-def test_a_refresh_equals_a_new_run_and_a_second_one_changes_nothing(spark, registry, published, village_world):
-    store, changed = Store(spark, published.folder.path), apply_changes(registry, ATTRIBUTE_TABLES)
-    assert updates.refresh_registers(changed, store).count() > 0
+def test_a_refresh_equals_a_new_run_and_a_second_one_changes_nothing(registry, published, village, village_world):
+    store, changed = Store(registry.spark, published.folder.path), apply_changes(registry, ATTRIBUTE_TABLES)
+    main(["refresh", village, store.folder.path])
+    assert compensation.stacked(store.snapshot(), "refresh").count() > 0
     assert updates.refresh_registers(changed, store).count() == 0
 
     refreshed, world = store.snapshot(), village_world.after(ATTRIBUTES)

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.brute.answers import ANSWERS, change_violations, layer_load
+from tests.brute.answers import ANSWERS, change_violations, layer_load, stream_change_activity
 from tests.compare import assert_same_rows, tuples
+from wayleave.cli import main
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import Store
 from wayleave.streaming import STREAMS
@@ -76,3 +77,10 @@ def test_unusable_rows_are_quarantined_once(name, layer, table, outcomes, villag
     rows = (row for row in layer_load(village_world) if row[0] == layer)
     refused = [(gid, status) for _, gid, _, status in rows if status not in ("loaded", "superseded")]
     assert_same_rows(tuples(outcomes[name].result().read(table).select("gid", "status")), refused, 1)
+
+
+def test_the_command_line_follows_a_feed(village, village_world, store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    pq.write_table(pq.read_table(f"{village}/registry_changes.parquet"), tmp_path / "feed" / "all.parquet")
+    main(["follow", "change_activity", village, store.folder.path, "--feed", str(tmp_path / "feed")])
+    assert_same_rows(tuples(store.read("change_activity")), stream_change_activity(village_world), 2)

@@ -76,7 +76,8 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
 def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier: DataFrame) -> DataFrame:
     """The takings that newly released roads meet: how many of them do, and the new land or the footprint.
 
-    One pass measures each new strip, and the corridor with and without the new strips in their cells.
+    One pass measures each new strip by itself (`sign` 0) and, in the cells of those strips, the
+    corridor with them (1) and without them (-1). The signed sum of the areas is the new land.
     """
     new = with_cells(road_edges(released, F.col("gid").alias("road_gid")), "patch")
     old = skew_join(with_cells(road_edges(earlier), "patch"), new.select(*CELL).distinct(), CELL)
