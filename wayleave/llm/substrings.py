@@ -113,7 +113,7 @@ def _shared_anchors(anchors: DataFrame) -> DataFrame:
         .select("name", (F.col("uses") > CROWDED_ANCHOR).alias("crowded"))
     )
     found = F.collect_list(F.struct("name", "windows", "crowded")).alias("anchors")
-    return spread(uses.join(key_side(shared), "name"), "doc_id").groupBy("doc_id").agg(found)
+    return spread(uses.join(settle(shared).hint("merge"), "name"), "doc_id").groupBy("doc_id").agg(found)
 
 
 def _passages(rows: DataFrame, shared: DataFrame, window: int) -> DataFrame:
@@ -132,25 +132,35 @@ def _passages(rows: DataFrame, shared: DataFrame, window: int) -> DataFrame:
 def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     """Per text, the `starts` of the windows that an earlier document has.
 
-    An anchor's passages meet in one task, unless the anchor is crowded: then its windows are
-    aggregated before the shuffle, and joined in a way that Spark can split.
+    Equal passages are judged once. An anchor's passages then meet in one task, unless the anchor is
+    crowded: then its windows are aggregated before the shuffle, and joined in a way that Spark can split.
     """
+    digest = F.unhex(F.sha2("passage", 256))
+    distinct = passages.groupBy("name", "crowded", "passage").agg(F.min("doc_id").alias("doc_id"))
 
     def windows(rows: DataFrame) -> DataFrame:
         return (
-            rows.withColumn("words", F.split("passage", " "))
+            rows.withColumns({"words": F.split("passage", " "), "digest": digest})
             .select("*", F.posexplode(F.array_repeat(F.lit(0), F.size("words") - window + 1)).alias("shift", "zero"))
             .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window)))
-            .selectExpr("doc_id", "version", "name", "start + shift AS start", "phrase")
+            .select("doc_id", "name", "digest", "shift", "phrase")
         )
 
+    def by_passage(judged: DataFrame) -> DataFrame:
+        return judged.groupBy("name", "digest").agg(F.collect_list(F.struct("shift", "first")).alias("firsts"))
+
     first = F.min("doc_id").over(Window.partitionBy("name", "phrase"))
-    ordinary = windows(spread(passages.where("NOT crowded"), "name")).withColumn("first", first)
-    crowded = windows(passages.where("crowded"))
-    firsts = crowded.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
-    crowded = skew_join(crowded, firsts.where("uses > 1").drop("uses").hint("merge"), ["phrase"])
-    repeated = spread(ordinary.unionByName(crowded).where("doc_id > first"), "doc_id", "version")
-    return repeated.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    ordinary = windows(spread(distinct.where("NOT crowded"), "name")).withColumn("first", first)
+    crowded = windows(distinct.where("crowded"))
+    firsts = crowded.groupBy("phrase").agg(F.min("doc_id").alias("first"))
+    judged = by_passage(ordinary).union(by_passage(skew_join(crowded, firsts.hint("merge"), ["phrase"])))
+    repeated = (
+        passages.withColumn("digest", digest)
+        .join(judged.hint("merge"), ["name", "digest"])
+        .selectExpr(*_ROW, "transform(filter(firsts, w -> w.first < doc_id), w -> start + w.shift) AS starts")
+        .where("size(starts) > 0")
+    )
+    return spread(repeated, *_ROW).groupBy(*_ROW).agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _cut(marked: DataFrame, window: int) -> DataFrame:
