@@ -79,7 +79,7 @@ class MultiIndex:
         members = probes.join(key_side(buckets), "key", "left_semi")
         members = settle(members.selectExpr("key AS group", "node", f"{8 * self.chunks} AS bytes"))
         linker = GroupLinker(partial(_within, self.radius if reach is None else reach), SIGNATURES_PER_BLOCK)
-        return linker.links(members, signatures.selectExpr("node", "signature AS payload"))
+        return linker.links(members, signatures.selectExpr("node", "signature AS payload")).distinct()
 
 
 def _within(reach: int, signatures: pa.Array) -> Closeness:
