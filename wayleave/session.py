@@ -38,6 +38,8 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Nested geometry is slow to decode, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "1m",
+        # Small Arrow batches bound the memory that Python workers need beside an executor's heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         "spark.sql.shuffle.partitions": str(cores if _is_local(spark) else max(200, 3 * cores)),
     }
     if not _is_local(spark):
