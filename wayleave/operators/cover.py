@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.patches import common_box, reaching, region
 from wayleave.operators.frames import skew_join, spread_groups
-from wayleave.operators.grid import CELL, CELL_SIZE, cell_box, is_large, join_close, shape_window, with_cells
+from wayleave.operators.grid import (
+    CELL,
+    CELL_SIZE,
+    Extent,
+    cell_box,
+    cell_extent,
+    is_large,
+    join_close,
+    shape_window,
+    with_cells,
+)
 from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
 from wayleave.session import materialize
 
@@ -29,6 +39,7 @@ class Cover:
     by: tuple[str, ...]
     cell_size: float
     size_in_bytes: int
+    extent: Extent
 
     def cells(self, name: str) -> DataFrame:
         """One row per value of the `by` columns and cell, with its patches as an array `name`."""
@@ -80,7 +91,8 @@ class Cover:
         return overlay(self.cells("cover"), cell_box(self.cell_size), **measures)
 
     def _join(self, shapes: DataFrame, how: str) -> DataFrame:
-        return join_close(with_cells(shapes, "shape", self.cell_size), self._sized(self.placed), how, self.cell_size)
+        in_cells = with_cells(shapes, "shape", self.cell_size, extent=self.extent)
+        return join_close(in_cells, self._sized(self.placed), how, self.cell_size)
 
     def _meeting(self, near: DataFrame, **more: Outline) -> DataFrame:
         measures = {"area": Area("shape", "cover"), "meets": Meets("shape", "cover"), **more}
@@ -111,9 +123,9 @@ def gather(placed: DataFrame, by: Sequence[str] = (), cell_size: float = CELL_SI
     sizes += [f"nvl(octet_length(string({name})), 0)" for name in by]
     while True:
         load = placed.groupBy(*keys).agg(F.count("*").alias("crowd"), F.expr(f"sum({' + '.join(sizes)}) AS bytes"))
-        largest, size_in_bytes = load.agg(F.max("crowd"), F.sum("bytes")).first()
+        largest, size_in_bytes, extent = load.agg(F.max("crowd"), F.sum("bytes"), cell_extent()).first()
         if (largest or 0) <= PATCHES_PER_CELL:
-            return Cover(placed, tuple(by), cell_size, size_in_bytes or 0)
+            return Cover(placed, tuple(by), cell_size, size_in_bytes or 0, extent.asDict())
         crowded = load.where(F.col("crowd") > PATCHES_PER_CELL).drop("bytes")
         placed = materialize(_dissolve_crowds(placed, crowded, keys, cell_size))
 

@@ -12,23 +12,35 @@ CELL_SIZE = 250.0
 ROWS_PER_BLOCK = 1000
 _FEW_COLUMNS = 8
 
+# The first and the last cell along each axis.
+Extent = dict[str, tuple[int, int]]
 
-def with_cells(rows: DataFrame, patch: str, size: float = CELL_SIZE, whole: bool = False) -> DataFrame:
+
+def with_cells(
+    rows: DataFrame, patch: str, size: float = CELL_SIZE, whole: bool = False, extent: Extent | None = None
+) -> DataFrame:
     """Repeat each row for every cell that its patch may reach, cell borders included.
 
     Long patches are followed column by column, so a diagonal road or a stray spike costs cells
     in proportion to its length and not to its bounding box. Unless `whole` is set, a large region
     takes into each cell only the points that matter there, and is right only within that cell.
+    For a join, give the other side's `extent`: cells beyond it can't match, however far a corner lies.
     """
 
     def along(placed: DataFrame, axis: str, coordinates: str) -> DataFrame:
-        placed = placed.withColumn(f"cell_{axis}", _cells_along(patch, coordinates, size))
+        placed = placed.withColumn(f"cell_{axis}", _cells_along(patch, coordinates, size, extent and extent[axis]))
         return placed if whole else placed.withColumn(patch, _trimmed(patch, axis, size))
 
     in_columns = along(rows, "x", f"array({patch}.ax, {patch}.bx)")
     return along(in_columns.withColumn("_heights", _heights_in_column(patch, size)), "y", "_heights").drop("_heights")
 
 
+def cell_extent() -> Column:
+    """An aggregate whose value, as a dictionary, is the `Extent` of some cells. That of no cells holds none."""
+    spans = (f"array(nvl(min(cell_{axis}), 1), nvl(max(cell_{axis}), 0)) AS {axis}" for axis in "xy")
+    return F.expr(f"struct({', '.join(spans)})")
+
+
 def is_large(region: str, size: float = CELL_SIZE) -> Column:
     """Whether a region is wider or higher than a cell."""
     return F.expr(f"greatest({region}.bx - {region}.ax, {region}.by - {region}.ay) > {size}D")
@@ -85,10 +97,14 @@ def overlapping_boxes(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cells_along(patch: str, coordinates: str, size: float) -> Column:
+def _cells_along(patch: str, coordinates: str, size: float, span: tuple[int, int] | None) -> Column:
     """One row per cell from the least to the greatest of some coordinates, widened by the patch's radius."""
     low, high = f"array_min({coordinates}) - {patch}.r - {SLACK}", f"array_max({coordinates}) + {patch}.r + {SLACK}"
-    return F.expr(f"explode(sequence(floor(({low}) / {size}D), floor(({high}) / {size}D)))")
+    first, last = f"floor(({low}) / {size}D)", f"floor(({high}) / {size}D)"
+    if span is None:
+        return F.expr(f"explode(sequence({first}, {last}))")
+    first, last = f"greatest({first}, {span[0]})", f"least({last}, {span[1]})"
+    return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), array()))")
 
 
 def _heights_in_column(patch: str, size: float) -> Column:
