@@ -27,6 +27,7 @@ from wayleave.plans.changes import (
     valid_changes,
 )
 from wayleave.plans.corridor import planned_corridor
+from wayleave.plans.layers import checked
 from wayleave.plans.registers import register_columns
 from wayleave.session import in_parallel
 from wayleave.sources.registry import Registry
@@ -99,6 +100,7 @@ def rehearse_republish(registry: Registry, store: Store) -> DataFrame:
     def stop(_: Release) -> None:
         raise _PlannedStop
 
+    registry = checked(registry)
     compensate_all(registry, store, run_id="list prices")
     seen = {"first": store.snapshot()}
 

@@ -90,7 +90,8 @@ class ChangedRegistry(Registry):
     @classmethod
     def of(cls, given: Registry, last: DataFrame, changed: Sequence[Table]) -> "ChangedRegistry":
         """The tables behind `given` with the changes to the `changed` tables applied."""
-        return cls(given.spark, given.table, given.kinds, given.layers_are_clean, last=last, changed=changed)
+        layers = given.layers_are_clean, given.layer_checks
+        return cls(given.spark, given.table, given.kinds, *layers, last=last, changed=changed)
 
     @cached_property
     def owners(self) -> DataFrame:

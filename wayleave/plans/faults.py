@@ -7,8 +7,9 @@ from wayleave.functions.geometry import line_is_well_formed, outline_is_well_for
 from wayleave.functions.text import too_long
 from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.corridor import planned_corridor
-from wayleave.plans.layers import PARCEL, current_shapes, outlines, shape
+from wayleave.plans.layers import PARCEL, current_gids, shape, with_outlines
 from wayleave.plans.registers import is_house, lot
+from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import KEYS, LIMITED_FIELDS
 
@@ -18,8 +19,8 @@ REGISTER_LIMITS = {"num": 10, "type_code": 10, "type_name": 10}
 
 def record_faults(registry: Registry) -> DataFrame:
     """The records whose owner, type or current shape can't be found; the null column names the fault."""
-    matched = match_records(registry.records, registry, current_shapes(registry, "geom").hint("merge"))
-    return matched.where("owner_id IS NULL OR type_code IS NULL OR gid IS NULL")
+    matched = match_records(registry.records, registry, current_gids(registry).hint("merge"))
+    return with_outlines(matched.where("owner_id IS NULL OR type_code IS NULL OR gid IS NULL"), registry, "geom")
 
 
 def match_records(records: DataFrame, registry: Registry, shapes: DataFrame) -> DataFrame:
@@ -36,10 +37,11 @@ def match_records(records: DataFrame, registry: Registry, shapes: DataFrame) ->
 
 def unregistered_shapes(registry: Registry) -> DataFrame:
     """The current shapes that have no record, and whether the corridor meets them."""
-    hits = planned_corridor(registry).intersect(outlines(registry).select("kind", "gid", shape()))
+    orphans = current_gids(registry).join(registry.records, PARCEL, "left_anti")
+    orphans = materialize(with_outlines(orphans, registry, "district", whole_area().alias("area"), shape()))
+    hits = planned_corridor(registry).intersect(orphans.select("kind", "gid", "shape"))
     return (
-        current_shapes(registry, "district", whole_area().alias("area"))
-        .join(registry.records, PARCEL, "left_anti")
+        orphans.drop("shape")
         .join(hits.select("kind", "gid", F.lit(True).alias("hit")), ["kind", "gid"], "left")
         .select(*PARCEL, "gid", "district", "area", F.col("hit").isNotNull().alias("in_corridor"))
     )

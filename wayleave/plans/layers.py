@@ -4,6 +4,8 @@ The *current shape* of a number is its well-formed row with the highest gid. A r
 it is well-formed and at least two metres wide.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -19,10 +21,12 @@ from wayleave.functions.geometry import (
 from wayleave.functions.patches import region
 from wayleave.operators.frames import skew_join
 from wayleave.operators.ordering import latest
+from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 
 PARCEL = ["kind", "num"]
 NARROWEST_ROAD = 2
+BROADCAST_GIDS = 2_000_000
 
 
 def road_refusal() -> Column:
@@ -59,14 +63,34 @@ def current_shapes(registry: Registry, *columns: Column | str) -> DataFrame:
     return rows if registry.layers_are_clean else latest(rows, PARCEL, ["gid"])
 
 
+def checked(registry: Registry) -> Registry:
+    """The registry with its layers checked now, so that no later question about their keys decodes geometry."""
+    if registry.layers_are_clean or registry.layer_checks is not None:
+        return registry
+    return replace(registry, layer_checks=materialize(_checks(registry)))
+
+
 def current_gids(registry: Registry) -> DataFrame:
     """kind, num and gid of the current shapes."""
-    return outlines(registry).groupBy(*PARCEL).agg(F.max("gid").alias("gid"))
+    return _checks(registry).where("status IS NULL").groupBy(*PARCEL).agg(F.max("gid").alias("gid"))
+
+
+def with_outlines(rows: DataFrame, registry: Registry, *columns: Column | str) -> DataFrame:
+    """Give rows `columns` of the layer row with their kind and gid, or nulls where gid is null.
+
+    The gids are counted. Unless they are many, they filter the scan, and no other geometry is shuffled.
+    """
+    rows = materialize(rows)
+    wanted, layers = rows.select("kind", "gid"), registry.layers
+    if wanted.count() <= BROADCAST_GIDS:
+        layers = layers.join(F.broadcast(wanted), ["kind", "gid"], "left_semi")
+    return rows.join(layers.drop("num").hint("merge"), ["kind", "gid"], "left").select(*rows.columns, *columns)
 
 
 def resurveyed(registry: Registry) -> DataFrame:
     """kind, num and `newest_gid` of the few numbers that have more than one well-formed outline."""
-    versions = outlines(registry).groupBy(*PARCEL).agg(F.max("gid").alias("newest_gid"), F.count("*").alias("n"))
+    sound = _checks(registry).where("status IS NULL")
+    versions = sound.groupBy(*PARCEL).agg(F.max("gid").alias("newest_gid"), F.count("*").alias("n"))
     return versions.where("n > 1").drop("n")
 
 
@@ -92,11 +116,12 @@ def shape_centre() -> list[Column]:
     return [((box.ax + box.bx) / 2).alias("x"), ((box.ay + box.by) / 2).alias("y")]
 
 
-def refused_outlines(registry: Registry) -> DataFrame:
-    """The rows of the parcel layers that aren't current shapes, with the reason as `status`."""
-    checked = skew_join(registry.layers.withColumn("status", outline_refusal()), resurveyed(registry), PARCEL, "left")
+def refused_outlines(registry: Registry, keys_only: bool = False) -> DataFrame:
+    """The rows of the parcel layers that aren't current shapes, or just their keys, with the reason as `status`."""
+    rows = _checks(registry) if keys_only else registry.layers.withColumn("status", outline_refusal())
+    compared = skew_join(rows, resurveyed(registry), PARCEL, "left")
     status = F.coalesce("status", F.when(_is_superseded(), "superseded"))
-    return checked.withColumn("status", status).where("status IS NOT NULL").drop("newest_gid")
+    return compared.withColumn("status", status).where("status IS NOT NULL").drop("newest_gid")
 
 
 def refused_roads(road: DataFrame) -> DataFrame:
@@ -115,5 +140,13 @@ def shape_measures(registry: Registry) -> DataFrame:
     )
 
 
+def _checks(registry: Registry) -> DataFrame:
+    """kind, num and gid of every layer row, and as `status` why it can't be anyone's shape."""
+    if registry.layer_checks is not None:
+        return registry.layer_checks.where(F.col("kind").isin(*registry.kinds))
+    status = F.lit(None).cast("string") if registry.layers_are_clean else outline_refusal()
+    return registry.layers.select(*PARCEL, "gid", status.alias("status"))
+
+
 def _is_superseded() -> Column:
     return F.expr("(gid < newest_gid) IS TRUE")

@@ -15,7 +15,7 @@ from wayleave.functions.money import area_money, members_price
 from wayleave.functions.text import building_of
 from wayleave.operators.frames import skew_join, stack
 from wayleave.plans.corridor import shapes_hit
-from wayleave.plans.layers import PARCEL, current_shapes
+from wayleave.plans.layers import PARCEL, current_gids, current_shapes, with_outlines
 from wayleave.sources.registry import Registry
 
 _VALUATION = ["price", "type_name", "area_money", "members_price", "sum_money", "area"]
@@ -53,7 +53,11 @@ def takings(registry: Registry, hits: DataFrame | None = None, by: Sequence[str]
         houses = registry.only("house")
         buildings = hits.where(is_house()).select(*by, lot()).distinct()
         units = skew_join(_as_recorded(houses).withColumn("lot", lot()), buildings, ["lot"])
-        taken.append(units.join(current_shapes(houses, whole_area().alias("area"), *ground), PARCEL, "left"))
+        measures = (whole_area().alias("area"), *ground)
+        if geom:
+            taken.append(with_outlines(units.join(current_gids(houses), PARCEL, "left"), houses, *measures))
+        else:
+            taken.append(units.join(current_shapes(houses, *measures), PARCEL, "left"))
     return stack(taken).drop("gid")
 
 

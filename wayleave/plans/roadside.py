@@ -7,9 +7,9 @@ from wayleave.functions.geometry import edges, segment_distance, steps
 from wayleave.functions.patches import capsule
 from wayleave.kernels.sweep import NOISE
 from wayleave.operators.frames import skew_join
-from wayleave.operators.grid import join_close, with_cells
+from wayleave.operators.grid import cell_extent, join_close, with_cells
 from wayleave.plans.corridor import shapes_hit
-from wayleave.plans.layers import PARCEL, half_width, only_current, outlines, shape, usable_roads
+from wayleave.plans.layers import PARCEL, half_width, only_current, outlines, shape, usable_roads, with_outlines
 from wayleave.plans.registers import lot
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
@@ -86,8 +86,13 @@ def chainage_schedule(registry: Registry) -> DataFrame:
 
 
 def _close_to(registry: Registry, patches: DataFrame) -> DataFrame:
-    shapes = with_cells(outlines(registry).select(*PARCEL, "gid", shape()), "shape", whole=True)
-    return join_close(shapes, with_cells(patches, "patch", whole=True).hint("merge"))
+    """Each patch with each `shape` close to it, once. Only boxes meet on the grid; the rings are fetched after."""
+    placed = materialize(with_cells(patches, "patch", whole=True))
+    extent = placed.agg(cell_extent()).first()[0].asDict()
+    shapes = with_cells(outlines(registry).select(*PARCEL, "gid", shape()), "shape", whole=True, extent=extent)
+    boxes = shapes.withColumn("shape", F.col("shape").dropFields("rings"))
+    pairs = join_close(boxes, placed.hint("merge")).select(*PARCEL, "gid", *patches.columns).distinct()
+    return with_outlines(pairs, registry, shape())
 
 
 def _border_contacts(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,5 +121,4 @@ def _border_contacts(pairs: DataFrame, keys: list[str]) -> DataFrame:
             f"coalesce({point}, greatest(a_at, b_at)) AS last",
             "int((a_off > 0) != (b_off > 0)) AS crossings",
         )
-        .distinct()
     )

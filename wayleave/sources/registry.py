@@ -28,6 +28,8 @@ class Registry:
     kinds: tuple[str, ...] = KINDS
     # True if the layers hold only current shapes, so that plans needn't check them again.
     layers_are_clean: bool = False
+    # The stored outcome of checking every layer row, if a job has done that; see `plans.layers.checked`.
+    layer_checks: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Registry":
