@@ -1,7 +1,5 @@
 """Graph steps on the share of a graph that one task holds."""
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,48 +42,58 @@ def relax_labels(links: pa.Table, labels: pa.Table) -> pa.Table:
 
 
 class BlockSearch:
-    """Dijkstra's search over one block of a cost map, from all its gates at once, up to its target if it has one."""
-
-    def __init__(self, block: dict, default_cost: float):
-        self.block, self.default_cost = block, default_cost
-        self.costs = dict(zip(zip(block["cost_x"], block["cost_y"]), block["cost"]))
-        self.target = block.get("target_x"), block.get("target_y")
+    """The cheapest ways across one block of a cost map, from all its gates at once.
+
+    The block and a rim of one cell are flat arrays. Each step relaxes the cheaper half of the open
+    cells together, so few cells are reached twice. Of equally cheap ways, the shortest counts.
+    """
+
+    def __init__(self, block: dict, cost_x: np.ndarray, cost_y: np.ndarray, cost: np.ndarray):
+        self._block, self._height = block, block["y1"] - block["y0"] + 3
+        self._inside = np.pad(np.ones((block["x1"] - block["x0"] + 1, self._height - 2), bool), 1).ravel()
+        held = (cost_x >= block["x0"]) & (cost_x <= block["x1"]) & (cost_y >= block["y0"]) & (cost_y <= block["y1"])
+        self._cost = np.full(len(self._inside), block["default_cost"], np.float64)
+        self._cost[self._cell(cost_x[held], cost_y[held])] = cost[held]
         # Per cell: what the cheapest way has spent on arriving there, its steps, and the cell before.
-        self.ways = {}
-        queue = [(g["spent"], g["steps"], (g["from_x"], g["from_y"]), (g["x"], g["y"])) for g in block["gates"]]
-        heapq.heapify(queue)
-        while queue and self.target not in self.ways:
-            spent, steps, before, cell = heapq.heappop(queue)
-            if cell in self.ways:
-                continue
-            self.ways[cell] = (spent, steps, before)
-            x, y = cell
-            if self._holds(x, y):
-                onward = spent + self.costs.get(cell, default_cost)
-                for beside in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
-                    if beside not in self.ways:
-                        heapq.heappush(queue, (onward, steps + 1, cell, beside))
+        self._spent = np.full(len(self._inside), np.inf)
+        self._steps, self._before = np.zeros((2, len(self._inside)), np.int64)
+        gates = {name: np.array([gate[name] for gate in block["gates"]]) for name in block["gates"][0]}
+        opened = self._cell(gates["x"], gates["y"])
+        self._spent[opened], self._steps[opened] = gates["spent"], gates["steps"]
+        self._before[opened] = self._cell(gates["from_x"], gates["from_y"])
+        while len(opened):
+            cheap = self._spent[opened] <= np.median(self._spent[opened])
+            reached = (self._relax(opened[cheap], move) for move in (-self._height, -1, 1, self._height))
+            opened = np.unique(np.concatenate([opened[~cheap], *reached]))
 
     def offers(self) -> list[dict]:
         """The cheapest ways to the cells just outside the block."""
-        return [
-            {"x": x, "y": y, "spent": spent, "steps": steps, "from_x": before[0], "from_y": before[1]}
-            for (x, y), (spent, steps, before) in self.ways.items()
-            if not self._holds(x, y)
-        ]
+        rim = np.flatnonzero(~self._inside & np.isfinite(self._spent))
+        columns = (*self._place(rim), self._spent[rim], self._steps[rim], *self._place(self._before[rim]))
+        return pa.table(list(columns), ["x", "y", "spent", "steps", "from_x", "from_y"]).to_pylist()
 
     def leg(self) -> list[dict]:
         """The cells from a gate to the block's target, and where that gate was entered from."""
-        x, y = self.target
-        cells, steps = [], None
-        while steps != 0 and self._holds(x, y):
-            cells.append({"cell_x": x, "cell_y": y})
-            _, steps, (x, y) = self.ways[x, y]
-        spent = self.ways[self.target][0] + self.costs.get(self.target, self.default_cost)
-        return [{"spent": spent, "steps": steps, "from_x": x, "from_y": y, "cells": cells[::-1]}]
-
-    def _holds(self, x: int, y: int) -> bool:
-        return self.block["x0"] <= x <= self.block["x1"] and self.block["y0"] <= y <= self.block["y1"]
+        way = [self._cell(self._block["target_x"], self._block["target_y"])]
+        while self._steps[way[-1]] and self._inside[self._before[way[-1]]]:
+            way.append(self._before[way[-1]])
+        cells = pa.table(list(self._place(np.array(way[::-1]))), ["cell_x", "cell_y"]).to_pylist()
+        spent, (x, y) = self._spent[way[0]] + self._cost[way[0]], self._place(self._before[way[-1]])
+        return [{"spent": spent, "steps": self._steps[way[-1]], "from_x": x, "from_y": y, "cells": cells}]
+
+    def _relax(self, cells: np.ndarray, move: int) -> np.ndarray:
+        """Step from the cells in one direction; return the cells of the block whose way that improves."""
+        to, spent, steps = cells + move, self._spent[cells] + self._cost[cells], self._steps[cells] + 1
+        better = (spent < self._spent[to]) | (spent == self._spent[to]) & (steps < self._steps[to])
+        to = to[better]
+        self._spent[to], self._steps[to], self._before[to] = spent[better], steps[better], cells[better]
+        return to[self._inside[to]]
+
+    def _cell(self, x, y):
+        return (x - self._block["x0"] + 1) * self._height + y - self._block["y0"] + 1
+
+    def _place(self, cell):
+        return cell // self._height + self._block["x0"] - 1, cell % self._height + self._block["y0"] - 1
 
 
 def _numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

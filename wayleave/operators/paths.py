@@ -21,6 +21,7 @@ from wayleave.session import materialize
 BLOCK_SIDE = 512
 _CHUNK_SIDE = 16
 _BLOCK = ["trip", "block"]
+_COSTS = ("cost_x", "cost_y", "cost")
 _GATE = "x bigint, y bigint, spent double, steps bigint, from_x bigint, from_y bigint"
 _LEG = "spent double, steps bigint, from_x bigint, from_y bigint, cells array<struct<cell_x:bigint,cell_y:bigint>>"
 
@@ -119,8 +120,8 @@ def _search(
     def search_partition(batches):
         for batch in batches:
             for row in batch.to_struct_array():
-                block = row.as_py()
-                found = answer(BlockSearch(block, block["default_cost"]))
+                block = {name: value.as_py() for name, value in row.items() if name not in _COSTS}
+                found = answer(BlockSearch(block, *(row[name].values.to_numpy() for name in _COSTS)))
                 yield pa.RecordBatch.from_pylist([{"trip": block["trip"], **way} for way in found], arrow_schema)
 
     return work.mapInArrow(search_partition, schema)

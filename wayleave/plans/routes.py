@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import whole_area
 from wayleave.functions.money import total
-from wayleave.operators.cover import build_cover
+from wayleave.operators.cover import Cover, build_cover
 from wayleave.operators.frames import skew_join, stack
 from wayleave.operators.paths import cheapest_paths
 from wayleave.plans.corridor import corridor_of, road_edges, shapes_hit
-from wayleave.plans.layers import PARCEL, current_shapes, shape, usable_roads
+from wayleave.plans.layers import PARCEL, current_shapes, only_current, outlines, shape, usable_roads, with_outlines
 from wayleave.plans.parcels import VALUE_CELL_SIZE, land_value_grid
 from wayleave.plans.registers import is_house, lot, record_prices, registers
 from wayleave.session import materialize
@@ -112,7 +112,8 @@ def affordable_widening(registry: Registry, allowance: float = 1.35, widest: int
     between the widest affordable and the narrowest unaffordable one. The first pass tries the
     smallest widths, which settles most routes.
     """
-    roads, stakes = _routed_roads(registry), materialize(_stakes(registry))
+    roads = _routed_roads(registry)
+    stakes = materialize(_stakes(registry, corridor_of(roads.withColumn("width", F.expr(f"width + 2L * {widest}")))))
     smallest = F.explode(F.sequence(F.lit(0), F.lit(min(_FIRST_PROBES - 1, widest))))
     costs = _widened_costs(stakes, roads, roads.select("route").distinct().withColumn("extra", smallest))
     fits = F.col("cost") <= allowance * F.col("base_cost")
@@ -158,8 +159,8 @@ def _bill() -> list[Column]:
     return [F.count_if(F.isnull("sum_money")).alias("unpriced"), total("sum_money").alias("sum_money")]
 
 
-def _stakes(registry: Registry) -> DataFrame:
-    """The shapes that cost something to meet: land its `stake` per square metre, a house that of its building."""
+def _stakes(registry: Registry, reach: Cover) -> DataFrame:
+    """The shapes within reach that cost something: land its `stake` per square metre, a house that of its building."""
     houses = registry.only("house")
     buildings = (
         record_prices(houses)
@@ -168,7 +169,8 @@ def _stakes(registry: Registry) -> DataFrame:
         .agg(F.expr("sum(greatest(area * floors * price, 0D)) AS stake"))
     )
     land = record_prices(registry).where(~is_house()).select("kind", lot(), F.col("price").alias("stake"))
-    shapes = current_shapes(registry, lot(), shape()).drop("num")
+    near = reach.around(outlines(registry).select(*PARCEL, "gid", shape())).select(*PARCEL, "gid").distinct()
+    shapes = with_outlines(only_current(near, registry), registry, lot(), shape()).drop("num")
     return skew_join(shapes, buildings.union(land).where("stake > 0"), ["kind", "lot"])
 
 
