@@ -42,6 +42,11 @@ def single_strips(roads: DataFrame, cell_size: float = CELL_SIZE) -> Cover:
     return corridor_of(roads.withColumnRenamed("gid", "road_gid"), ["road_gid"], cell_size)
 
 
+def distinct_strips(roads: DataFrame) -> DataFrame:
+    """Of the usable roads with the same `geom` and `width`, the least `gid` and their number as `copies`."""
+    return roads.groupBy("geom", "width").agg(F.min("gid").alias("gid"), F.count("*").alias("copies"))
+
+
 def shapes_hit(registry: Registry, corridor: Cover | None = None) -> DataFrame:
     """The current shapes that meet a corridor: its keys, kind, num, gid, district and the area inside.
 
@@ -60,9 +65,9 @@ def shapes_clipped(registry: Registry, corridor: Cover | None = None) -> DataFra
     return clipped.withColumn("geom", multipolygon("polygons")).drop("polygons")
 
 
-def section_hits(registry: Registry) -> DataFrame:
-    """Each pair of a current shape and a usable road whose strip it meets, with the area they share."""
-    pairs = single_strips(usable_roads(registry.road)).intersect(_candidates(registry))
+def section_hits(registry: Registry, roads: DataFrame | None = None) -> DataFrame:
+    """Each pair of a current shape and a usable road, or one of `roads`, whose strip it meets, with the area shared."""
+    pairs = single_strips(usable_roads(registry.road) if roads is None else roads).intersect(_candidates(registry))
     return only_current(pairs, registry).select(*PARCEL, "road_gid", "area")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wayleave.functions.geometry import path_length, whole_area
 from wayleave.operators.frames import skew_join
 from wayleave.plans.changes import apply_changes
-from wayleave.plans.corridor import section_hits
+from wayleave.plans.corridor import distinct_strips, section_hits
 from wayleave.plans.layers import PARCEL, current_shapes, half_width, shape_centre, usable_roads
 from wayleave.plans.registers import is_house, lot, record_prices, registers
 from wayleave.session import materialize
@@ -32,7 +32,10 @@ _SIGNS = {
     "price": ("type_upgraded", "dearer_than_neighbours"),
     "members": ("household_enlarged", "household_larger_than_neighbours"),
 }
-_UNUSUAL, _EXTREME = 2.0, 10.0
+# Standard deviations from which a value is called unlike its neighbours, and what being so counts by itself.
+_UNUSUAL, _UNCHANGED = 2.0, 0.02
+# What other events count, on the scale on which doubling a value counts about 0.7.
+_EVENTS = {"unit_added": 0.3, "unmapped_unit_added": 0.5, "transferred_to_larger_household": 0.05}
 
 
 def impute_types(registry: Registry) -> DataFrame:
@@ -63,15 +66,17 @@ def impute_types(registry: Registry) -> DataFrame:
 
 def section_costs(registry: Registry) -> DataFrame:
     """The training rows of the cost model: each usable road's features, `route_key` and `land_cost`."""
-    land = registry.only(*LAND_KINDS)
+    land, roads = registry.only(*LAND_KINDS), usable_roads(registry.road)
+    strips = materialize(distinct_strips(roads))
     costs = (
-        section_hits(land)
+        section_hits(land, strips)
         .join(record_prices(land), PARCEL)
         .groupBy(F.col("road_gid").alias("gid"))
         .agg(F.expr("sum(area * price) AS land_cost"))
     )
-    roads = _with_features(usable_roads(registry.road)).withColumn("route_key", F.struct("route"))
-    return roads.select("gid", "route_key", "zone", "strip_area").join(costs, "gid", "left").fillna(0.0, "land_cost")
+    priced = skew_join(roads, strips.join(costs, "gid").select("geom", "width", "land_cost"), ["geom", "width"], "left")
+    route_key = F.struct("route").alias("route_key")
+    return _with_features(priced).select("gid", route_key, "zone", "strip_area", "land_cost").fillna(0.0, "land_cost")
 
 
 def train_cost_model(sections: DataFrame) -> DataFrame:
@@ -108,27 +113,39 @@ def cross_fit_section_costs(sections: DataFrame) -> DataFrame:
 def suspicious_claims(registry: Registry) -> DataFrame:
     """Every taking after all changes, with a `score` for signs of inflation and the `signs` behind it.
 
-    Floors, price and household size each add how many standard deviations they lie above the
-    other records of the kind in the same zone. A value that the changes raised counts double, plus one.
-    Types are compared at today's prices, so a general price rise is no sign.
+    Floors, price and household size each add the logarithm of the factor by which the changes raised
+    them, and more so the farther they now lie above the other records of the kind in the same zone.
+    A household is compared with itself; a transfer and a newly recorded house unit are signs of their
+    own. Types are compared at today's prices, so a general price rise is no sign. Scores have no ceiling.
     """
     now = apply_changes(registry)
-    before = _claim_attributes(registry.records, now.prices, registry.owners)
+    holders = registry.owners.selectExpr("owner_id", "members AS holder_members")
+    before = registry.records.join(now.prices, ["kind", "type_code"], "left").join(holders, "owner_id", "left")
+    before = before.selectExpr(
+        *PARCEL, "floors AS old_floors", "price AS old_price", "owner_id AS holder", "holder_members", "true AS existed"
+    )
     zones = materialize(current_shapes(registry, *shape_centre()).select(*PARCEL, _square(_ZONE_SIZE).alias("zone")))
     peers = _claim_attributes(now.records, now.prices, now.owners).join(zones, PARCEL)
     norms = peers.groupBy("kind", "zone").agg(*(_moments(name) for name in _SIGNS))
     claims = (
         registers(now)
-        .join(before.select(*PARCEL, F.struct(*_SIGNS).alias("before")), PARCEL, "left")
+        .join(before, PARCEL, "left")
+        .join(registry.owners.selectExpr("owner_id", "members AS old_members"), "owner_id", "left")
         .join(zones, PARCEL, "left")
         .transform(skew_join, norms, ["kind", "zone"], "left")
         .withColumns({f"{name}_excess": _excess(name) for name in _SIGNS})
     )
     score, signs = F.lit(0.0), []
     for name, (raised_sign, unusual_sign) in _SIGNS.items():
-        raised, excess = F.col(name) > F.col(f"before.{name}"), F.col(f"{name}_excess")
-        score += F.when(raised, 2 * excess + 1).otherwise(excess)
-        signs += [F.when(raised, raised_sign), F.when(excess >= _UNUSUAL, unusual_sign)]
+        rise = F.expr(f"greatest({_magnitude(name)} - {_magnitude(f'old_{name}')}, 0D)")
+        excess = F.col(f"{name}_excess")
+        score += rise + (rise + _UNCHANGED) * F.log1p(excess)
+        signs += [F.when(rise > 0, raised_sign), F.when(excess >= _UNUSUAL, unusual_sign)]
+    added = is_house() & F.isnull("existed")
+    happened = (added, added & F.isnull("area"), F.expr("owner_id != holder AND members > holder_members"))
+    for (sign, weight), found in zip(_EVENTS.items(), happened, strict=True):
+        score += F.when(found, weight).otherwise(0.0)
+        signs.append(F.when(found, sign))
     return claims.select(
         *PARCEL,
         "owner_id",
@@ -224,4 +241,4 @@ def _excess(name: str) -> Column:
     mean = f"try_divide({name}_norm.sum - {value}, {others})"
     variance = f"try_divide({name}_norm.squares - pow({value}, 2), {others}) - pow({mean}, 2)"
     # A floor under the variance keeps a zone of equal values from making any difference extreme.
-    return F.expr(f"least(greatest(({value} - {mean}) / sqrt(greatest({variance}, 0.04D)), 0D), {_EXTREME}D)")
+    return F.expr(f"greatest(({value} - {mean}) / sqrt(greatest({variance}, 0.04D)), 0D)")

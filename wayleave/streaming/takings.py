@@ -12,7 +12,7 @@ from wayleave.operators.frames import skew_join, stack
 from wayleave.operators.grid import CELL, CELL_SIZE, with_cells
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import summed_area
-from wayleave.plans.corridor import planned_corridor, road_edges
+from wayleave.plans.corridor import distinct_strips, planned_corridor, road_edges
 from wayleave.plans.layers import PARCEL, current_shapes, outline_refusal, refused_roads, shape, usable_roads
 from wayleave.plans.registers import is_house, lot, registers
 from wayleave.session import in_parallel, materialize
@@ -78,18 +78,21 @@ def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier:
 
     One pass measures each new strip by itself (`sign` 0) and, in the cells of those strips, the
     corridor with them (1) and without them (-1). The signed sum of the areas is the new land.
+    Copies of a strip are measured once and counted by their number.
     """
-    new = with_cells(road_edges(released, F.col("gid").alias("road_gid")), "patch")
+    new = with_cells(road_edges(distinct_strips(released), F.col("gid").alias("road_gid"), "copies"), "patch")
     old = skew_join(with_cells(road_edges(earlier), "patch"), new.select(*CELL).distinct(), CELL)
-    signed = [(new, [0]), (new.drop("road_gid"), [1]), (old, [1, -1])]
+    signed = [(new, [0]), (new.drop("road_gid", "copies"), [1]), (old, [1, -1])]
     placed = materialize(stack(patches.withColumn("sign", F.explode(F.lit(signs))) for patches, signs in signed))
     west, east = placed.agg((F.min("cell_x") - 1) * CELL_SIZE, (F.max("cell_x") + 2) * CELL_SIZE).first()
     within_reach = shapes.where((F.col("shape.bx") >= west) & (F.col("shape.ax") <= east))
     met = materialize(
-        gather(placed, ["sign", "road_gid"])
+        gather(placed, ["sign", "road_gid", "copies"])
         .intersect(within_reach.select(*PARCEL, "shape"))
-        .groupBy("kind", lot())
-        .agg(summed_area(F.col("sign") * F.col("area")).alias("area"), F.count_distinct("road_gid").alias("sections"))
+        .groupBy("kind", lot(), "road_gid", "copies")
+        .agg(F.sum(F.col("sign") * F.col("area")).alias("area"))
+        .groupBy("kind", "lot")
+        .agg(summed_area("area").alias("area"), F.sum("copies").alias("sections"))
         .where("sections > 0")
     )
     units = skew_join(registry.only("house").records.withColumn("lot", lot()), met, ["kind", "lot"])
