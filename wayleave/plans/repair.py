@@ -2,9 +2,11 @@
 
 The steps, and the names under which `repairs` lists them:
 
-1. `dropped_points`, `closed_ring`: unusable points and rings go, open rings are closed;
+1. `dropped_points`, `dropped_ring`, `closed_ring`: unusable points and rings go, open rings are closed.
+   A polygon whose outer ring goes takes its holes along;
 2. `removed_spike`: points at which a border turns back on itself go;
-3. `snapped`: points within a few centimetres of a point that more shapes use move onto it;
+3. `snapped`: points within a few centimetres of a point that more shapes use move onto it, and
+   `snapped_edge`: an edge that passes as close to another shape's corner is led through that corner;
 4. `uncrossed`: outlines that cross themselves are redrawn around the ground they enclose;
 5. `yielded_overlap`: shared ground stays with the house, else the pond, else the earlier load.
 """
@@ -14,33 +16,38 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayleave.functions.geometry import SRID, multipolygon, outline_defect
-from wayleave.functions.patches import region, region_box
+from wayleave.functions.geometry import SRID, edges, multipolygon, outline_defect
+from wayleave.functions.patches import SLACK, capsule, region, region_box
 from wayleave.operators.cover import gather
-from wayleave.operators.frames import skew_join, spread
-from wayleave.operators.grid import CELL
+from wayleave.operators.frames import skew_join, spread, stack
+from wayleave.operators.grid import CELL, with_cells
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay
 from wayleave.plans.layers import PARCEL
 from wayleave.plans.parcels import shared_ground
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
+from wayleave.sources.schemas import OUTLINE
 
 SNAP_DISTANCE = 0.05
 SPIKE_DEGREES = 1.0
 _SEARCH_CELL = 20 * SNAP_DISTANCE
+_EDGE_CELL = 25.0
 _PRECEDENCE = ("house", "pond", "field")
 
 
 def repair_layers(registry: Registry) -> DataFrame:
-    """Per number, its newest repairable row: `gid`, `repairs`, and the clean `area` and `geom`.
+    """One row per number: the `gid` that was repaired, its `repairs`, the clean `area` and `geom`, and `refusal`.
 
-    A shape that yields all its ground keeps its row, with no polygons. Rows in another coordinate
-    system, or without a ring of three usable points, can't be repaired.
+    The newest row that loses no point or ring is taken, else the newest that can be repaired at all.
+    A shape that yields all its ground keeps its row, with no polygons. A number with only rows in
+    another coordinate system, or without an outer ring of three usable points, gets no polygons, a
+    null area and its newest row's defect as `refusal`. A row without a number is no parcel.
     """
     rank = F.struct(F.array_position(F.lit(list(_PRECEDENCE)), F.col("kind")).alias("precedence"), "gid")
     shapes = materialize(_despiked(_salvaged(registry.layers)).withColumn("id", rank))
-    shapes = materialize(_snapped(shapes).withColumn("shape", region("polygons")).drop("polygons"))
+    shapes = _led_through_corners(materialize(_snapped(shapes)))
+    shapes = materialize(shapes.withColumn("shape", region("polygons")).drop("polygons"))
 
     # Of identical outlines only the first is overlaid with its neighbours; the others yield everything.
     copies = materialize(_later_copies(shapes))
@@ -52,26 +59,33 @@ def repair_layers(registry: Registry) -> DataFrame:
         .withColumn("yields", F.isnotnull("lost"))
     )
     measures = {"area": Area("shape", outside="lost"), "polygons": Outline("shape", outside="lost")}
-    return overlay(spread(losing, "gid"), region_box("shape"), crossings=Crossings("shape"), **measures).select(
+    repaired = overlay(spread(losing, "gid"), region_box("shape"), crossings=Crossings("shape"), **measures).select(
         *PARCEL,
         "gid",
         _noting(uncrossed=F.col("crossings") > 0, yielded_overlap=F.col("yields")).alias("repairs"),
         "area",
         multipolygon("polygons").alias("geom"),
     )
+    refusal = F.coalesce(outline_defect(), F.lit("no_area")).alias("refusal")
+    numbered = registry.layers.where("num IS NOT NULL").select(*PARCEL, "gid", refusal)
+    refused = latest(numbered.join(shapes.hint("merge"), PARCEL, "left_anti"), PARCEL, ["gid"])
+    return stack([repaired, refused.withColumns({"repairs": F.array(), "geom": multipolygon("array()").cast(OUTLINE)})])
 
 
 def _salvaged(layers: DataFrame) -> DataFrame:
-    """The newest row per number that still has a ring once bad and repeated points are gone; rings left open."""
-    finite = _each_ring("geom.polygons", "filter(r, p -> p.x * 0D + p.y * 0D = 0D)")
+    """The best row per number that still has a ring once bad and repeated points are gone; rings left open."""
+    finite = _each_ring("geom.polygons", "filter(r, p -> p.x * 0D + p.y * 0D = 0D)").alias("polygons")
+    given_rings = F.expr("size(flatten(array_compact(geom.polygons))) AS rings")
     is_open = F.expr("exists(flatten(polygons), r -> r[0] != r[size(r) - 1])")
     rows = (
         spread(layers.where(f"num IS NOT NULL AND geom.srid = {SRID}"), "gid")
-        .select(*PARCEL, "gid", outline_defect().alias("defect"), finite.alias("polygons"), F.array().alias("repairs"))
+        .select(*PARCEL, "gid", outline_defect().alias("defect"), finite, given_rings, F.array().alias("repairs"))
         .withColumn("repairs", _noting(dropped_points=F.col("defect").isin("bad_point", "empty"), closed_ring=is_open))
         .withColumn("polygons", _without_repeats())
+        .withColumn("repairs", _noting(dropped_ring=F.size(F.flatten("polygons")) < F.col("rings")))
+        .withColumn("is_whole", F.expr("defect IS NULL OR size(array_remove(repairs, 'closed_ring')) = 0"))
     )
-    return latest(rows.where("size(polygons) > 0").drop("defect"), PARCEL, ["gid"])
+    return latest(rows.where("size(polygons) > 0"), PARCEL, ["is_whole", "gid"]).drop("defect", "rings", "is_whole")
 
 
 def _despiked(shapes: DataFrame) -> DataFrame:
@@ -123,6 +137,41 @@ def _snapped(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _led_through_corners(shapes: DataFrame) -> DataFrame:
+    """Add to each edge the corners of other shapes that lie beside it, so that both borders share them exactly."""
+    sides = shapes.select("id", "kind", F.explode(edges("flatten(polygons)")).alias("edge"))
+    distinct = materialize(sides.groupBy("kind", "edge").agg(F.min("id").alias("owner")))
+    corners = distinct.groupBy("kind", F.expr("struct(edge.ax AS x, edge.ay AS y) AS corner")).agg(
+        F.min("owner").alias("corner_owner")
+    )
+    corners = corners.withColumns({f"cell_{axis}": F.floor(F.col("corner")[axis] / _EDGE_CELL) for axis in "xy"})
+    reaches = distinct.withColumn("patch", capsule("edge", f"{SNAP_DISTANCE}D"))
+    dx, dy, px, py = "(edge.bx - edge.ax)", "(edge.by - edge.ay)", "(corner.x - edge.ax)", "(corner.y - edge.ay)"
+    stops = (
+        with_cells(reaches, "patch", _EDGE_CELL, whole=True)
+        .join(corners.hint("merge"), ["kind", *CELL])
+        .withColumn("along", F.expr(f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"))
+        .withColumn("gap", F.expr(f"abs({px} * {dy} - {py} * {dx}) / hypot({dx}, {dy})"))
+        .where(f"owner != corner_owner AND along > 0 AND along < 1 AND gap > {SLACK}D AND gap <= {SNAP_DISTANCE}D")
+        .groupBy("kind", "edge")
+        .agg(F.sort_array(F.collect_list(F.struct("along", "corner")))["corner"].alias("corners"))
+    )
+    per_shape = (
+        skew_join(sides, stops.hint("merge"), ["kind", "edge"])
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("edge.*", "corners")).alias("stops"))
+    )
+    own = "s -> s.ax = p.x AND s.ay = p.y AND s.bx = get(r, i + 1).x AND s.by = get(r, i + 1).y"
+    onward = f"concat(array(p), nvl(get(filter(stops, {own}), 0).corners, array()))"
+    led = _each_ring("polygons", f"flatten(transform(r, (p, i) -> {onward}))")
+    return (
+        shapes.join(per_shape.hint("merge"), "id", "left")
+        .withColumn("polygons", F.when(F.isnotnull("stops"), led).otherwise(F.col("polygons")))
+        .withColumn("repairs", _noting(snapped_edge=F.isnotnull("stops")))
+        .drop("stops")
+    )
+
+
 def _later_copies(shapes: DataFrame) -> DataFrame:
     """`id` and `is_copy` of the shapes whose points are exactly those of a shape with a lesser id."""
     hashed = shapes.select("id", "shape", F.xxhash64("shape").alias("digest"))
@@ -144,9 +193,10 @@ def _without_repeats() -> Column:
 
 
 def _each_ring(polygons: str, change: str) -> Column:
-    """Apply an expression of `r` to every ring, then drop rings under three points and emptied polygons."""
-    rings = f"filter(transform(rings, r -> {change}), r -> size(r) >= 3)"
-    return F.expr(f"filter(transform({polygons}, rings -> {rings}), rings -> size(rings) > 0)")
+    """Apply an expression of `r` to every ring. Rings under three points go, an outer one with its whole polygon."""
+    changed = f"transform({polygons}, rings -> transform(rings, r -> {change}))"
+    outlined = f"filter({changed}, rings -> size(get(rings, 0)) >= 3)"
+    return F.expr(f"transform({outlined}, rings -> filter(rings, r -> size(r) >= 3))")
 
 
 def _noting(**made: Column) -> Column:
