@@ -17,9 +17,12 @@ class Folder:
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._resolve(name))
+
     def names(self, subfolder: str) -> list[str]:
         """What a subfolder holds, sorted; nothing if it doesn't exist."""
-        if not self._system.exists(self._resolve(subfolder)):
+        if not self.exists(subfolder):
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._resolve(subfolder)))
 
@@ -38,9 +41,17 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._resolve(name)) or not self._system.rename(*map(self._resolve, (draft, name))):
+        try:
+            self.move(draft, name)
+        except FileExistsError:
             self.discard(draft)
-            raise FileExistsError(self.locate(name))
+            raise
+
+    def move(self, name: str, to: str) -> None:
+        """Rename a file or folder. Refuses to replace one."""
+        self._system.mkdirs(self._resolve(to).getParent())
+        if self.exists(to) or not self._system.rename(self._resolve(name), self._resolve(to)):
+            raise FileExistsError(self.locate(to))
 
     def fresh_name(self, stem: str) -> str:
         """A name that nothing else uses. Only such names can be discarded again."""
@@ -48,6 +59,10 @@ class Folder:
         self._made.add(name)
         return name
 
+    def made(self, name: str) -> bool:
+        """Whether the name came from this object's `fresh_name`."""
+        return name in self._made
+
     def discard(self, name: str) -> None:
         """Remove what was written under a name from this object's `fresh_name`."""
         self._made.remove(name)

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder of ordinary Parquet or text files. A release becomes visible
 when one small manifest that lists those folders is renamed into place, so a reader sees either
-all of it or none, whenever the writer stops. Earlier releases stay readable; nothing published is
-ever deleted here. One application writes to a store at a time; its jobs may run side by side.
+all of it or none, whenever the writer stops. Earlier releases stay readable until their tables are
+given up. One application writes to a store at a time; its jobs may run side by side.
 """
 
 import json
@@ -20,8 +20,9 @@ from wayleave.operators.ordering import latest
 from wayleave.session import in_parallel, new_workspace
 from wayleave.sources.files import Folder
 
-# A table's appends, or its upserts, are folded into one folder when there are this many.
-MOST_PARTS = 16
+# So many of a table's appends, or upserts, of like size are folded into one folder. A row is thus
+# rewritten once each time the table's history grows by this factor.
+MOST_PARTS = 8
 REMOVED = "_removed"
 _RELEASE = "_release"
 _MANIFESTS = "_releases"
@@ -50,10 +51,16 @@ class Snapshot:
         if missing := [name for name in names if name not in self]:
             raise NotPublishedError(f"Not published in {self.folder.path}: {', '.join(missing)}")
 
-    def path(self, name: str) -> str:
-        """The folder of an export, or of a table that was written in one piece."""
+    def parts(self, name: str) -> list[str]:
+        """The folders, relative to the store, that make up a table."""
         self.require(name)
-        return self.folder.locate(self.tables[name]["parts"][0])
+        return [*self.tables[name]["parts"], *self.tables[name].get("upserts", ())]
+
+    def path(self, name: str) -> str:
+        """The folder of an export, or of a table that one folder holds exactly. Any other table is refused."""
+        if len(self.parts(name)) > 1 or self.tables[name].get("upserts"):
+            raise ValueError(f"No single folder holds the current rows of {name}; read it, or export it")
+        return self.folder.locate(self.parts(name)[0])
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, with the upserts since it was last replaced applied."""
@@ -97,11 +104,9 @@ class Release(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as stored."""
-        earlier = self.tables[name]["parts"] if name in self else []
-        part = self._replace(name, rows)
-        self.tables[name]["parts"] = [*earlier, part]
-        if len(self.tables[name]["parts"]) >= MOST_PARTS:
-            self._replace(name, self.read(name))
+        entry = self.tables.get(name, {"schema": rows.schema.jsonValue(), "parts": [], "upserts": []})
+        part = self._write(name, rows.write.parquet)
+        self.tables[name] = self._extended(name, entry, "parts", part, partial(self._scan, rows.schema))
         return self._scan(rows.schema, [part])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -115,19 +120,27 @@ class Release(Snapshot):
         schema = rows.drop(REMOVED).schema
         entry = self.tables.get(name, {"schema": schema.jsonValue(), "parts": [], "upserts": []})
         part = self._write(name, rows.withColumn(_RELEASE, F.lit(self.number)).write.parquet)
-        self.tables[name] = entry = {**entry, "key": list(key), "upserts": [*entry["upserts"], part]}
-        if len(entry["upserts"]) >= MOST_PARTS:
-            entry["upserts"] = [self._write(name, self._last_upserts(entry).write.parquet)]
+        entry = {**entry, "key": list(key)}
+        self.tables[name] = self._extended(
+            name, entry, "upserts", part, lambda parts: self._last_upserts({**entry, "upserts": parts})
+        )
         return self._scan(schema, [part])
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Create or replace a folder in another format; `write` fills the path that it is given."""
         self.tables[name] = {"parts": [self._write(name, write)]}
 
-    def _replace(self, name: str, rows: DataFrame) -> str:
+    def _extended(self, name: str, entry: dict, side: str, part: str, merge: Callable[[list[str]], DataFrame]) -> dict:
+        """The entry with one more part. Its newest parts are folded whenever enough have been folded equally often."""
+        parts, folds = [*entry[side], part], dict(entry.get("folds", {}))
+        while len(parts) >= MOST_PARTS and folds.get(parts[-MOST_PARTS], 0) == (level := folds.get(parts[-1], 0)):
+            parts[-MOST_PARTS:] = [self._write(name, merge(parts[-MOST_PARTS:]).write.parquet)]
+            folds[parts[-1]] = level + 1
+        return {**entry, side: parts, "folds": {kept: folds[kept] for kept in parts if kept in folds}}
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
         part = self._write(name, rows.write.parquet)
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "upserts": []}
-        return part
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         part = self.folder.fresh_name(f"{name}/{self.number:08d}")
@@ -142,6 +155,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.folder = spark, Folder(spark, path)
         self._publishing = threading.Lock()
+        self._newest_seen = 0
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
@@ -150,10 +164,20 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """What is published now. Tables read from one snapshot always belong together."""
-        manifests = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
-        if not manifests:
+        number = self._newest_seen
+        if not number:
+            manifests = (name for name in self.folder.names(_MANIFESTS) if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in manifests), default=0)
+        while self.folder.exists(_manifest(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self.as_of(number)
+
+    def as_of(self, number: int) -> Snapshot:
+        """What was published after a number of releases."""
+        if not number:
             return Snapshot(self.spark, self.folder, 0, {}, {})
-        return Snapshot(self.spark, self.folder, **json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}")))
+        return Snapshot(self.spark, self.folder, **json.loads(self.folder.read_text(_manifest(number))))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -186,12 +210,16 @@ class Store:
             if clashes := tables.keys() & _changed(release.base.tables, now.tables).keys():
                 raise ReleaseConflictError(f"Published by another release meanwhile: {', '.join(sorted(clashes))}")
             manifest = {"number": now.number + 1, "tables": now.tables | tables, "notes": now.notes | notes}
-            self.folder.create_text(f"{_MANIFESTS}/{now.number + 1:08d}.json", json.dumps(manifest))
+            self.folder.create_text(_manifest(now.number + 1), json.dumps(manifest))
 
     def _abandon(self, release: Release) -> None:
         for part in release.written:
             self.folder.discard(part)
 
 
+def _manifest(number: int) -> str:
+    return f"{_MANIFESTS}/{number:08d}.json"
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
