@@ -9,7 +9,7 @@ from tests.brute import answers
 from tests.brute import geometry as g
 from tests.brute.world import ATTRIBUTES, KINDS, World
 from tests.compare import assert_same_rows, tuples
-from tests.village import OWNERS, ROADS, VILLAGE
+from tests.village import OWNERS, ROADS, VILLAGE, centre_line, plot
 from wayleave.cli import main
 from wayleave.jobs import compensation, loading, updates
 from wayleave.plans.changes import apply_changes
@@ -89,6 +89,33 @@ def test_a_strict_job_publishes_nothing_after_a_violation(registry, store):
     assert not [path for path in Path(store.folder.path).rglob("*") if path.is_file()]
 
 
+def test_a_strict_run_publishes_no_kind_if_one_has_a_violation(spark, make_tables, store):
+    def drawn(num):
+        return [{"gid": 1, "num": num, "district": None, "geom": plot(0, -5, 10, 5)}]
+
+    road = {"gid": 1, "num": "R", "route": "R", "width": 10, "geom": centre_line([(0, 0), (50, 0)])}
+    folder = make_tables({"road": [road], "field_geom": drawn("far too long a number"), "pond_geom": drawn("P")})
+    for _ in ("new store", "filled store"):
+        before = {path for path in Path(store.folder.path).rglob("*") if path.is_file()}
+        with pytest.raises(SystemExit, match=r"because of field.num: 1 x too_long$"):
+            main(["run", folder, store.folder.path, "--strict"])
+        assert {path for path in Path(store.folder.path).rglob("*") if path.is_file()} == before
+        store.publish({"pond_all": spark.range(1)})
+
+
+def test_one_job_runs_alone_and_is_exported_to_a_lasting_path(village, village_world, store, capsys):
+    main(["job", "pond", village, store.folder.path])
+    for _ in range(2):
+        main(["export", store.folder.path])
+    exported = pq.read_table(f"{store.folder.path}/exports/pond_all").drop_columns("geom")
+    assert_same_rows(tuples(exported), answers.ANSWERS["pond_compensation"][0](village_world), 1)
+    capsys.readouterr()
+    main(["stored", store.folder.path])
+    listed = [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+    assert [state for name, state in listed if name == "pond_all"] == ["current", "exported", "replaced"]
+    assert all(name.startswith("pond") for name, _ in listed)
+
+
 def test_totals_name_the_registers_that_are_missing(spark, registry, store):
     store.publish({"field_all": spark.range(1)})
     with pytest.raises(NotPublishedError, match="pond_all, house_all"):

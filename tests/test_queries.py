@@ -3,11 +3,12 @@
 import math
 from itertools import combinations, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute import answers
 from tests.brute import geometry as g
-from tests.brute.world import KINDS, World, defect, grouped, total
+from tests.brute.world import ATTRIBUTES, KINDS, World, defect, grouped, total
 from tests.compare import assert_same_rows, tuples
 from tests.village import VILLAGE
 
@@ -112,11 +113,15 @@ def test_quantiles_are_payments_of_about_the_right_rank(result, world):
 
 
 @query("layer_topology_repair")
-def test_repaired_layers_are_a_clean_map(result, world):
-    rows = {(row["kind"], row["num"]): row for row in result.to_pylist()}
+def test_repaired_layers_are_a_clean_map(result, world, folder):
+    everything = {(row["kind"], row["num"]): row for row in result.to_pylist()}
+    rows = {key: row for key, row in everything.items() if row["refusal"] is None}
     regions = [g.Region.of(row["geom"]) for row in rows.values() if row["geom"]["polygons"]]
-    assert len(rows) == result.num_rows
+    layers = {kind: pq.read_table(f"{folder}/{kind}_geom.parquet")["num"].drop_null() for kind in KINDS}
+    assert len(everything) == result.num_rows
+    assert everything.keys() == {(kind, num) for kind, nums in layers.items() for num in nums.to_pylist()}
     assert world.shapes.keys() - rows.keys() == {("field", "dot")}
+    assert everything["field", "dot"]["refusal"] == "no_area"
     assert all(defect(row["geom"], "polygons") in (None, "empty") for row in rows.values())
     assert all(region.whole_area == pytest.approx(g.area(region.parts), abs=1e-4) for region in regions)
     close = ((a, b) for a, b in combinations(regions, 2) if g.boxes_meet(a.box, b.box))
@@ -135,12 +140,66 @@ def test_repaired_layers_are_a_clean_map(result, world):
     assert outcome("copy-1") == outcome("copy-2") == (["yielded_overlap"], 0.0)
 
 
+@query("land_conveyance")
+def test_the_new_map_is_what_the_corridor_leaves(result, world):
+    found = grouped(result.to_pylist(), lambda row: (row["kind"], row["num"]))
+    left = {row[:2]: row[3:5] for row in answers.parcel_remnants(world)}
+    buildings = {shape.num[:6] for shape in world.hits if shape.kind == "house"}
+    cut = {(row.kind, row.num) for row in world.register if row.kind != "house" and row.area >= 0.01}
+    known = world.shapes.keys() | world.records.keys()
+    assert found.keys() <= known
+    for key in known:
+        rows, shape = sorted(found.get(key, []), key=lambda row: row["piece"]), world.shapes.get(key)
+        areas = [row["area"] for row in rows]
+        if key[0] == "house" and key[1][:6] in buildings:
+            assert not rows
+        elif key in cut:
+            assert [row["piece"] for row in rows] == list(range(1, left[key][0] + 1))
+            assert areas == sorted(areas, reverse=True) and sum(areas) == pytest.approx(left[key][1], abs=1e-4)
+            assert [g.Region.of(row["geom"]).whole_area for row in rows] == pytest.approx(areas, abs=1e-4)
+        else:
+            (row,) = rows
+            assert (row["piece"], row["geom"] and g.Region.of(row["geom"]).rings) == (0, shape and shape.rings)
+            assert row["area"] == (shape and pytest.approx(g.area(shape.parts), abs=1e-4))
+
+
+@query("register_export")
+def test_exports_hold_the_refreshed_registers(result, world):
+    expected = (
+        (r.kind, r.num, r.type_code, r.price, r.owner_id, r.owner_name, r.area, r.sum_money, r.area)
+        for r in world.after(ATTRIBUTES).register
+    )
+    assert_same_rows(tuples(result), expected, 2)
+
+
+@query("replaced_table_cleanup")
+def test_only_replaced_tables_are_given_up(result, world):
+    old, new = ({row[0]: row[1] for row in answers.compensation_run(state)} for state in (world, world.after()))
+    rerun = [f"{kind}_{suffix}" for kind in ("field", "house") for suffix in ("all", "fault")]
+    current = [(1, name, "current", old[name]) for name in ("pond_all", "pond_fault")]
+    current += [(2, name, "current", new[name]) for name in rerun]
+    expected = [(moment, *row) for moment in ("before", "after") for row in current]
+    assert_same_rows(tuples(result), expected + [("before", 1, name, "replaced", old[name]) for name in rerun], 3)
+
+
+@query("single_job_run")
+def test_a_single_job_changes_only_its_own_outputs(result, world):
+    old, new = (list(answers.compensation_run(state)) for state in (world, world.after()))
+    jobs = [("field",), ("field",), ("field", "house"), tuple(KINDS), (*KINDS, "totals"), ("field", "house", "totals")]
+    steps = enumerate([*jobs, ("field", "house")], 1)
+    expected = [(step, *row) for step, ran in steps for row in old if row[0].startswith(ran)]
+    expected += [(step, *row) for step in (6, 7) for row in new if row[0].startswith("pond")]
+    assert result.num_rows == len(expected) + 1
+    assert_same_rows([row for row in tuples(result) if row[:2] != (7, "totals_report")], expected, 2)
+
+
 @query("suspicious_claims")
 def test_inflated_claims_stand_out(result, world):
     scored = {(kind, num): (score, signs) for kind, num, _, _, score, signs in tuples(result)}
     assert sorted(scored) == sorted((row.kind, row.num) for row in world.after().register)
     score, signs = scored["house", "VHOUSE1"]
-    assert {"floors_added", "household_enlarged", "taller_than_neighbours"} <= set(signs)
+    assert {"floors_added", "transferred_to_larger_household", "taller_than_neighbours"} <= set(signs)
+    assert "household_enlarged" not in signs
     assert sum(other > score for other, _ in scored.values()) < 0.05 * len(scored)
     assert "type_upgraded" in scored["field", "half-up"][1]
     assert "type_upgraded" not in scored["field", "kept"][1]

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from wayleave.jobs.compensation import RegisterViolationError, run_compensation, run_summary
+from wayleave.jobs.compensation import JOBS, RegisterViolationError, run_compensation, run_job, run_summary
+from wayleave.jobs.conveyance import convey
+from wayleave.jobs.delivery import export_results, stored_copies
 from wayleave.jobs.loading import InputError, TableExistsError, load_layers, load_registry
 from wayleave.jobs.updates import merge_changes, refresh_registers
 from wayleave.plans.changes import apply_changes
@@ -40,17 +42,22 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         if choices:
             sub.add_argument("name", choices=choices, metavar="name")
-        sub.add_argument("input", help="folder of the input tables")
+        if action not in (_export, _stored):
+            sub.add_argument("input", help="folder of the input tables")
         sub.add_argument("output", nargs="?" if name == "query" else None, help="folder to write to")
         sub.set_defaults(action=action)
         return sub
 
     run = command("run", _run)
-    run.add_argument("--strict", action="store_true", help="fail on values beyond the registers' limits")
+    for job in (run, command("job", _job, JOBS)):
+        job.add_argument("--strict", action="store_true", help="fail on values beyond the registers' limits")
     run.add_argument("--run-id", help="give a stopped run's id again to skip the jobs that it finished")
     command("load", _load)
     command("merge", _merge)
     command("refresh", _refresh)
+    command("export", _export)
+    command("stored", _stored)
+    command("convey", _convey)
     command("query", _query, list(catalogue()))
     follow = command("follow", _follow, list(STREAMS))
     follow.add_argument("--feed", required=True, help="folder in which the files arrive")
@@ -62,8 +69,32 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the registers, fault tables and reports."""
     published = run_compensation(spark, options.input, options.output, strict=options.strict, run_id=options.run_id)
     run_summary(published).show(truncate=False)
-    for name in sorted(published.tables):
-        print(f"{name:20}{published.path(name)}")
+    _stored(spark, options)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the field, pond, house or totals job alone."""
+    registry, store = Registry.open(spark, options.input), Store(spark, options.output)
+    run_summary(run_job(options.name, registry, store, strict=options.strict)).show(truncate=False)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the current registers and reports to lasting paths, for other tools to read."""
+    for name, path in export_results(Store(spark, options.output)).items():
+        print(f"{name:24}{path}")
+
+
+def _stored(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List where each result lies, and the replaced folders that can be cleared."""
+    store = Store(spark, options.output)
+    for copy in stored_copies(store):
+        print(f"{copy.name:24}{copy.state:13}{store.folder.locate(copy.part)}")
+
+
+def _convey(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the map and the records as they are after the acquisition."""
+    convey(Registry.open(spark, options.input), Store(spark, options.output))
+    _stored(spark, options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:

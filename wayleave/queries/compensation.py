@@ -1,14 +1,20 @@
 """Loading, the compensation jobs and their reports."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayleave.jobs import compensation, loading, updates
+from wayleave.functions.geometry import whole_area
+from wayleave.jobs import compensation, conveyance, delivery, loading, updates
 from wayleave.operators.frames import stack
 from wayleave.plans import registers
+from wayleave.plans.changes import apply_changes
+from wayleave.plans.layers import checked
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
-from wayleave.sources.schemas import LAND_KINDS
-from wayleave.sources.store import Store
+from wayleave.sources.schemas import ATTRIBUTE_TABLES, KINDS, LAND_KINDS
+from wayleave.sources.store import NotPublishedError, Store
 
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +85,64 @@ def house_report(spark: SparkSession, folder: str) -> DataFrame:
     return _reports(spark, folder, "house").drop("kind")
 
 
+def single_job_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the jobs one at a time, the last two after the feed's changes, and list the outputs after each step."""
+    given, output = Registry.open(spark, folder), Store.fresh(spark, "jobs").folder.path
+    changed = apply_changes(given)
+    steps = [(name, given) for name in ("field", "totals", "house", "pond", "totals")]
+    seen = []
+    for step, (name, registry) in enumerate([*steps, ("pond", changed), ("totals", changed)], 1):
+        # Totals are refused until all three registers are there.
+        with suppress(NotPublishedError):
+            compensation.run_job(name, registry, Store(spark, output))
+        seen.append(compensation.run_summary(Store(spark, output).snapshot()).selectExpr(f"{step} AS step", "*"))
+    return stack(seen)
+
+
+def register_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the registers under lasting names, refresh and export them again, and read the exports back."""
+    registry, store = checked(Registry.open(spark, folder)), Store.fresh(spark, "export")
+    compensation.publish_registers(registry, store)
+    delivery.export_results(store)
+    updates.refresh_registers(apply_changes(registry, ATTRIBUTE_TABLES), store)
+    paths = delivery.export_results(store)
+    columns = ("num", "type_code", "price", "owner_id", "owner_name", "area", "sum_money")
+    exported = stack(spark.read.parquet(paths[f"{kind}_all"]).withColumn("kind", F.lit(kind)) for kind in KINDS)
+    return exported.select("kind", *columns, whole_area().alias("geom_area"))
+
+
+def replaced_table_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the jobs, rerun two after the feed's changes, and list the stored tables before and after cleaning up."""
+    registry, store = checked(Registry.open(spark, folder)), Store.fresh(spark, "cleanup")
+    compensation.compensate_all(registry, store)
+    first_run = store.snapshot()
+    compensation.compensate_all(apply_changes(registry).only("field", "house"), store)
+
+    def listing(moment: str) -> DataFrame:
+        counts = (
+            spark.read.parquet(store.folder.locate(part)).select(
+                F.lit(moment).alias("moment"),
+                F.lit(1 if part in first_run.parts(name) else 2).alias("run"),
+                F.lit(name).alias("output_name"),
+                F.lit(state).alias("state"),
+                F.count("*").alias("row_count"),
+            )
+            for name, part, state in delivery.stored_copies(store)
+            if name.endswith(("_all", "_fault"))
+        )
+        return materialize(stack(counts))
+
+    before = listing("before")
+    delivery.give_up_replaced(store)
+    return before.union(listing("after"))
+
+
+def land_conveyance(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the registry without the taken buildings and land, each remaining piece as a parcel."""
+    published = conveyance.convey(Registry.open(spark, folder), Store.fresh(spark, "conveyance"))
+    return conveyance.conveyed_parcels(published)
+
+
 def _published_register(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     store = Store.fresh(spark, f"{kind}-compensation")
     compensation.compensate(Registry.open(spark, folder), store, kind)
