@@ -1,5 +1,7 @@
 """Faults in the records, the layers and the registers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayleave.jobs.compensation import fault_table, stacked
@@ -7,6 +9,7 @@ from wayleave.operators.frames import stack
 from wayleave.plans import faults, identity, parcels, repair, roads
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.registers import registers
+from wayleave.session import in_parallel
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import Store
 
@@ -14,7 +17,8 @@ from wayleave.sources.store import Store
 def record_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and list the records whose owner, type or shape can't be found, taken or not."""
     registry = Registry.open(spark, folder)
-    tables = {f"{kind}_fault": fault_table(registry, kind) for kind in registry.kinds}
+    found = in_parallel(spark, *(partial(fault_table, registry, kind) for kind in registry.kinds))
+    tables = {f"{kind}_fault": rows for kind, rows in zip(registry.kinds, found, strict=True)}
     return stacked(Store.fresh(spark, "faults").publish(tables), "fault").drop("geom")
 
 
