@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tests.brute.answers import ANSWERS, change_violations, layer_load, stream_change_activity
 from tests.compare import assert_same_rows, tuples
 from wayleave.cli import main
+from wayleave.sources import store as stores
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import Store
-from wayleave.streaming import STREAMS
+from wayleave.streaming import STREAMS, takings
 from wayleave.streaming.feed import Feed, finish
 
 
@@ -51,7 +52,11 @@ def run_with_stops(spark, tables, folder, name):
 @pytest.fixture(scope="module")
 def outcomes(spark, village, background, selected_names, tmp_path_factory):
     run = partial(background.submit, run_with_stops, spark, village)
-    return {name: run(tmp_path_factory.mktemp(name), name) for name in selected_names}
+    with pytest.MonkeyPatch.context() as limits:
+        # So small that even the village's tables are dealt into buckets and sheets.
+        limits.setattr(stores, "BYTES_PER_BUCKET", 1000)
+        limits.setattr(takings, "SHEET_CELLS", 1)
+        yield {name: run(tmp_path_factory.mktemp(name), name) for name in selected_names}
 
 
 @pytest.mark.parametrize("name", STREAMS)

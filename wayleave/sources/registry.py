@@ -53,6 +53,10 @@ class Registry:
     def with_records(self, records: DataFrame) -> "Registry":
         """The same registry with other stacked `records`."""
         tables = {f"{kind}_records": records.where(F.col("kind") == kind).drop("kind") for kind in self.kinds}
+        return self.with_tables(**tables)
+
+    def with_tables(self, **tables: DataFrame) -> "Registry":
+        """The same registry with other rows in some tables."""
         return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
 
     @property

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,14 @@ from wayleave.sources.files import Folder
 # So many of a table's appends, or upserts, of like size are folded into one folder. A row is thus
 # rewritten once each time the table's history grows by this factor.
 MOST_PARTS = 8
+# A part that is looked up by key is dealt into buckets of one to two times this size.
+BYTES_PER_BUCKET = 32 << 20
+MOST_BUCKETS = 1 << 16
 REMOVED = "_removed"
+_BUCKET = "_bucket"
 _RELEASE = "_release"
 _MANIFESTS = "_releases"
+_SIDES = ("parts", "upserts")
 
 
 class NotPublishedError(LookupError):
@@ -65,7 +70,15 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's rows, with the upserts since it was last replaced applied."""
         self.require(name)
-        entry = self.tables[name]
+        return self._rows(self.tables[name])
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name, entry in self.tables.items():
+            if "schema" in entry:
+                self.read(name).createOrReplaceTempView(name)
+
+    def _rows(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         if not entry["upserts"]:
             return self._scan(schema, entry["parts"])
@@ -75,19 +88,15 @@ class Snapshot:
             return standing
         return standing.unionByName(self._scan(schema, entry["parts"]).join(upserts, entry["key"], "left_anti"))
 
-    def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its name."""
-        for name, entry in self.tables.items():
-            if "schema" in entry:
-                self.read(name).createOrReplaceTempView(name)
-
     def _last_upserts(self, entry: dict) -> DataFrame:
         marked = StructType.fromJson(entry["schema"]).add(REMOVED, "boolean").add(_RELEASE, "integer")
         upserts = self._scan(marked, entry["upserts"])
         return latest(upserts, entry["key"], [_RELEASE]) if len(entry["upserts"]) > 1 else upserts
 
     def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.folder.locate, parts))
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.locate, parts), recursiveFileLookup=True)
 
 
 class Release(Snapshot):
@@ -126,10 +135,56 @@ class Release(Snapshot):
         )
         return self._scan(schema, [part])
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """Some of a table's current rows, among them all that equal one of the `keys` in its columns.
+
+        Of a large part only the keys' buckets are read; it is dealt into them when first looked up. Always
+        look a table up by the same columns, which must belong to its key if it takes upserts.
+        """
+        self.require(name)
+        if not set(keys.columns) <= set(self.tables[name].get("key", keys.columns)):
+            raise ValueError(f"{name} can be looked up only by columns of its key")
+        if self.tables[name].get("bucket_by", keys.columns) != keys.columns:
+            raise ValueError(f"{name} is looked up by {', '.join(self.tables[name]['bucket_by'])}")
+        self._deal_large_parts(name, keys.columns)
+        entry = self.tables[name]
+        buckets = entry.get("buckets")
+        if not buckets:
+            return self._rows(entry)
+        bucket = _bucket(entry, keys.columns, max(buckets.values()))
+        touched = [number for (number,) in keys.select(bucket).distinct().collect()]
+
+        def folders(part: str) -> list[str]:
+            if part not in buckets:
+                return [part]
+            wanted = sorted({f"{part}/{_BUCKET}={number % buckets[part]}" for number in touched})
+            return list(filter(self.folder.exists, wanted))
+
+        narrowed = {side: [folder for part in entry[side] for folder in folders(part)] for side in _SIDES}
+        # A coarser part brings rows of other buckets along, whose later upserts haven't been read.
+        return self._rows(entry | narrowed).where(bucket.isin(touched))
+
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Create or replace a folder in another format; `write` fills the path that it is given."""
         self.tables[name] = {"parts": [self._write(name, write)]}
 
+    def _deal_large_parts(self, name: str, columns: list[str]) -> None:
+        """Rewrite each large part that has no buckets yet as a power of two of them, a subfolder each."""
+        entry, dealt = self.tables[name], {}
+        buckets = {part: count for part, count in entry.get("buckets", {}).items() if part in self.parts(name)}
+        for part in self.parts(name):
+            shares = 0 if part in buckets else min(self.folder.size(part) // BYTES_PER_BUCKET, MOST_BUCKETS)
+            if shares > 1:
+                count = 1 << shares.bit_length() - 1
+                rows = self.spark.read.parquet(self.folder.locate(part))
+                rows = rows.withColumn(_BUCKET, _bucket(entry, columns, count)).hint("rebalance", _BUCKET)
+                dealt[part] = self._write(name, rows.write.partitionBy(_BUCKET).parquet)
+                buckets[dealt[part]] = count
+        if dealt:
+            parts = {side: [dealt.get(part, part) for part in entry[side]] for side in _SIDES}
+            folds = {dealt.get(part, part): level for part, level in entry.get("folds", {}).items()}
+            self.tables[name] = entry | parts | {"folds": folds, "buckets": buckets, "bucket_by": columns}
+
     def _extended(self, name: str, entry: dict, side: str, part: str, merge: Callable[[list[str]], DataFrame]) -> dict:
         """The entry with one more part. Its newest parts are folded whenever enough have been folded equally often."""
         parts, folds = [*entry[side], part], dict(entry.get("folds", {}))
@@ -217,6 +272,12 @@ class Store:
             self.folder.discard(part)
 
 
+def _bucket(entry: dict, columns: list[str], count: int) -> Column:
+    """Which of `count` buckets a row's columns hash to, taken with the types that the table gives them."""
+    schema = StructType.fromJson(entry["schema"])
+    return F.pmod(F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in columns)), F.lit(count))
+
+
 def _manifest(number: int) -> str:
     return f"{_MANIFESTS}/{number:08d}.json"
 

@@ -1,10 +1,13 @@
 """Faults and balances kept current as owners, records and prices change.
 
 Both start from the given tables. Each batch then works only on the records that its changes
-reach: those changed themselves, and those that name a changed owner or type. Each of the two
-needs a store of its own, in which it logs the changes that it has applied.
+reach: those changed themselves, and those that name a changed owner or type, which the table
+`dependents` lists. It looks all rows up by key. Each of the two streams needs a store of its own,
+in which it logs the changes that it has applied.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,17 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from wayleave.functions.geometry import whole_area
 from wayleave.jobs.updates import APPLIED_CHANGES, log_changes
 from wayleave.operators.frames import skew_join, stack
-from wayleave.plans.changes import ChangedRegistry
+from wayleave.plans.changes import CHANGE_KEY, ChangedRegistry
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.faults import match_records
 from wayleave.plans.layers import PARCEL, current_gids, current_shapes
 from wayleave.plans.owners import balances
 from wayleave.plans.registers import is_house, lot, valued
-from wayleave.session import materialize
+from wayleave.session import in_parallel, materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import ATTRIBUTE_TABLES, KINDS
 from wayleave.sources.store import REMOVED, Release, Store
 from wayleave.streaming.feed import Feed
+from wayleave.streaming.opening import OPENING_RECORDS, opening_tables, with_owners_of, with_records_of
 
 
 def follow_open_faults(registry: Registry, feed: Feed, store: Store) -> list[StreamingQuery]:
@@ -30,7 +34,7 @@ def follow_open_faults(registry: Registry, feed: Feed, store: Store) -> list[Str
     is_faulty = F.expr("no_owner OR no_type OR no_shape")
 
     def flags(records: DataFrame, state: Registry, release: Release) -> DataFrame:
-        return match_records(records, state, release.read("mapped_numbers")).selectExpr(
+        return match_records(records, state, release.lookup("mapped_numbers", records.select(*PARCEL))).selectExpr(
             *PARCEL, "owner_id IS NULL AS no_owner", "type_code IS NULL AS no_type", "gid IS NULL AS no_shape"
         )
 
@@ -41,7 +45,8 @@ def follow_open_faults(registry: Registry, feed: Feed, store: Store) -> list[Str
 
     if "open_faults" not in store.snapshot():
         with store.release() as first:
-            first.replace({"mapped_numbers": current_gids(registry)})
+            indexes = {"mapped_numbers": current_gids(registry), "dependents": _dependents(registry.records)}
+            first.replace(opening_tables(registry) | indexes)
             first.replace({"open_faults": flags(registry.records, registry, first).where(is_faulty)})
     return [feed.deliver(feed.read(), store, "open_faults", update)]
 
@@ -52,55 +57,78 @@ def follow_owner_balances(registry: Registry, feed: Feed, store: Store) -> list[
     The map is measured once, at the start, and only the records of what it takes are read again.
     """
 
-    def taken_only(records: DataFrame, release: Release) -> DataFrame:
-        lots = release.read("taken_areas").select("kind", lot()).distinct()
+    def areas_for(records: DataFrame, release: Release) -> DataFrame:
+        return release.lookup("taken_areas", records.select("kind", lot()))
+
+    def taken_only(records: DataFrame, areas: DataFrame) -> DataFrame:
+        lots = areas.select("kind", "lot").distinct()
         return skew_join(records.withColumn("lot", lot()), lots, ["kind", "lot"]).drop("lot")
 
-    def claims(records: DataFrame, state: Registry, release: Release) -> DataFrame:
+    def claims(records: DataFrame, state: Registry, areas: DataFrame) -> DataFrame:
         recorded = records.selectExpr(*PARCEL, "floors", "owner_id AS recorded_owner", "type_code AS recorded_type")
-        taken = recorded.join(release.read("taken_areas"), PARCEL, "left")
-        return valued(taken, state).select(*PARCEL, "owner_id", "sum_money")
+        return valued(recorded.join(areas, PARCEL, "left"), state).select(*PARCEL, "owner_id", "sum_money")
 
     def update(release: Release, batch: DataFrame) -> None:
-        state, reached, deleted = _advance(release, registry.with_records(release.read("taken_records")), batch)
-        before = release.read("claims")
-        revalued = claims(taken_only(reached, release), state, release).withColumn(REMOVED, F.lit(False))
+        state, reached, deleted = _advance(release, registry, batch)
+        areas = areas_for(reached, release)
+        before = release.lookup("claims", stack([reached, deleted]).select(*PARCEL))
+        revalued = claims(taken_only(reached, areas), state, areas).withColumn(REMOVED, F.lit(False))
         revalued = release.upsert("claims", stack([revalued, deleted]), PARCEL)
         parties = before.join(revalued, PARCEL, "left_semi").unionByName(revalued)
         parties = parties.select("owner_id").where("owner_id IS NOT NULL").distinct()
-        due = parties.join(balances(skew_join(release.read("claims"), parties, ["owner_id"])), "owner_id", "left")
-        release.upsert("owner_balances", due.withColumn(REMOVED, F.isnull("takings")), ["owner_id"])
+        theirs = _naming(parties.selectExpr("'owner' AS entity", "owner_id AS record_key"), release)
+        due = balances(skew_join(release.lookup("claims", theirs), parties, ["owner_id"]))
+        due = parties.join(due, "owner_id", "left").withColumn(REMOVED, F.isnull("takings"))
+        release.upsert("owner_balances", due, ["owner_id"])
 
     if "owner_balances" not in store.snapshot():
         with store.release() as first:
             first.replace({"taken_areas": _taken_areas(registry)})
-            first.replace({"taken_records": taken_only(registry.records, first)})
-            first.replace({"claims": claims(first.read("taken_records"), registry, first)})
+            all_areas = first.read("taken_areas")
+            first.replace(opening_tables(registry) | {OPENING_RECORDS: taken_only(registry.records, all_areas)})
+            taken = first.read(OPENING_RECORDS)
+            first.replace({"claims": claims(taken, registry, all_areas), "dependents": _dependents(taken)})
             first.replace({"owner_balances": balances(first.read("claims"))})
     return [feed.deliver(feed.read(), store, "owner_balances", update)]
 
 
 def _taken_areas(registry: Registry) -> DataFrame:
-    """The payable area of every shape that is taken, whether or not it has a record yet."""
+    """The lot and payable area of every shape that is taken, whether or not it has a record yet."""
     hits = shapes_hit(registry)
     footprints = current_shapes(registry.only("house"), whole_area().alias("area")).select(*PARCEL, lot(), "area")
     houses = skew_join(footprints, hits.where(is_house()).select(lot()).distinct(), ["lot"])
-    return hits.where(~is_house()).select(*PARCEL, "area").unionByName(houses.drop("lot"))
+    return hits.where(~is_house()).select(*PARCEL, lot(), "area").unionByName(houses)
+
+
+def _dependents(records: DataFrame) -> DataFrame:
+    """Each record under the change keys of the owner and of the type that it names."""
+    named = "stack(2, 'owner', owner_id, concat(kind, '_type'), type_code) AS (entity, record_key)"
+    return records.selectExpr(named, *PARCEL).where("record_key IS NOT NULL")
+
+
+def _naming(keys: DataFrame, release: Release) -> DataFrame:
+    """The parcels whose records have ever named an owner or a type among some distinct change keys."""
+    return skew_join(release.lookup("dependents", keys), keys, CHANGE_KEY).select(*PARCEL)
 
 
 def _advance(release: Release, registry: Registry, batch: DataFrame) -> tuple[Registry, DataFrame, DataFrame]:
-    """Log a batch. Returns the registry after it, the records it reaches, and removals for those it deletes."""
-    news = log_changes(release, batch)
-    state = ChangedRegistry.of(registry, materialize(release.read(APPLIED_CHANGES)), ATTRIBUTE_TABLES)
-    records = news.where(F.col("entity").isin(*KINDS)).selectExpr("entity AS kind", "record_key AS num", "op")
-    owners = news.where("entity = 'owner'").selectExpr("record_key AS owner_id", "op AS owner_op")
-    types = news.where("endswith(entity, '_type')").selectExpr(
-        "substring_index(entity, '_', 1) AS kind", "record_key AS type_code", "op AS type_op"
-    )
-    reached = (
-        state.records.join(records, PARCEL, "left")
-        .join(types, ["kind", "type_code"], "left")
-        .join(owners, "owner_id", "left")
-        .where("coalesce(op, type_op, owner_op) IS NOT NULL")
+    """Log a batch, and find the records that it reaches.
+
+    Returns a registry in which the owners and prices of those records are current, the records as
+    they are now, and removals for the records that the batch deletes.
+    """
+
+    def as_logged(opening: Registry, keys: DataFrame) -> Registry:
+        return ChangedRegistry.of(opening, release.lookup(APPLIED_CHANGES, keys), ATTRIBUTE_TABLES)
+
+    news, is_record = log_changes(release, batch), F.col("entity").isin(*KINDS)
+    changed = news.where(is_record).withColumnsRenamed(dict(zip(CHANGE_KEY, PARCEL)))
+    parcels = changed.select(*PARCEL).union(_naming(news.where(~is_record).select(*CHANGE_KEY), release))
+    records = as_logged(with_records_of(parcels, registry, release), parcels.toDF(*CHANGE_KEY)).records
+    reached, _ = in_parallel(
+        release.spark,
+        partial(materialize, records.join(parcels, PARCEL, "left_semi")),
+        partial(release.append, "dependents", _dependents(changed)),
     )
-    return state, reached, records.where("op = 'delete'").select(*PARCEL, F.lit(True).alias(REMOVED))
+    state = as_logged(with_owners_of(reached, registry, release), _dependents(reached).select(*CHANGE_KEY))
+    return state, reached, changed.where("op = 'delete'").select(*PARCEL, F.lit(True).alias(REMOVED))

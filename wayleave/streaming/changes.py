@@ -55,9 +55,9 @@ def follow_change_bursts(feed: Feed, store: Store) -> list[StreamingQuery]:
 
     def update(release: Release, batch: DataFrame) -> None:
         touched = release.append("record_changes", batch).select(*PARCEL).distinct()
-        bursts = change_bursts(skew_join(release.read("record_changes"), touched, PARCEL))
+        bursts = change_bursts(skew_join(release.lookup("record_changes", touched), touched, PARCEL))
         if "change_bursts" in release:
-            earlier = release.read("change_bursts").join(touched, PARCEL, "left_semi").select(*key)
+            earlier = release.lookup("change_bursts", touched).join(touched, PARCEL, "left_semi").select(*key)
             bursts = bursts.join(earlier, key, "full").withColumn(REMOVED, F.isnull("last_at"))
         release.upsert("change_bursts", bursts, key)
 

@@ -1,15 +1,19 @@
-"""Takings kept current as field outlines come in, or as road sections are released."""
+"""Takings kept current as field outlines come in, or as road sections are released.
 
+Both streams store the rest of the registry when they first start, and each batch looks up its share of it.
+"""
+
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayleave.functions.geometry import whole_area
 from wayleave.operators.cover import gather
 from wayleave.operators.frames import skew_join, stack
-from wayleave.operators.grid import CELL, CELL_SIZE, with_cells
+from wayleave.operators.grid import CELL, CELL_SIZE, is_large, with_cells
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import summed_area
 from wayleave.plans.corridor import distinct_strips, planned_corridor, road_edges
@@ -19,21 +23,31 @@ from wayleave.session import in_parallel, materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.store import REMOVED, Release, Store
 from wayleave.streaming.feed import Feed
+from wayleave.streaming.opening import opening_tables, with_owners_of, with_records_of
+
+# Shapes are stored by square map sheets of so many cells a side.
+SHEET_CELLS = 16
 
 
 def follow_field_outlines(registry: Registry, feed: Feed, store: Store) -> list[StreamingQuery]:
     """Keep `field_takings` for a feed of field outlines. Only a number's highest gid so far is valued."""
     fields = registry.only("field")
-    corridor = planned_corridor(fields)
+    if "corridor_cells" not in store.snapshot():
+        store.publish(opening_tables(fields) | {"corridor_cells": planned_corridor(fields).placed})
+    corridor = gather(store.read("corridor_cells"))
 
     def value(release: Release, arrived: DataFrame) -> None:
         news = latest(arrived.select("num", "gid", "district", "geom"), ["num"], ["gid"])
         if "field_outlines" in release:
-            standing = release.read("field_outlines").selectExpr("num", "gid AS standing")
+            standing = release.lookup("field_outlines", news.select("num")).selectExpr("num", "gid AS standing")
             news = news.join(standing, "num", "left").where("standing IS NULL OR gid > standing").drop("standing")
         news = release.upsert("field_outlines", news, ["num"])
-        hits = corridor.intersect(news.select(F.lit("field").alias("kind"), "num", "gid", "district", shape()))
-        valued = registers(fields, hits).select("num", "owner_id", "area", "area_money", "sum_money")
+        shapes = news.select(F.lit("field").alias("kind"), "num", "gid", "district", shape())
+        cells = with_cells(shapes, "shape", extent=corridor.extent).select(*CELL)
+        hits = replace(corridor, placed=release.lookup("corridor_cells", cells)).intersect(shapes)
+        known = with_records_of(shapes, fields, release)
+        known = with_owners_of(known.records.join(shapes, PARCEL, "left_semi"), known, release)
+        valued = registers(known, hits).select("num", "owner_id", "area", "area_money", "sum_money")
         outcome = news.select("num", "gid").join(valued, "num", "left").withColumn(REMOVED, F.isnull("area"))
         release.upsert("field_takings", outcome, ["num"])
 
@@ -50,14 +64,13 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
     """Keep `road_takings` for a feed of road sections. A batch adds only ground that no earlier one took."""
 
     def take(release: Release, roads: DataFrame) -> None:
-        if "road_takings" not in release:
-            released = release.append("released_roads", roads)
-            gains = _gains(registry, release.read("mapped_shapes"), released, earlier=released.where("false"))
-        else:
-            earlier = release.read("released_roads")
-            released = release.append("released_roads", roads.join(earlier, "gid", "left_anti"))
-            gains = _gains(registry, release.read("mapped_shapes"), released, earlier)
-            gains = _added_to(gains, release.read("road_takings"))
+        if "released_roads" in release:
+            roads = roads.join(release.lookup("released_roads", roads.select("gid")), "gid", "left_anti")
+        strips = distinct_strips(release.append("released_roads", roads))
+        new = with_cells(road_edges(strips, F.col("gid").alias("road_gid"), "copies"), "patch")
+        gains = _gains(release, release.append("released_cells", new.withColumn("release", F.lit(release.number))))
+        if "road_takings" in release:
+            gains = _added_to(gains, release.lookup("road_takings", gains.select(*PARCEL)))
         release.upsert("road_takings", gains, PARCEL)
 
     def update(release: Release, batch: DataFrame) -> None:
@@ -66,40 +79,54 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
         in_parallel(store.spark, quarantine, partial(take, release, usable_roads(batch)))
 
     if "mapped_shapes" not in store.snapshot():
-        footprint = F.when(is_house(), whole_area()).alias("footprint")
-        # Stored from west to east, so that a batch reads only the files whose range its roads reach.
-        shapes = current_shapes(registry, footprint, shape()).orderBy("shape.ax")
-        store.publish({"mapped_shapes": shapes})
+        houses = registry.only("house")
+        footprints = current_shapes(houses, whole_area().alias("footprint")).select(*PARCEL, "footprint")
+        units = houses.records.select(*PARCEL, lot()).join(footprints, PARCEL, "left")
+        shapes = current_shapes(registry, shape()).select(*PARCEL, "shape", *map(_sheet_of_shape, "xy"))
+        store.publish({"mapped_shapes": shapes, "house_units": units})
     return [feed.deliver(feed.read(), store, "road_takings", update)]
 
 
-def _gains(registry: Registry, shapes: DataFrame, released: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The takings that newly released roads meet: how many of them do, and the new land or the footprint.
+def _gains(release: Release, new: DataFrame) -> DataFrame:
+    """The takings that the release's `new` patches meet: how many roads do, and the new land or the footprint.
 
     One pass measures each new strip by itself (`sign` 0) and, in the cells of those strips, the
     corridor with them (1) and without them (-1). The signed sum of the areas is the new land.
     Copies of a strip are measured once and counted by their number.
     """
-    new = with_cells(road_edges(distinct_strips(released), F.col("gid").alias("road_gid"), "copies"), "patch")
-    old = skew_join(with_cells(road_edges(earlier), "patch"), new.select(*CELL).distinct(), CELL)
-    signed = [(new, [0]), (new.drop("road_gid", "copies"), [1]), (old, [1, -1])]
+    cells = new.select(*CELL).distinct()
+    earlier = release.lookup("released_cells", cells).where(F.col("release") < release.number)
+    old = skew_join(earlier.select(*CELL, "patch"), cells, CELL)
+    signed = [(new, [0]), (new.select(*CELL, "patch"), [1]), (old, [1, -1])]
     placed = materialize(stack(patches.withColumn("sign", F.explode(F.lit(signs))) for patches, signs in signed))
-    west, east = placed.agg((F.min("cell_x") - 1) * CELL_SIZE, (F.max("cell_x") + 2) * CELL_SIZE).first()
-    within_reach = shapes.where((F.col("shape.bx") >= west) & (F.col("shape.ax") <= east))
     met = materialize(
         gather(placed, ["sign", "road_gid", "copies"])
-        .intersect(within_reach.select(*PARCEL, "shape"))
+        .intersect(release.lookup("mapped_shapes", _sheets_reaching(cells)).select(*PARCEL, "shape"))
         .groupBy("kind", lot(), "road_gid", "copies")
         .agg(F.sum(F.col("sign") * F.col("area")).alias("area"))
         .groupBy("kind", "lot")
         .agg(summed_area("area").alias("area"), F.sum("copies").alias("sections"))
         .where("sections > 0")
     )
-    units = skew_join(registry.only("house").records.withColumn("lot", lot()), met, ["kind", "lot"])
-    houses = units.join(shapes, PARCEL, "left").select(*PARCEL, "footprint", "sections")
+    units = release.lookup("house_units", met.where(is_house()).select("lot"))
+    houses = skew_join(units, met, ["kind", "lot"]).select(*PARCEL, "footprint", "sections")
     return met.where(~is_house()).withColumnRenamed("lot", "num").union(houses)
 
 
+def _sheet_of_shape(axis: str) -> Column:
+    """The sheet of the least corner of a shape's box. A shape larger than a sheet has none."""
+    side = SHEET_CELLS * CELL_SIZE
+    return F.when(~is_large("shape", side), F.floor(F.col(f"shape.a{axis}") / side)).alias(f"sheet_{axis}")
+
+
+def _sheets_reaching(cells: DataFrame) -> DataFrame:
+    """The sheets whose shapes may reach some cells, and the null of the shapes without a sheet."""
+    for axis in "xy":
+        first, last = (F.floor((F.col(f"cell_{axis}") + step) / SHEET_CELLS) for step in (-SHEET_CELLS - 1, 1))
+        cells = cells.withColumn(f"sheet_{axis}", F.explode(F.sequence(first, last)))
+    return cells.selectExpr("stack(2, sheet_x, sheet_y, NULL, NULL) AS (sheet_x, sheet_y)")
+
+
 def _added_to(gains: DataFrame, takings: DataFrame) -> DataFrame:
     so_far = takings.selectExpr(*PARCEL, "area AS old_area", "sections AS old_sections")
     return gains.join(so_far, PARCEL, "left").selectExpr(
