@@ -1,5 +1,6 @@
 """What the batch jobs publish, refuse and repeat."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.village import OWNERS, ROADS, VILLAGE, centre_line, plot
 from wayleave.cli import main
 from wayleave.jobs import compensation, loading, updates
+from wayleave.operators.cover import Cover
 from wayleave.plans.changes import apply_changes
 from wayleave.plans.roads import corridor_tiles, strip_measures
 from wayleave.queries import catalogue
@@ -188,3 +190,15 @@ def test_the_command_line_lists_and_writes_queries(spark, village, village_world
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
     main(["query", "shape_measures", village, str(tmp_path / "measures")])
     assert pq.read_table(tmp_path / "measures").num_rows == len(village_world.shapes)
+
+
+@pytest.mark.parametrize("kind", ["field", "house"])
+def test_revaluing_needs_no_corridor_and_equals_a_whole_job(kind, registry, store, monkeypatch):
+    changed = apply_changes(registry, ATTRIBUTE_TABLES)
+    expected = compensation.run_job(kind, changed, store)
+    compensation.compensate(registry, store, kind)
+    monkeypatch.delattr(Cover, "near")
+    compensation.revalue(changed, store, kind)
+    for table in (f"{kind}_{suffix}" for suffix in ("all", "fault", "violations", "set_aside")):
+        revalued, whole = (Counter(tuples(source.read(table).drop("geom"))) for source in (store, expected))
+        assert revalued == whole

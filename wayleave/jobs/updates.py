@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.jobs.compensation import (
-    compensate,
     compensate_all,
     fault_table,
     register_table,
+    revalue,
     stacked,
     stored_hits,
     write_findings,
@@ -26,7 +26,6 @@ from wayleave.plans.changes import (
     newer_than,
     valid_changes,
 )
-from wayleave.plans.corridor import planned_corridor
 from wayleave.plans.layers import checked
 from wayleave.plans.registers import register_columns
 from wayleave.session import in_parallel
@@ -50,7 +49,7 @@ def log_changes(release: Release, changes: DataFrame) -> DataFrame:
     """
     news = last_changes(valid_changes(changes, ATTRIBUTE_TABLES)).drop("received_at", "route", "width", "geom")
     if APPLIED_CHANGES in release:
-        news = newer_than(news, release.read(APPLIED_CHANGES))
+        news = newer_than(news, release.lookup(APPLIED_CHANGES, news.select(*CHANGE_KEY)))
     return release.upsert(APPLIED_CHANGES, news, CHANGE_KEY)
 
 
@@ -94,6 +93,7 @@ def rehearse_republish(registry: Registry, store: Store) -> DataFrame:
     """A recovery drill: publish, republish at the feed's new prices with a stop halfway, and restart.
 
     The stop comes when the field job has finished and the pond job has written but not published.
+    Prices move no border, so the second run values the stored takings.
     Returns what a reader of each register saw after the first run, the stop and the restart.
     """
 
@@ -105,13 +105,13 @@ def rehearse_republish(registry: Registry, store: Store) -> DataFrame:
     seen = {"first": store.snapshot()}
 
     repriced = apply_changes(registry, tuple(PRICE_LISTS.values()))
-    job = partial(compensate, repriced, store, corridor=planned_corridor(repriced), run_id="new prices")
+    job = partial(revalue, repriced, store, run_id="new prices")
     with suppress(_PlannedStop):
         for kind in KINDS:
             job(kind, approve=stop if kind == "pond" else None)
     seen["stopped"] = store.snapshot()
 
-    compensate_all(repriced, store, run_id="new prices")
+    in_parallel(store.spark, *(partial(job, kind) for kind in KINDS))
     seen["restarted"] = store.snapshot()
     return stack(
         published.read(f"{kind}_all").selectExpr(
