@@ -6,9 +6,11 @@ from pyspark.sql.types import ArrayType
 
 from wayleave.kernels.measures import Area, Crossings, Measure, Meets, Outline, measure_batch
 
-__all__ = ["Area", "Crossings", "Meets", "Outline", "overlay", "summed_area"]
+__all__ = ["Area", "Crossings", "Meets", "Outline", "at_most", "overlay", "summed_area"]
 
 _AREA_DECIMALS = 9
+# Two measurements of the same ground differ by less than so many square metres plus this share of it.
+_NOISE, _NOISE_SHARE = 1e-4, 1e-8
 
 
 def overlay(rows: DataFrame, window: Column, **measures: Measure) -> DataFrame:
@@ -35,3 +37,8 @@ def overlay(rows: DataFrame, window: Column, **measures: Measure) -> DataFrame:
 def summed_area(area: Column | str) -> Column:
     """Add up areas measured cell by cell, without the last-digit noise of the order of addition."""
     return F.round(F.coalesce(F.sum(area), F.lit(0.0)), _AREA_DECIMALS)
+
+
+def at_most(area: Column, bound: Column) -> Column:
+    """An area that can't exceed `bound`, rid of an excess that is rounding noise. A larger one stays to be seen."""
+    return F.when((area - bound).between(0, _NOISE + _NOISE_SHARE * bound), bound).otherwise(area)

@@ -13,7 +13,7 @@ from wayleave.operators.components import label_components, links_by_key
 from wayleave.operators.cover import gather
 from wayleave.operators.distances import nearest_sources
 from wayleave.operators.frames import skew_join
-from wayleave.operators.overlay import summed_area
+from wayleave.operators.overlay import at_most, summed_area
 from wayleave.operators.seams import connected_portions
 from wayleave.plans.corridor import SMALLEST_PIECE, planned_corridor, shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes, only_current, outlines, shape
@@ -63,7 +63,7 @@ def taken_land(registry: Registry) -> DataFrame:
     return (
         billed.join(dissolved, "owner_id", "left")
         .fillna(0, ["dissolved_area", "pieces"])
-        .withColumn("dissolved_area", F.least("dissolved_area", "billed_area"))
+        .withColumn("dissolved_area", at_most(F.col("dissolved_area"), F.col("billed_area")))
     )
 
 

@@ -9,7 +9,7 @@ from wayleave.functions.patches import common_box, region, region_box
 from wayleave.operators.frames import skew_join, spread
 from wayleave.operators.grid import CELL, overlapping_boxes, shape_window, with_cells
 from wayleave.operators.ordering import top
-from wayleave.operators.overlay import Area, Crossings, Outline, overlay, summed_area
+from wayleave.operators.overlay import Area, Crossings, Outline, at_most, overlay, summed_area
 from wayleave.plans.corridor import SMALLEST_PIECE, piece_areas, planned_corridor
 from wayleave.plans.layers import PARCEL, current_shapes, only_current, outlines, resurveyed, shape
 from wayleave.plans.registers import record_prices
@@ -78,7 +78,7 @@ def shape_overlaps(registry: Registry) -> DataFrame:
         .groupBy(*(F.col(f"id_{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in PARCEL))
         .agg(summed_area("area").alias("area"), summed_area("corridor_area").alias("corridor_area"))
         .where(F.col("area") >= SMALLEST_PIECE)
-        .withColumn("corridor_area", F.least("area", "corridor_area"))
+        .withColumn("corridor_area", at_most(F.col("corridor_area"), F.col("area")))
     )
 
 

@@ -12,7 +12,7 @@ from wayleave.operators.components import label_components, links_by_key
 from wayleave.operators.cover import Cover, gather
 from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.grid import CELL, cell_box, overlapping_boxes
-from wayleave.operators.overlay import Area, Meets, Outline, overlay, summed_area
+from wayleave.operators.overlay import Area, Meets, Outline, at_most, overlay, summed_area
 from wayleave.plans.corridor import SMALLEST_PIECE, corridor_of, road_edges, single_strips
 from wayleave.plans.layers import PARCEL, only_current, outlines, shape, usable_roads
 from wayleave.session import materialize
@@ -53,7 +53,7 @@ def corridor_tiles(registry: Registry) -> DataFrame:
         .select(
             F.col("cell_x").alias("tile_x"),
             F.col("cell_y").alias("tile_y"),
-            F.least("area", "strip_area", F.lit(TILE_SIZE**2)).alias("area"),
+            at_most(F.col("area"), F.least("strip_area", F.lit(TILE_SIZE**2))).alias("area"),
             "strip_area",
             multipolygon("polygons").alias("geom"),
         )
@@ -68,7 +68,7 @@ def corridor_area(registry: Registry) -> DataFrame:
     return (
         stack([united, separate])
         .agg(summed_area("area").alias("area"), summed_area("strip_area").alias("strip_area"))
-        .withColumn("overlap_area", F.greatest(F.col("strip_area") - F.col("area"), F.lit(0.0)))
+        .withColumn("overlap_area", F.col("strip_area") - at_most(F.col("area"), F.col("strip_area")))
     )
 
 
@@ -86,15 +86,16 @@ def road_overlaps(registry: Registry) -> DataFrame:
     )
     sections = _strip_areas(strips).join(roads.selectExpr("gid AS road_gid", "route"), "road_gid")
     sections = materialize(sections.select("road_gid", F.struct("area", "route")))
+    smaller = F.least("a.area", "b.area")
     return (
         shared.join(sections.toDF("gid_a", "a"), "gid_a")
         .join(sections.toDF("gid_b", "b"), "gid_b")
-        .selectExpr(
+        .select(
             "gid_a",
             "gid_b",
             "area",
-            "least(area / least(a.area, b.area), 1D) AS share",
-            "(a.route = b.route) IS TRUE AS same_route",
+            (at_most(F.col("area"), smaller) / smaller).alias("share"),
+            F.expr("(a.route = b.route) IS TRUE AS same_route"),
         )
     )
 
