@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.patches import PATCH, capsule_patch, convex_polygons, region_patch
 from tests.village import box, ring
 from wayleave.operators import clustering, components, cover, distances, grid, ordering, paths
-from wayleave.operators.overlay import Area, overlay
+from wayleave.operators.overlay import Area, at_most, overlay
 from wayleave.operators.seams import connected_portions
 
 
@@ -152,6 +152,22 @@ def test_paths_cross_blocks_and_free_cells(spark, monkeypatch, draw):
         assert path_cost == cheapest_cost(lambda cell: costs.get(cell, 20.0), *trips[name], margin=2)
 
 
+def test_the_legs_of_a_winding_path_are_traced_in_two_passes(spark, monkeypatch):
+    monkeypatch.setattr(paths, "BLOCK_SIDE", 3)
+    answers, search = [], paths._search
+    monkeypatch.setattr(paths, "_search", lambda *given: answers.append(given[2].__name__) or search(*given))
+    lane = [(x, 0) for x in range(4)] + [(3, 1), (3, 2), (2, 2), (1, 2), (1, 3), (1, 4), (2, 4), (3, 4), (4, 4)]
+    trips = spark.createDataFrame([(1, 0, 0, 4, 4)], "id int, start_x long, start_y long, end_x long, end_y long")
+    costs = spark.createDataFrame([(*cell, 0.5) for cell in lane], "x long, y long, cost double")
+    [(_, path_cost, cells)] = tuples(paths.cheapest_paths(trips, costs, margin=0, default_cost=100.0))
+    assert (path_cost, list(cells), answers.count("leg")) == (len(lane) / 2, lane, 2)
+
+
+def test_only_rounding_noise_is_taken_off_a_bounded_area(spark):
+    areas = spark.createDataFrame([(99.0,), (100.000001,), (100.01,), (None,)], "area double")
+    assert tuples(areas.select(at_most(F.col("area"), F.lit(100.0)))) == [(99.0,), (100.0,), (100.01,), (None,)]
+
+
 @pytest.mark.parametrize("scattered, piled", [(900, 450), (2, 400)])
 def test_sites_are_nearest_and_settled(spark, monkeypatch, draw, scattered, piled):
     monkeypatch.setattr(clustering, "SITES_PER_BLOCK", 10)

@@ -54,12 +54,12 @@ class BlockSearch:
         held = (cost_x >= block["x0"]) & (cost_x <= block["x1"]) & (cost_y >= block["y0"]) & (cost_y <= block["y1"])
         self._cost = np.full(len(self._inside), block["default_cost"], np.float64)
         self._cost[self._cell(cost_x[held], cost_y[held])] = cost[held]
-        # Per cell: what the cheapest way has spent on arriving there, its steps, and the cell before.
+        # Per cell: what the cheapest way has spent on arriving there, its steps, the cell before, and its gate.
         self._spent = np.full(len(self._inside), np.inf)
-        self._steps, self._before = np.zeros((2, len(self._inside)), np.int64)
+        self._steps, self._before, self._entry = np.zeros((3, len(self._inside)), np.int64)
         gates = {name: np.array([gate[name] for gate in block["gates"]]) for name in block["gates"][0]}
         opened = self._cell(gates["x"], gates["y"])
-        self._spent[opened], self._steps[opened] = gates["spent"], gates["steps"]
+        self._spent[opened], self._steps[opened], self._entry[opened] = gates["spent"], gates["steps"], opened
         self._before[opened] = self._cell(gates["from_x"], gates["from_y"])
         while len(opened):
             cheap = self._spent[opened] <= np.median(self._spent[opened])
@@ -67,19 +67,20 @@ class BlockSearch:
             opened = np.unique(np.concatenate([opened[~cheap], *reached]))
 
     def offers(self) -> list[dict]:
-        """The cheapest ways to the cells just outside the block."""
+        """The cheapest ways to the cells just outside the block, each with the gate by which it entered."""
         rim = np.flatnonzero(~self._inside & np.isfinite(self._spent))
         columns = (*self._place(rim), self._spent[rim], self._steps[rim], *self._place(self._before[rim]))
-        return pa.table(list(columns), ["x", "y", "spent", "steps", "from_x", "from_y"]).to_pylist()
+        names = ["x", "y", "spent", "steps", "from_x", "from_y", "entry_x", "entry_y"]
+        return pa.table([*columns, *self._place(self._entry[rim])], names).to_pylist()
 
     def leg(self) -> list[dict]:
-        """The cells from a gate to the block's target, and where that gate was entered from."""
+        """The cells from a gate to the block's target, the steps before that gate, and the cost up to the target."""
         way = [self._cell(self._block["target_x"], self._block["target_y"])]
         while self._steps[way[-1]] and self._inside[self._before[way[-1]]]:
             way.append(self._before[way[-1]])
         cells = pa.table(list(self._place(np.array(way[::-1]))), ["cell_x", "cell_y"]).to_pylist()
-        spent, (x, y) = self._spent[way[0]] + self._cost[way[0]], self._place(self._before[way[-1]])
-        return [{"spent": spent, "steps": self._steps[way[-1]], "from_x": x, "from_y": y, "cells": cells}]
+        spent = self._spent[way[0]] + self._cost[way[0]]
+        return [{"depth": self._block["depth"], "spent": spent, "steps": self._steps[way[-1]], "cells": cells}]
 
     def _relax(self, cells: np.ndarray, move: int) -> np.ndarray:
         """Step from the cells in one direction; return the cells of the block whose way that improves."""
@@ -87,6 +88,7 @@ class BlockSearch:
         better = (spent < self._spent[to]) | (spent == self._spent[to]) & (steps < self._steps[to])
         to = to[better]
         self._spent[to], self._steps[to], self._before[to] = spent[better], steps[better], cells[better]
+        self._entry[to] = self._entry[cells[better]]
         return to[self._inside[to]]
 
     def _cell(self, x, y):

@@ -1,8 +1,9 @@
 """Cheapest paths across a map of cell costs, each within a box of its own.
 
 A box is cut into blocks that fit a task. Blocks tell each other the cheapest known way to the
-cells along their borders, the *gates*, until nothing improves; then each path is traced back from
-its end, one block per pass. A box that fits one block needs only that last step, once.
+cells along their borders, the *gates*, until nothing improves. Each gate knows the gate before it,
+so the gates of a path are found by pointer doubling, and the legs between them are traced side by
+side. A box that fits one block has only its last leg, and is searched once.
 """
 
 from collections.abc import Callable
@@ -22,8 +23,10 @@ BLOCK_SIDE = 512
 _CHUNK_SIDE = 16
 _BLOCK = ["trip", "block"]
 _COSTS = ("cost_x", "cost_y", "cost")
-_GATE = "x bigint, y bigint, spent double, steps bigint, from_x bigint, from_y bigint"
-_LEG = "spent double, steps bigint, from_x bigint, from_y bigint, cells array<struct<cell_x:bigint,cell_y:bigint>>"
+_PLACE = ["trip", "x", "y"]
+_WAY = ["x", "y", "spent", "steps", "from_x", "from_y", "entry_x", "entry_y"]
+_GATE = ", ".join(f"{name} {'double' if name == 'spent' else 'bigint'}" for name in _WAY)
+_LEG = "depth bigint, spent double, steps bigint, cells array<struct<cell_x:bigint,cell_y:bigint>>"
 
 
 def cheapest_paths(trips: DataFrame, costs: DataFrame, margin: int, default_cost: float) -> DataFrame:
@@ -35,22 +38,19 @@ def cheapest_paths(trips: DataFrame, costs: DataFrame, margin: int, default_cost
     """
     trips = materialize(_boxed(trips, margin))
     blocks = materialize(_blocks(trips, costs)).withColumn("default_cost", F.lit(default_cost))
-    starts = trips.selectExpr(
-        "trip", "start_x AS x", "start_y AS y", "0D AS spent", "0L AS steps", "start_x AS from_x", "start_y AS from_y"
-    )
+    at_start = (f"start_{axis} AS {place}{axis}" for place in ("", "from_", "entry_") for axis in "xy")
+    starts = trips.selectExpr("trip", *at_start, "0D AS spent", "0L AS steps")
     gates = _settle_gates(blocks, starts.withColumn("block", _block_of("x", "y")))
 
-    legs = []
-    targets = trips.selectExpr("trip", "end_x AS target_x", "end_y AS target_y")
-    while not legs or not targets.isEmpty():
-        wanted = targets.withColumn("block", _block_of("target_x", "target_y"))
-        legs.append(materialize(_search(blocks, gates, wanted, BlockSearch.leg, _LEG)))
-        targets = legs[-1].where("steps > 0").selectExpr("trip", "from_x AS target_x", "from_y AS target_y")
-    in_order = F.sort_array(F.collect_list(F.struct("steps", "cells")))
-    return (
-        stack(legs)
-        .groupBy(F.col("trip.id").alias("id"))
-        .agg(F.max("spent").alias("path_cost"), F.flatten(in_order["cells"]).alias("cells"))
+    ends = trips.selectExpr("trip", "end_x AS target_x", "end_y AS target_y", "0L AS depth")
+    ends = ends.withColumn("block", _block_of("target_x", "target_y"))
+    legs = materialize(_search(blocks, gates.join(ends, _BLOCK), BlockSearch.leg, _LEG))
+    last_gates = legs.where("steps > 0").selectExpr("trip", "cells[0].cell_x AS x", "cells[0].cell_y AS y", "depth")
+    if not last_gates.isEmpty():
+        legs = legs.union(_search(blocks, _earlier_legs(gates, last_gates), BlockSearch.leg, _LEG))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "cells")), asc=False)
+    return legs.groupBy(F.col("trip.id").alias("id")).agg(
+        F.min_by("spent", "depth").alias("path_cost"), F.flatten(in_order["cells"]).alias("cells")
     )
 
 
@@ -96,23 +96,44 @@ def _settle_gates(blocks: DataFrame, gates: DataFrame) -> DataFrame:
     active = gates.where("trip.x1 - trip.x0 >= trip.width OR trip.y1 - trip.y0 >= trip.height").select(*_BLOCK)
     while not active.isEmpty():
         offers = (
-            _search(blocks, gates, active, BlockSearch.offers, _GATE)
+            _search(blocks, gates.join(active, _BLOCK), BlockSearch.offers, _GATE)
             .where("x BETWEEN trip.x0 AND trip.x1 AND y BETWEEN trip.y0 AND trip.y1")
             .withColumns({"block": _block_of("x", "y"), "is_news": F.lit(True)})
         )
         candidates = gates.withColumn("is_news", F.lit(False)).unionByName(offers)
         cheapest_first = [F.asc(name) for name in ("spent", "steps", "is_news", "from_x", "from_y")]
-        gates = materialize(top(candidates, ["trip", "x", "y"], cheapest_first, 1, "place").drop("place"))
-        active = gates.where("is_news").select(*_BLOCK).distinct()
+        best = materialize(top(candidates, _PLACE, cheapest_first, 1, "place").drop("place"))
+        gates, active = best.drop("is_news"), best.where("is_news").select(*_BLOCK).distinct()
     return gates
 
 
+def _earlier_legs(gates: DataFrame, crossed: DataFrame) -> DataFrame:
+    """The gate, the target and the `depth` of every leg before the `crossed` gates, counted from the path's end.
+
+    Each pass doubles both the gates known of a path and the distance that a jump goes back.
+    """
+    entered = gates.where("steps > 0")
+    jumps, stride = entered.selectExpr(*_PLACE, "entry_x AS to_x", "entry_y AS to_y"), 1
+    while True:
+        further = crossed.join(jumps, _PLACE).selectExpr("trip", "to_x AS x", "to_y AS y", f"depth + {stride} AS depth")
+        further = materialize(further)
+        if further.isEmpty():
+            break
+        crossed, stride = crossed.union(further), 2 * stride
+        halfway = jumps.selectExpr("trip", "x AS own_x", "y AS own_y", "to_x AS x", "to_y AS y")
+        jumps = materialize(halfway.join(jumps, _PLACE).selectExpr("trip", "own_x AS x", "own_y AS y", "to_x", "to_y"))
+    ends = ("entry_x AS x", "entry_y AS y", "from_x AS target_x", "from_y AS target_y")
+    return crossed.join(entered, _PLACE).selectExpr("trip", *ends, "depth + 1 AS depth").join(gates, _PLACE)
+
+
 def _search(
-    blocks: DataFrame, gates: DataFrame, wanted: DataFrame, answer: Callable[[BlockSearch], list[dict]], columns: str
+    blocks: DataFrame, gates: DataFrame, answer: Callable[[BlockSearch], list[dict]], columns: str
 ) -> DataFrame:
-    """Search each wanted block from its gates, and return the rows of `answer` with their trip."""
-    gate = F.struct("x", "y", "spent", "steps", "from_x", "from_y")
-    entered = gates.join(wanted, _BLOCK).groupBy(*wanted.columns).agg(F.collect_list(gate).alias("gates"))
+    """Search blocks from the given gates, and return the rows of `answer` with their trip.
+
+    Further columns of `gates` tell apart several searches of one block.
+    """
+    entered = gates.groupBy(*gates.drop(*_WAY).columns).agg(F.collect_list(F.struct(*_WAY)).alias("gates"))
     work = spread(blocks.join(entered.hint("merge"), _BLOCK), *_BLOCK).select("*", "block.*")
     schema = StructType.fromDDL(f"trip {dict(blocks.dtypes)['trip']}, {columns}")
     arrow_schema = to_arrow_schema(schema)
