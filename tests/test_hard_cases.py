@@ -9,7 +9,7 @@ import pytest
 from tests.compare import tuples
 from tests.village import box, centre_line, outline, plot, ring
 from wayleave.jobs.compensation import compensate
-from wayleave.plans import estimates, layers, repair
+from wayleave.plans import estimates, layers, parcels, repair
 from wayleave.plans.changes import apply_changes
 from wayleave.plans.corridor import distinct_strips, section_hits
 from wayleave.plans.faults import record_faults
@@ -115,3 +115,21 @@ def test_planted_claims_lead_the_scores(spark, data_dir):
     assert sum(row.owner_id == farm for row in scored[:50]) <= 12
     signs = next(row.signs for row in scored if (row.kind, row.num) == ("field", sold.num))
     assert "transferred_to_larger_household" in signs and "household_enlarged" not in signs
+
+
+def test_a_pile_of_near_copies_is_repaired_without_forming_its_pairs(spark, make_tables, monkeypatch):
+    size, overlaid, overlay = 70, [], repair.overlay
+
+    def counted(rows, window, **measures):
+        overlaid.append(rows.count())
+        return overlay(rows, window, **measures)
+
+    monkeypatch.setattr(repair, "SHAPES_PAIRED_PER_CELL", 8)
+    for module in (repair, parcels):
+        monkeypatch.setattr(module, "overlay", counted)
+    pile = [(f"pile-{n}", plot(20 + n / 4, 20 + n / 4, 60 + n / 4, 60 + n / 4)) for n in range(size)]
+    fields = layer(*pile, ("first", plot(520, 20, 540, 40)), ("second", plot(530, 30, 550, 50)))
+    repaired = repair.repair_layers(Registry.open(spark, make_tables({"field_geom": fields})))
+    expected = {num: 40**2 - 39.75**2 for num, _ in pile} | {"pile-0": 1600, "first": 400, "second": 300}
+    assert dict(tuples(repaired.select("num", "area"))) == pytest.approx(expected)
+    assert sum(overlaid) < 5 * size

@@ -58,12 +58,13 @@ def self_crossing_shapes(registry: Registry) -> DataFrame:
     return overlay(doubtful, region_box("shape"), region_area=Area("shape"))
 
 
-def shared_ground(shapes: DataFrame) -> DataFrame:
-    """Per cell and pair of regions that overlap there: `id_a`, `id_b`, `area` and the ground as `shape`.
+def placed_shapes(shapes: DataFrame) -> DataFrame:
+    """The sortable `id` and the region `shape` of each row in each of its cells, with its `box` there."""
+    return materialize(with_cells(shapes.select("id", "shape"), "shape").withColumn("box", shape_window()))
 
-    `shapes` has a sortable `id` and a `shape`.
-    """
-    placed = materialize(with_cells(shapes.select("id", "shape"), "shape").withColumn("box", shape_window()))
+
+def shared_ground(placed: DataFrame) -> DataFrame:
+    """Per cell and pair of `placed_shapes` that overlap there: `id_a`, `id_b`, `area` and the ground as `shape`."""
     both = ("shape_a", "shape_b")
     measured = overlay(overlapping_boxes(placed), F.col("common"), area=Area(*both), polygons=Outline(*both))
     return measured.where("size(polygons) > 0").select(*CELL, "id_a", "id_b", "area", region("polygons").alias("shape"))
@@ -71,7 +72,7 @@ def shared_ground(shapes: DataFrame) -> DataFrame:
 
 def shape_overlaps(registry: Registry) -> DataFrame:
     """Pairs of current shapes that share a square metre or more, and how much of that the corridor takes."""
-    shared = shared_ground(current_shapes(registry, shape()).withColumn("id", F.struct(*PARCEL)))
+    shared = shared_ground(placed_shapes(current_shapes(registry, shape()).withColumn("id", F.struct(*PARCEL))))
     under_roads = planned_corridor(registry).attach(shared, "corridor", shape_window())
     return (
         overlay(under_roads, shape_window(), corridor_area=Area("shape", "corridor"))

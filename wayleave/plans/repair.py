@@ -21,16 +21,18 @@ from wayleave.functions.patches import SLACK, capsule, region, region_box
 from wayleave.operators.cover import gather
 from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.grid import CELL, with_cells
-from wayleave.operators.ordering import latest
+from wayleave.operators.ordering import SlicedWindow, latest, position
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay
 from wayleave.plans.layers import PARCEL
-from wayleave.plans.parcels import shared_ground
+from wayleave.plans.parcels import placed_shapes, shared_ground
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import OUTLINE
 
 SNAP_DISTANCE = 0.05
 SPIKE_DEGREES = 1.0
+# The shapes of a fuller cell are overlaid with unions of the earlier ones instead of pair by pair.
+SHAPES_PAIRED_PER_CELL = 512
 _SEARCH_CELL = 20 * SNAP_DISTANCE
 _EDGE_CELL = 25.0
 _PRECEDENCE = ("house", "pond", "field")
@@ -183,11 +185,39 @@ def _later_copies(shapes: DataFrame) -> DataFrame:
 
 def _yielded_ground(shapes: DataFrame) -> DataFrame:
     """Per `id`, the ground that shapes of lesser id cover too, as `lost`: one patch per cell."""
-    shared = materialize(shared_ground(shapes).select(F.col("id_b").alias("id"), *CELL, F.col("shape").alias("patch")))
+    placed, piled = placed_shapes(shapes), []
+    crowded = placed.groupBy(*CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > SHAPES_PAIRED_PER_CELL)
+    if not crowded.isEmpty():
+        piled.append(_under_earlier_shapes(skew_join(placed, crowded, CELL)))
+        placed = skew_join(placed, crowded, CELL, "left_anti")
+    shared = materialize(stack([shared_ground(placed).selectExpr("id_b AS id", *CELL, "shape AS patch"), *piled]))
     united = gather(shared, ["id"]).dissolve(polygons=Outline("cover")).where("size(polygons) > 0")
     return united.groupBy("id").agg(F.collect_list(region("polygons")).alias("lost"))
 
 
+def _under_earlier_shapes(placed: DataFrame) -> DataFrame:
+    """Per `id` and cell, patches of the ground that shapes of lesser id cover, in n log n overlays for a `crowd` of n.
+
+    A cell's shapes are ranked, and the ranks halved again and again. A shape in the later half of a range
+    meets the union of the earlier half, and these halves together are exactly the shapes before it.
+    """
+    by_id, keys = SlicedWindow(list(CELL), ["id"]), ["level", "range"]
+    halves = (
+        by_id.apply(by_id.slice(placed), place=position())
+        .withColumn("level", F.expr("explode(sequence(0, length(bin(crowd - 1)) - 1))"))
+        .selectExpr("*", "shiftright(place - 1, level + 1) AS range", "bit_get(place - 1, level) = 1 AS is_later")
+    )
+    unions = (
+        gather(halves.where("NOT is_later").withColumnRenamed("shape", "patch"), keys)
+        .dissolve(polygons=Outline("cover"))
+        .where("size(polygons) > 0")
+        .select(*keys, *CELL, region("polygons").alias("earlier"))
+    )
+    met = skew_join(halves.where("is_later"), unions.hint("merge"), [*keys, *CELL])
+    shared = overlay(spread(met, "id", "level"), F.col("box"), polygons=Outline("shape", "earlier"))
+    return shared.where("size(polygons) > 0").select("id", *CELL, region("polygons").alias("patch"))
+
+
 def _without_repeats() -> Column:
     return _each_ring("polygons", "filter(r, (p, i) -> p != r[(i + 1) % size(r)])")
 
