@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -88,3 +89,12 @@ def test_very_long_texts_are_encoded_whole(tokenizer):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack(spark.createDataFrame([], ITEMS)).collect() == []
+
+
+def test_rows_without_an_id_of_their_own_are_assembled_too(spark, tokenizer):
+    rows = [(None, "no id", "a"), (None, "none here either", "b"), (1, "one text", "c"), (1, "and another one", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    [sequence] = assemble(docs, pack_documents(docs, tokenizer), tokenizer).collect()
+    held = (sequence.token_ids[start:end] for start, end in pairwise([*sequence.offsets, None]))
+    wanted = ((doc_id, tuple(tokenizer.encode(value.encode()))) for doc_id, value, _ in rows)
+    assert Counter(zip(sequence.doc_ids, map(tuple, held))) == Counter(wanted)

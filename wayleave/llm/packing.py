@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.llm.tables import settle
@@ -144,25 +144,29 @@ def pack_documents(
     Without it, equal texts are a cluster.
     """
     tokens = tokenizer.count(docs.sparkSession, F.col("text")).alias("n_tokens")
-    clusters = F.col(cluster) if cluster else F.xxhash64("text")
-    return pack(docs.select("doc_id", tokens, "source", clusters.alias("cluster")), capacity, per_source)
+    return pack(docs.select("doc_id", tokens, "source", _clusters(cluster)), capacity, per_source)
 
 
-def assemble(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def assemble(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, cluster: str | None = None) -> DataFrame:
     """The sequences that `pack_documents` planned: sequence_id, token_ids, and each piece's doc_ids and offsets.
 
-    Texts are fetched by doc_id, so pieces without one are left out, and rows that share one must be equal.
+    Give the same `cluster` as there. Texts are fetched by doc_id and cluster, nulls included, so every
+    piece is filled. With a `cluster` column, rows that agree in both must have the same text.
     """
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    places = pieces.groupBy("doc_id").agg(
+    texts = docs.select(F.struct("doc_id", _clusters(cluster)).alias("key"), "text").dropDuplicates(["key"])
+    places = pieces.groupBy(F.struct("doc_id", "cluster").alias("key")).agg(
         F.collect_list(F.struct("sequence_id", "offset", "token_start", "n_tokens")).alias("places")
     )
     return (
-        texts.join(places, "doc_id")
-        .select("doc_id", "places", tokenizer.ids(docs.sparkSession, F.col("text")).alias("ids"))
+        texts.join(places, "key")
+        .select("key.doc_id", "places", tokenizer.ids(docs.sparkSession, F.col("text")).alias("ids"))
         .select("doc_id", "ids", F.inline("places"))
         .withColumn("ids", F.expr("slice(ids, token_start + 1, n_tokens)"))
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("held"))
         .selectExpr("sequence_id", "flatten(held.ids) AS token_ids", "held.doc_id AS doc_ids", "held.offset AS offsets")
     )
+
+
+def _clusters(column: str | None) -> Column:
+    return (F.col(column) if column else F.xxhash64("text")).alias("cluster")

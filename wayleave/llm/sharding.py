@@ -124,24 +124,35 @@ def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int
     A row's size is the UTF-8 bytes of its text plus `ROW_OVERHEAD`, and equal texts stay together.
     A null text counts as the empty one. No text is shuffled.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    size = (F.octet_length(text).cast("long") + ROW_OVERHEAD).alias("size")
-    rows = docs.select("doc_id", size, F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    rows = docs.select(*_identity(), F.unhex(F.sha2(_text_bytes(), 256)).alias("digest"))
     return assign_shards(rows, "size", "digest", "doc_id", capacity=capacity, shards=shards).drop("digest")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder of Parquet files per shard, in the order of the slots.
 
-    Many tasks write each shard. Documents are matched by doc_id, so those without one are left out,
-    and rows that share one must be equal.
+    `placement` comes from `shard_documents`, and many tasks write each shard. Documents are matched by
+    doc_id, null included, and by their text's size and checksum, so every slot is filled. Rows that agree
+    in all three are written as copies of one. Columns named `shard` or `slot` are replaced.
     """
-    places = placement.select("doc_id", "shard", "slot")
-    rows = docs.drop("shard", "slot").dropDuplicates(["doc_id"]).join(places, "doc_id")
+    keyed = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    places = placement.select(F.struct("doc_id", "size", "text_crc32").alias("key"), "shard", "slot")
+    kept = (F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns)
+    rows = keyed.join(places, "key").select(*kept, "shard", "slot")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _identity() -> list[Column]:
+    """doc_id, size and text_crc32 of a document."""
+    size = F.octet_length(_text_bytes()).cast("long") + ROW_OVERHEAD
+    return [F.col("doc_id"), size.alias("size"), F.crc32(_text_bytes()).alias("text_crc32")]
+
+
 def _rounded_up(size: Column) -> Column:
     unit = F.pow(2, F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))).cast("long")
     return size + F.pmod(-size, unit)
