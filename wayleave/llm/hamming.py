@@ -61,23 +61,28 @@ class MultiIndex:
             .selectExpr("node", f"(value & mask) + (placement * {self.chunks}L + chunk) * {256**self.width} AS key")
         )
 
-    def links(self, signatures: DataFrame, reach: int | None = None) -> DataFrame:
-        """Links (node, peer) that connect all `signatures` (node, signature) at most `radius` apart.
+    def buckets(self, signatures: DataFrame) -> DataFrame:
+        """Rows (group, node) such that any two `signatures` (node, signature) that meet share a group.
 
-        A greater `reach` also connects those that meet in a chunk and are at most that far apart.
-        Buckets with the same members, of which near copies fill many, are compared once.
+        Of buckets with the same members, of which near copies fill many, one is kept.
         """
-        signatures = settle(spread(signatures, "node"))
         probes = self.probes(signatures)
-        buckets = (
+        kept = (
             probes.groupBy("key")
             .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
             .where("size > 1")
             .groupBy("size", "members")
             .agg(F.min("key").alias("key"))
         )
-        members = probes.join(key_side(buckets), "key", "left_semi")
-        members = settle(members.selectExpr("key AS group", "node", f"{8 * self.chunks} AS bytes"))
+        return probes.join(key_side(kept), "key", "left_semi").selectExpr("key AS group", "node")
+
+    def links(self, signatures: DataFrame, reach: int | None = None) -> DataFrame:
+        """Links (node, peer) that connect all `signatures` (node, signature) at most `radius` apart.
+
+        A greater `reach` also connects those that meet in a chunk and are at most that far apart.
+        """
+        signatures = settle(spread(signatures, "node"))
+        members = settle(self.buckets(signatures).withColumn("bytes", F.lit(8 * self.chunks)))
         linker = GroupLinker(partial(_within, self.radius if reach is None else reach), SIGNATURES_PER_BLOCK)
         return linker.links(members, signatures.selectExpr("node", "signature AS payload")).distinct()
 

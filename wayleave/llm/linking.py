@@ -4,6 +4,7 @@ A group is dealt into blocks of bounded size, and each block also gets the group
 connects its block and returns one link per member. Members that it connects to the hub, the most
 central pivot, are thereby connected across blocks, so a crowd of near copies costs linear work.
 Only the other members, the strays, are then compared with the remaining blocks, tile by tile.
+A sprawling group, such as a long chain, has too many strays for that and is split into finer groups.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +21,11 @@ from wayleave.operators.frames import skew_join, spread
 
 # Which of the members at the first positions are close to which at the second: a matrix of booleans.
 Closeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Deals some nodes into finer, overlapping groups (group, node, bytes) so that close ones still share one.
+Regrouping = Callable[[DataFrame], DataFrame]
+
+# Tiles copy a group about twice for each block of its strays. Beyond this many, finer groups copy it less often.
+MOST_STRAY_BLOCKS = 60
 
 _RANDOM_PIVOTS = 4
 _ROWS_AT_ONCE = 256
@@ -33,10 +39,11 @@ class GroupLinker:
     members_per_block: int
     bytes_per_block: int = 1 << 20
 
-    def links(self, members: DataFrame, payloads: DataFrame) -> DataFrame:
+    def links(self, members: DataFrame, payloads: DataFrame, regroup: Regrouping | None = None) -> DataFrame:
         """Links (node, peer) with the same components as all close pairs that share a group.
 
-        `members` has the columns group, node and bytes; `payloads` has node and payload.
+        `members` has the columns group, node and bytes; `payloads` has node and payload. Without
+        `regroup`, sprawling groups are compared in tiles like the others.
         """
         pivots = [F.min_by("node", F.xxhash64("node", F.lit(seed))) for seed in range(_RANDOM_PIVOTS)]
         groups = members.groupBy("group").agg(self._blocks("blocks"), F.array(F.min("node"), *pivots).alias("pivots"))
@@ -50,8 +57,15 @@ class GroupLinker:
         connected = settle(connected)
         links = connected.where("node != peer").select("node", "peer")
         divided = connected.where("blocks > 1 AND tile = home")
-        if divided.where("stray").isEmpty():
+        counts = divided.where("stray").groupBy("group").agg(self._blocks("stray_blocks"))
+        most = counts.agg(F.max("stray_blocks")).first()[0]
+        if most is None:
             return links
+        divided = skew_join(divided, counts.hint("merge"), ["group"])
+        if regroup and most > MOST_STRAY_BLOCKS:
+            sprawling = F.col("stray_blocks") > MOST_STRAY_BLOCKS
+            links = links.union(self.links(regroup(divided.where(sprawling).select("node")), payloads))
+            divided = divided.where(~sprawling)
         across = self._by_tile(self._stray_tiles(divided), payloads, self._connect_tile)
         return links.union(across.where("node != peer").select("node", "peer"))
 
@@ -61,8 +75,7 @@ class GroupLinker:
 
     def _stray_tiles(self, divided: DataFrame) -> DataFrame:
         """Each block of a group's strays beside each block of the group."""
-        counts = divided.where("stray").groupBy("group").agg(self._blocks("stray_blocks"))
-        members = skew_join(divided, counts.hint("merge"), ["group"]).withColumn("own", _block_of("stray_blocks"))
+        members = divided.withColumn("own", _block_of("stray_blocks"))
         guests = members.where("stray").selectExpr(
             "group", "node", "true AS guest", "explode(sequence(own * blocks, (own + 1) * blocks - 1)) AS tile"
         )

@@ -2,7 +2,8 @@
 
 Signatures are those of Li and König, "b-Bit Minwise Hashing" (2010). Equal texts are collapsed first.
 The Hamming join gathers the remaining texts into small clusters of suspects, and only those texts are
-shuffled, once each, to have their shingles compared word for word.
+shuffled, once each, to have their shingles compared word for word. Where similarity chains texts into
+a vast cluster, they are compared bucket by bucket instead, so the work follows the chain's length.
 """
 
 import math
@@ -113,9 +114,13 @@ def near_duplicates(
     crowded = clustered.where("node != group").selectExpr("explode(array(node, group)) AS node").distinct()
     suspects = settle(clustered.join(crowded.hint("merge"), "node", "left_semi"))
 
+    def by_bucket(nodes: DataFrame) -> DataFrame:
+        chosen = settle(texts.join(nodes.hint("merge"), "node", "left_semi").drop("digest"))
+        return settle(index.buckets(chosen).join(chosen.select("node", "bytes").hint("merge"), "node"))
+
     payloads = docs.selectExpr("cast(doc_id AS long) AS node", "cast(text AS binary) AS payload")
     payloads = payloads.join(key_side(suspects.select("node")), "node", "left_semi")
-    links = GroupLinker(similarity.compare, TEXTS_PER_BLOCK).links(suspects, payloads)
+    links = GroupLinker(similarity.compare, TEXTS_PER_BLOCK).links(suspects, payloads, by_bucket)
     components = label_components(texts.select("digest", "node"), "node", links, "component_id")
     return (
         skew_join(sketches.select("doc_id", "n_shingles", "digest"), components.hint("merge"), ["digest"], "left")
