@@ -4,12 +4,14 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayleave.llm.tables import lot_bounds, settle
 from wayleave.operators.frames import stack
 
+_DRAW = ["draw", "doc_id"]
+
 
 class Model(Protocol):
     """A classifier whose size doesn't depend on the data."""
@@ -45,20 +47,25 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_label:
         .distinct()
     )
     population = dict(known.groupBy("label").count().collect())
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = stack(known.where(F.col("label") == value).orderBy(*draw).limit(rows_per_label) for value in (0, 1))
+    known = known.withColumn("draw", F.xxhash64("doc_id"))
+    chosen = stack(known.where(F.col("label") == value).orderBy(*_DRAW).limit(rows_per_label) for value in (0, 1))
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    drawn = (
+    offered = settle(
         docs.select("doc_id", F.col("text").cast("binary"))
         .join(F.broadcast(chosen), "doc_id")
         .where(size <= bytes_per_label // 4)
-        .groupBy("doc_id", "label")
+        .groupBy("label", *_DRAW)
         .agg(F.max("text").alias("text"))
-        .withColumn("bytes_so_far", F.sum(size).over(Window.partitionBy("label").orderBy(*draw)))
-        .where(F.col("bytes_so_far") <= bytes_per_label)
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("label", "ascending")])
     )
+    # The bytes are shared out on the sizes alone, so texts that don't fit never meet in one place.
+    sizes = sorted(offered.select("label", *_DRAW, size.alias("size")).collect())
+    for value in (0, 1):
+        rows = [row for row in sizes if row.label == value]
+        fitting = np.searchsorted(np.cumsum([row.size for row in rows]), bytes_per_label, side="right")
+        if fitting < len(rows):
+            first_left_out = F.struct(*(F.lit(rows[fitting][name]).alias(name) for name in _DRAW))
+            offered = offered.where((F.col("label") != value) | (F.struct(*_DRAW) < first_left_out))
+    drawn = offered.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     counts = (population.get(0, 0), population.get(1, 0))
     return Sample(drawn["text"].combine_chunks(), drawn["label"].to_numpy(), counts)
 
