@@ -3,19 +3,27 @@
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All
 but the last return the columns of `documents`. The operators' docstrings say how they treat nulls,
 empty texts and repeated rows; extra columns pass through to the packing, and no rows give no rows.
+
+    python corpus_pipeline.py --master 'local[*]' INPUT OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayleave.llm.decontamination import drop_contaminated
 from wayleave.llm.near_duplicates import drop_near_duplicates
-from wayleave.llm.packing import pack_documents
+from wayleave.llm.packing import assemble, pack_documents
 from wayleave.llm.queries import read_table, training_labels
 from wayleave.llm.substrings import drop_repeats
 from wayleave.llm.tokens import Tokenizer
 from wayleave.llm.toxicity import drop_toxic, fit_toxicity
-from wayleave.session import new_workspace, with_defaults
+from wayleave.session import build_session, new_workspace, with_defaults
+from wayleave.sources.store import Store
+
+_INPUT_NOTE = "corpus_input"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +63,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    workspace = new_workspace(spark, "corpus")
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> Store:
+    """Apply the stages to the folder's documents, and publish each result in `output` as Parquet under its name.
+
+    Each stage reads what the one before it published, and publishes all of its result or nothing. A
+    stopped run, started again, goes on after its last finished stage; changed documents need a new `output`.
+    """
+    store = Store(spark, output)
+    if (source := store.snapshot().notes.get(_INPUT_NOTE, sf_dir)) != sf_dir:
+        raise ValueError(f"{output} holds a corpus prepared from {source}")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
-    return docs
+        if name not in store.snapshot():
+            with store.release() as release:
+                release.replace({name: stage(spark, docs, sf_dir)})
+                release.notes[_INPUT_NOTE] = sf_dir
+        docs = store.read(name)
+    return store
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`prepare` the folder's documents in the shared folder, and return the packed pieces."""
+    return prepare(spark, sf_dir, new_workspace(spark, "corpus")).read("packing")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, publish its token ids as `sequences`, and list each table with its rows and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write to; give a stopped run's again to resume it")
+    options = parser.parse_args(arguments)
+    store = prepare(SparkSession.getActiveSession() or build_session(options.master), options.input, options.output)
+    if "sequences" not in store.snapshot():
+        store.publish({"sequences": assemble(store.read("decontamination"), store.read("packing"), Tokenizer())})
+    published = store.snapshot()
+    for name in published.tables:
+        print(f"{name:16}{published.read(name).count():>14}  {published.path(name)}")
+
+
+if __name__ == "__main__":
+    main()

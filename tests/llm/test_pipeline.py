@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import text, with_clashing_columns
 from wayleave.llm.queries import read_table
+from wayleave.sources.store import Store
 
 FIRST = 10**6
 
@@ -65,3 +66,24 @@ def test_the_run_packs_most_documents(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     kept = corpus_pipeline.run(spark, folder).select("doc_id").distinct().count()
     assert 0.6 < kept / read_table(spark, folder, "documents").count() < 0.95
+
+
+def test_a_stopped_run_resumes_and_ends_in_token_ids(spark, data_dir, tmp_path, monkeypatch, capsys):
+    folder, output, stages = str(data_dir / "sf0.001"), str(tmp_path / "corpus"), corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], (stages[1][0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, output])
+    assert list(Store(spark, output).snapshot().tables) == ["toxicity"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(stages[0][0], failing), *stages[1:]])
+    corpus_pipeline.main([folder, output])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*dict(stages), "sequences"]
+    store = Store(spark, output)
+    tokens = store.read("sequences").agg(F.sum(F.size("token_ids"))).first()[0]
+    assert tokens == store.read("packing").agg(F.sum("n_tokens")).first()[0] > 0
+    with pytest.raises(ValueError, match="prepared from"):
+        corpus_pipeline.prepare(spark, str(data_dir / "sf0.01"), output)
