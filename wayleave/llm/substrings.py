@@ -104,13 +104,14 @@ def _anchors(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Per document, those of its anchors that another document has too."""
+    """Per document, those of its anchors that another text has too. They are counted on their names alone."""
     uses = anchors.select("doc_id", F.inline(F.arrays_zip("name", "windows")))
     shared = (
-        uses.groupBy("name")
-        .agg(F.count("*").alias("uses"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
-        .where("shared")
-        .select("name", (F.col("uses") > CROWDED_ANCHOR).alias("crowded"))
+        anchors.select(F.explode(F.array_distinct("name")).alias("name"))
+        .groupBy("name")
+        .agg(F.count("*").alias("texts"))
+        .where("texts > 1")
+        .select("name", (F.col("texts") > CROWDED_ANCHOR).alias("crowded"))
     )
     found = F.collect_list(F.struct("name", "windows", "crowded")).alias("anchors")
     return spread(uses.join(settle(shared).hint("merge"), "name"), "doc_id").groupBy("doc_id").agg(found)
