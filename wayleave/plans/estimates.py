@@ -1,4 +1,4 @@
-"""What the surroundings suggest: missing types, the cost of a sketched road, and doubtful claims.
+"""What the surroundings suggest: missing types, and the cost of a sketched road.
 
 The models are tables of counts and sums. They are trained by aggregation, and leaving a record or
 a route out of its own prediction is a subtraction rather than another fit.
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import path_length, whole_area
 from wayleave.operators.frames import skew_join
-from wayleave.plans.changes import apply_changes
 from wayleave.plans.corridor import distinct_strips, section_hits
 from wayleave.plans.layers import PARCEL, current_shapes, half_width, shape_centre, usable_roads
-from wayleave.plans.registers import is_house, lot, record_prices, registers
+from wayleave.plans.registers import is_house, lot, record_prices
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import LAND_KINDS
@@ -23,19 +22,9 @@ from wayleave.sources.schemas import LAND_KINDS
 _VOTING_SQUARES = (80, 160, 320)
 _VOTE_UNIT = 1_000_000
 # Metres: the squares that have a land rate of their own, and in which claims are compared.
-_ZONE_SIZE = 500.0
+ZONE_SIZE = 500.0
 # Square metres of strip at which a zone's own rate counts as much as the rate of the whole map.
 _ZONE_TRUST = 5_000.0
-# Attribute of a claim, and the names of its two signs: raised by a change, and unlike its neighbours.
-_SIGNS = {
-    "floors": ("floors_added", "taller_than_neighbours"),
-    "price": ("type_upgraded", "dearer_than_neighbours"),
-    "members": ("household_enlarged", "household_larger_than_neighbours"),
-}
-# Standard deviations from which a value is called unlike its neighbours, and what being so counts by itself.
-_UNUSUAL, _UNCHANGED = 2.0, 0.02
-# What other events count, on the scale on which doubling a value counts about 0.7.
-_EVENTS = {"unit_added": 0.3, "unmapped_unit_added": 0.5, "transferred_to_larger_household": 0.05}
 
 
 def impute_types(registry: Registry) -> DataFrame:
@@ -110,59 +99,15 @@ def cross_fit_section_costs(sections: DataFrame) -> DataFrame:
     return informed.select("gid", "land_cost", prediction.alias("predicted_cost"))
 
 
-def suspicious_claims(registry: Registry) -> DataFrame:
-    """Every taking after all changes, with a `score` for signs of inflation and the `signs` behind it.
-
-    Floors, price and household size each add the logarithm of the factor by which the changes raised
-    them, and more so the farther they now lie above the other records of the kind in the same zone.
-    A household is compared with itself; a transfer and a newly recorded house unit are signs of their
-    own. Types are compared at today's prices, so a general price rise is no sign. Scores have no ceiling.
-    """
-    now = apply_changes(registry)
-    holders = registry.owners.selectExpr("owner_id", "members AS holder_members")
-    before = registry.records.join(now.prices, ["kind", "type_code"], "left").join(holders, "owner_id", "left")
-    before = before.selectExpr(
-        *PARCEL, "floors AS old_floors", "price AS old_price", "owner_id AS holder", "holder_members", "true AS existed"
-    )
-    zones = materialize(current_shapes(registry, *shape_centre()).select(*PARCEL, _square(_ZONE_SIZE).alias("zone")))
-    peers = _claim_attributes(now.records, now.prices, now.owners).join(zones, PARCEL)
-    norms = peers.groupBy("kind", "zone").agg(*(_moments(name) for name in _SIGNS))
-    claims = (
-        registers(now)
-        .join(before, PARCEL, "left")
-        .join(registry.owners.selectExpr("owner_id", "members AS old_members"), "owner_id", "left")
-        .join(zones, PARCEL, "left")
-        .transform(skew_join, norms, ["kind", "zone"], "left")
-        .withColumns({f"{name}_excess": _excess(name) for name in _SIGNS})
-    )
-    score, signs = F.lit(0.0), []
-    for name, (raised_sign, unusual_sign) in _SIGNS.items():
-        rise = F.expr(f"greatest({_magnitude(name)} - {_magnitude(f'old_{name}')}, 0D)")
-        excess = F.col(f"{name}_excess")
-        score += rise + (rise + _UNCHANGED) * F.log1p(excess)
-        signs += [F.when(rise > 0, raised_sign), F.when(excess >= _UNUSUAL, unusual_sign)]
-    added = is_house() & F.isnull("existed")
-    happened = (added, added & F.isnull("area"), F.expr("owner_id != holder AND members > holder_members"))
-    for (sign, weight), found in zip(_EVENTS.items(), happened, strict=True):
-        score += F.when(found, weight).otherwise(0.0)
-        signs.append(F.when(found, sign))
-    return claims.select(
-        *PARCEL,
-        "owner_id",
-        "sum_money",
-        F.round(score, 3).alias("score"),
-        F.array_compact(F.array(*signs)).alias("signs"),
-    )
-
-
-def _square(size: float, offset: float = 0.0) -> Column:
+def square(size: float, offset: float = 0.0) -> Column:
+    """The square of the map that holds a row's `x` and `y`; `offset` shifts the squares by a share of their side."""
     return F.expr(f"struct(floor(x / {size}D + {offset}D) AS x, floor(y / {size}D + {offset}D) AS y)")
 
 
 def _circles() -> Column:
     size_class = F.expr("floor(log2(greatest(area, 1D)))")
-    traits = [[_square(size, offset)] for size in _VOTING_SQUARES for offset in (0.0, 0.5)]
-    traits.append([_square(_ZONE_SIZE), size_class, "floors"])
+    traits = [[square(size, offset)] for size in _VOTING_SQUARES for offset in (0.0, 0.5)]
+    traits.append([square(ZONE_SIZE), size_class, "floors"])
     circles = [F.xxhash64("kind", F.lit(number), *trait) for number, trait in enumerate(traits)]
     circles.append(F.when(F.isnotnull("owner_id"), F.xxhash64("kind", "owner_id")))
     circles.append(F.when(is_house(), F.xxhash64(lot())))
@@ -197,7 +142,7 @@ def _with_features(roads: DataFrame) -> DataFrame:
     middle = "flatten(geom.lines)[int(size(flatten(geom.lines)) / 2)]"
     placed = roads.withColumns({axis: F.expr(f"{middle}.{axis}") for axis in "xy"})
     strip_area = 2 * r * path_length("geom.lines") + math.pi * r * r
-    return placed.withColumns({"zone": _square(_ZONE_SIZE), "strip_area": strip_area}).drop("x", "y")
+    return placed.withColumns({"zone": square(ZONE_SIZE), "strip_area": strip_area}).drop("x", "y")
 
 
 def _evidence(sections: DataFrame, prefix: str, *keys: str) -> DataFrame:
@@ -218,27 +163,3 @@ def _predicted_cost(zone_cost: Column, zone_area: Column, all_cost: Column, all_
     )
     rate = (zone_cost + _ZONE_TRUST * F.try_divide(all_cost, all_area)) / (zone_area + _ZONE_TRUST)
     return F.greatest(rate * F.col("strip_area"), F.lit(0.0))
-
-
-def _claim_attributes(records: DataFrame, prices: DataFrame, owners: DataFrame) -> DataFrame:
-    matched = records.join(prices, ["kind", "type_code"], "left").join(owners, "owner_id", "left")
-    return matched.select(*PARCEL, *_SIGNS)
-
-
-def _magnitude(name: str) -> str:
-    """Logarithms keep one absurd value from hiding every other one in its zone."""
-    return f"log1p(if({name} < 0, 0, {name}))"
-
-
-def _moments(name: str) -> Column:
-    value = _magnitude(name)
-    return F.expr(f"struct(count({value}) AS n, sum({value}) AS sum, sum(pow({value}, 2)) AS squares) AS {name}_norm")
-
-
-def _excess(name: str) -> Column:
-    """Standard deviations above the zone's other records; 0 if below them or if there are none."""
-    value, others = _magnitude(name), f"({name}_norm.n - 1)"
-    mean = f"try_divide({name}_norm.sum - {value}, {others})"
-    variance = f"try_divide({name}_norm.squares - pow({value}, 2), {others}) - pow({mean}, 2)"
-    # A floor under the variance keeps a zone of equal values from making any difference extreme.
-    return F.expr(f"greatest(({value} - {mean}) / sqrt(greatest({variance}, 0.04D)), 0D)")

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import SRID, edges, multipolygon, outline_defect
-from wayleave.functions.patches import SLACK, capsule, region, region_box
+from wayleave.functions.patches import SLACK, capsule, common_box, region, region_box
 from wayleave.operators.cover import gather
 from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.grid import CELL, with_cells
 from wayleave.operators.ordering import SlicedWindow, latest, position
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay
-from wayleave.plans.layers import PARCEL
+from wayleave.plans.layers import PARCEL, current_shapes
 from wayleave.plans.parcels import placed_shapes, shared_ground
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
@@ -74,6 +74,27 @@ def repair_layers(registry: Registry) -> DataFrame:
     return stack([repaired, refused.withColumns({"repairs": F.array(), "geom": multipolygon("array()").cast(OUTLINE)})])
 
 
+def repair_tracings(registry: Registry, tracings: DataFrame) -> DataFrame:
+    """`repair_layers` on traced field outlines alone, and how well each then agrees with the field's current shape.
+
+    Adds `surveyed_area`, and `agreement`: the ground in both outlines as a share of the ground in either.
+    A low share points to a tracing under a wrong number or a border that has moved. The agreement is null
+    for a refused tracing, and both are null for a number without a current shape.
+    """
+    fields = registry.only("field")
+    repaired = repair_layers(fields.with_tables(field_geom=tracings)).drop("kind")
+    surveyed = current_shapes(fields, F.array(region("geom.polygons")).alias("surveyed")).select("num", "surveyed")
+    traced = F.when(F.size("geom.polygons") > 0, F.array(region("geom.polygons")))
+    paired = repaired.join(surveyed.hint("merge"), "num", "left")
+    paired = paired.withColumns({"traced": traced, "is_surveyed": F.isnotnull("surveyed")})
+    measured = overlay(paired, common_box("surveyed"), whole=Area("surveyed"), both=Area("surveyed", "traced"))
+    return (
+        measured.withColumn("surveyed_area", F.expr("if(is_surveyed, whole, NULL)"))
+        .withColumn("agreement", F.expr("try_divide(both, area + surveyed_area - both)"))
+        .select(*repaired.columns, "surveyed_area", "agreement")
+    )
+
+
 def _salvaged(layers: DataFrame) -> DataFrame:
     """The best row per number that still has a ring once bad and repeated points are gone; rings left open."""
     finite = _each_ring("geom.polygons", "filter(r, p -> p.x * 0D + p.y * 0D = 0D)").alias("polygons")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayleave.plans import budget, estimates
+from wayleave.plans import budget, claims, estimates
 from wayleave.plans.registers import registers, takings, with_owner
 from wayleave.session import materialize
-from wayleave.sources.registry import Registry
+from wayleave.sources.registry import Registry, read_evidence
 from wayleave.sources.schemas import LAND_KINDS
 from wayleave.sources.store import Store
 
@@ -40,4 +40,10 @@ def section_cost_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspicious_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Every taking scored for signs of an inflated claim, to guide audits."""
-    return estimates.suspicious_claims(Registry.open(spark, folder))
+    return claims.suspicious_claims(Registry.open(spark, folder))
+
+
+def claim_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each claim made after the plan was known is inflated, as learned from the auditors' findings."""
+    declared, audits = (read_evidence(spark, folder, name) for name in ("claim_changes", "claim_audits"))
+    return claims.claim_risks(Registry.open(spark, folder), declared, audits)

@@ -10,7 +10,7 @@ from wayleave.plans import faults, identity, parcels, repair, roads
 from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.registers import registers
 from wayleave.session import in_parallel
-from wayleave.sources.registry import Registry
+from wayleave.sources.registry import Registry, read_evidence
 from wayleave.sources.store import Store
 
 
@@ -83,3 +83,8 @@ def resurvey_differences(spark: SparkSession, folder: str) -> DataFrame:
 def layer_topology_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The parcel layers as a clean map of valid outlines that don't overlap, with the repairs made."""
     return repair.repair_layers(Registry.open(spark, folder))
+
+
+def traced_field_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields traced from paper sheets as a clean map, each compared with its surveyed outline."""
+    return repair.repair_tracings(Registry.open(spark, folder), read_evidence(spark, folder, "field_tracings"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayleave.operators.frames import stack
 from wayleave.session import with_defaults
-from wayleave.sources.schemas import KINDS, SCHEMAS
+from wayleave.sources.schemas import EVIDENCE_SCHEMAS, KINDS, SCHEMAS
 from wayleave.sources.store import Store
 
 CLEAN_LAYERS = "layers_are_clean"
@@ -91,6 +91,11 @@ class Registry:
         return stack(self.table(f"{kind}_{suffix}").selectExpr(f"'{kind}' AS kind", "*") for kind in self.kinds)
 
 
+def read_evidence(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The tracings, the declared changes or the audits of an input folder, with their declared schema."""
+    return spark.read.schema(EVIDENCE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
 def table_path(folder: str, name: str) -> str:
     """Where an input folder keeps a table: one Parquet file or a folder of them."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -85,6 +85,13 @@ SCHEMAS = {
     ),
 }
 
+# Tables that only some analyses read. They are no part of the registry, and no job needs them.
+EVIDENCE_SCHEMAS = {
+    "field_tracings": SCHEMAS["field_geom"],
+    "claim_changes": SCHEMAS["registry_changes"],
+    "claim_audits": "audit_id bigint, kind string, num string, inflated boolean",
+}
+
 # The column that is unique and never null in each table but the change feed.
 KEYS = {
     **{table.name: table.key.name for table in ATTRIBUTE_TABLES},
