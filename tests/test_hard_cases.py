@@ -9,7 +9,7 @@ import pytest
 from tests.compare import tuples
 from tests.village import box, centre_line, outline, plot, ring
 from wayleave.jobs.compensation import compensate
-from wayleave.plans import estimates, layers, parcels, repair
+from wayleave.plans import claims, layers, parcels, repair
 from wayleave.plans.changes import apply_changes
 from wayleave.plans.corridor import distinct_strips, section_hits
 from wayleave.plans.faults import record_faults
@@ -68,6 +68,26 @@ def test_a_job_survives_far_off_corners_and_decodes_its_layer_three_times(spark,
     assert len(scans) == 3
 
 
+def test_overlaps_are_whole_where_corners_lie_far_off_the_map(spark, make_tables):
+    fields = layer(
+        ("near", plot(0, 0, 10, 20)),
+        ("east", plot(5, 0, 1e12, 10)),
+        ("both ways", plot(-1e11, 8, 1e11, 12)),
+        ("tall", plot(1e6, -1e12, 1e6 + 10, 1e12)),
+        ("north", plot(-30, 100, -20, 1e11)),
+        ("north too", plot(-25, 1e10, -10, 1e12)),
+    )
+    found = parcels.shape_overlaps(Registry.open(spark, make_tables({"field_geom": fields, "road": [ROAD]})))
+    assert {(row.num_a, row.num_b): (row.area, row.corridor_area) for row in found.collect()} == {
+        ("east", "near"): pytest.approx((50, 25)),
+        ("both ways", "near"): pytest.approx((40, 0)),
+        ("both ways", "east"): pytest.approx((2e11 - 10, 0), abs=0.01),
+        ("both ways", "tall"): pytest.approx((40, 0), abs=0.01),
+        ("east", "tall"): pytest.approx((100, 0), abs=0.01),
+        ("north", "north too"): pytest.approx((4.5e11, 0)),
+    }
+
+
 def test_faults_are_the_same_when_their_gids_are_too_many_to_broadcast(spark, village, monkeypatch):
     few = tuples(record_faults(Registry.open(spark, village)))
     monkeypatch.setattr(layers, "BROADCAST_GIDS", 0)
@@ -109,7 +129,7 @@ def test_planted_claims_lead_the_scores(spark, data_dir):
     feed = given.changes.union(spark.createDataFrame(rows, given.changes.schema))
     registry = replace(given, table=lambda name: feed if name == "registry_changes" else given.table(name))
 
-    scored = sorted(estimates.suspicious_claims(registry).collect(), key=lambda row: -row.score)
+    scored = sorted(claims.suspicious_claims(registry).collect(), key=lambda row: -row.score)
     leading = scored[: len(scored) // 10]
     assert len(keys) >= 30 and len(keys & {(row.kind, row.num) for row in leading}) >= 0.9 * len(keys)
     assert sum(row.owner_id == farm for row in scored[:50]) <= 12

@@ -1,9 +1,11 @@
 """The square grid that turns spatial joins into equality joins."""
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayleave.functions.patches import SLACK, box_overlap, may_reach
+from wayleave.functions.patches import SLACK, box_overlap, may_reach, region_box
 from wayleave.operators.frames import skew_join, spread
 
 CELL = ("cell_x", "cell_y")
@@ -35,6 +37,28 @@ def with_cells(
     return along(in_columns.withColumn("_heights", _heights_in_column(patch, size)), "y", "_heights").drop("_heights")
 
 
+def beyond(shapes: DataFrame, extent: Extent, size: float = CELL_SIZE) -> DataFrame:
+    """Repeat each region `shape` for every side on which it reaches past an extent, with its `box` there.
+
+    All the ground on one side is a single cell without an outer border, numbered like a cell next to the extent.
+    """
+    (west, east), (south, north) = extent["x"], extent["y"]
+    x0, y0, x1, y1 = west * size, south * size, (east + 1) * size, (north + 1) * size
+
+    def side(cell: tuple[int, int], corners: tuple[float, ...]) -> Column:
+        bounds = F.struct(*(F.lit(value).alias(name) for name, value in zip(("x0", "y0", "x1", "y1"), corners)))
+        numbers = (F.lit(value).cast("long").alias(name) for name, value in zip(CELL, cell))
+        return F.struct(*numbers, box_overlap(region_box("shape"), bounds).alias("box"))
+
+    sides = F.array(
+        side((west - 1, south), (-inf, -inf, x0, inf)),
+        side((east + 1, south), (x1, -inf, inf, inf)),
+        side((west, south - 1), (x0, -inf, x1, y0)),
+        side((west, north + 1), (x0, y1, x1, inf)),
+    )
+    return shapes.select("*", F.inline(sides)).where("box.x0 < box.x1 AND box.y0 < box.y1")
+
+
 def cell_extent() -> Column:
     """An aggregate whose value, as a dictionary, is the `Extent` of some cells. That of no cells holds none."""
     spans = (f"array(nvl(min(cell_{axis}), 1), nvl(max(cell_{axis}), 0)) AS {axis}" for axis in "xy")

@@ -6,8 +6,19 @@ from pyspark.sql import functions as F
 from wayleave.functions.geometry import whole_area
 from wayleave.functions.money import area_money, total
 from wayleave.functions.patches import common_box, region, region_box
-from wayleave.operators.frames import skew_join, spread
-from wayleave.operators.grid import CELL, overlapping_boxes, shape_window, with_cells
+from wayleave.operators.cover import Cover
+from wayleave.operators.frames import skew_join, spread, stack
+from wayleave.operators.grid import (
+    CELL,
+    CELL_SIZE,
+    Extent,
+    beyond,
+    cell_extent,
+    is_large,
+    overlapping_boxes,
+    shape_window,
+    with_cells,
+)
 from wayleave.operators.ordering import top
 from wayleave.operators.overlay import Area, Crossings, Outline, at_most, overlay, summed_area
 from wayleave.plans.corridor import SMALLEST_PIECE, piece_areas, planned_corridor
@@ -18,6 +29,8 @@ from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import KINDS
 
 VALUE_CELL_SIZE = 100.0
+# Metres. A shape of a greater span has a stray corner, and doesn't say how far the map reaches.
+_VAST = 100_000.0
 
 
 def remnants(registry: Registry) -> DataFrame:
@@ -58,9 +71,14 @@ def self_crossing_shapes(registry: Registry) -> DataFrame:
     return overlay(doubtful, region_box("shape"), region_area=Area("shape"))
 
 
-def placed_shapes(shapes: DataFrame) -> DataFrame:
-    """The sortable `id` and the region `shape` of each row in each of its cells, with its `box` there."""
-    return materialize(with_cells(shapes.select("id", "shape"), "shape").withColumn("box", shape_window()))
+def placed_shapes(shapes: DataFrame, extent: Extent | None = None) -> DataFrame:
+    """The sortable `id` and the region `shape` of each row in each of its cells, with its `box` there.
+
+    With an `extent`, all the ground past it is four cells, however far a corner lies.
+    """
+    shapes = shapes.select("id", "shape")
+    placed = with_cells(shapes, "shape", extent=extent).withColumn("box", shape_window())
+    return materialize(stack([placed, beyond(shapes, extent)]) if extent else placed)
 
 
 def shared_ground(placed: DataFrame) -> DataFrame:
@@ -72,8 +90,9 @@ def shared_ground(placed: DataFrame) -> DataFrame:
 
 def shape_overlaps(registry: Registry) -> DataFrame:
     """Pairs of current shapes that share a square metre or more, and how much of that the corridor takes."""
-    shared = shared_ground(placed_shapes(current_shapes(registry, shape()).withColumn("id", F.struct(*PARCEL))))
-    under_roads = planned_corridor(registry).attach(shared, "corridor", shape_window())
+    shapes, corridor = current_shapes(registry, shape()).withColumn("id", F.struct(*PARCEL)), planned_corridor(registry)
+    shared = shared_ground(placed_shapes(shapes, _extent_without_strays(registry, corridor)))
+    under_roads = corridor.attach(shared, "corridor", shape_window())
     return (
         overlay(under_roads, shape_window(), corridor_area=Area("shape", "corridor"))
         .groupBy(*(F.col(f"id_{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in PARCEL))
@@ -115,3 +134,14 @@ def land_value_grid(registry: Registry) -> DataFrame:
         .agg(*areas, total(F.col("area") * F.col("rate")).alias("land_value"))
         .where(F.expr("field_area + pond_area + house_area") >= SMALLEST_PIECE)
     )
+
+
+def _extent_without_strays(registry: Registry, corridor: Cover) -> Extent | None:
+    """The cells that the corridor and all but the vast shapes span; None if no shape is vast."""
+    corners = ", ".join(f"floor(shape.{end}{axis} / {CELL_SIZE}D)" for end in "ab" for axis in "xy")
+    shapes = outlines(registry).select(shape()).withColumn("vast", is_large("shape", _VAST))
+    cells = shapes.selectExpr("vast", f"stack(2, {corners}) AS (cell_x, cell_y)")
+    cells = cells.unionByName(corridor.placed.selectExpr("false AS vast", *CELL))
+    cells = cells.withColumns({name: F.when(~F.col("vast"), F.col(name)) for name in CELL})
+    any_vast, extent = cells.agg(F.bool_or("vast"), cell_extent()).first()
+    return extent.asDict() if any_vast else None
