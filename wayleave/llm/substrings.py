@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.kernels.arrays import expand, run_bounds, run_starts
@@ -18,6 +18,7 @@ from wayleave.llm.recompression import LONGEST_WINDOW, window_anchors
 from wayleave.llm.tables import in_lots, key_side, lists, settle
 from wayleave.llm.words import Words
 from wayleave.operators.frames import skew_join, spread
+from wayleave.operators.sieve import Sieve
 
 CROWDED_ANCHOR = 1000
 WORDS_AT_ONCE = 1 << 16
@@ -60,7 +61,7 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     copies = key_side(_later_copies(rows).withColumn("is_copy", F.lit(True)))
     originals = rows.where("doc_id IS NOT NULL").join(copies, _ROW, "left_anti")
     shared = settle(_shared_anchors(settle(_anchors(originals, window))))
-    repeats = settle(_repeated_windows(settle(_passages(rows, shared, window)), window))
+    repeats = settle(_repeated_windows(_passages(rows, shared, window), window))
     return _cut(rows.join(copies, _ROW, "left").join(repeats.hint("merge"), _ROW, "left"), window)
 
 
@@ -104,64 +105,112 @@ def _anchors(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Per document, those of its anchors that another text has too. They are counted on their names alone."""
+    """Per document, those of its anchors that another text has too. They are counted on their names alone.
+
+    An anchor's uses are dealt into so many `hands` that each has about `CROWDED_ANCHOR` of them at most.
+    """
     uses = anchors.select("doc_id", F.inline(F.arrays_zip("name", "windows")))
-    shared = (
-        anchors.select(F.explode(F.array_distinct("name")).alias("name"))
+    shared = settle(
+        anchors.select(F.sort_array("name").alias("names"))
+        .select("names", F.posexplode("names").alias("place", "name"))
         .groupBy("name")
-        .agg(F.count("*").alias("texts"))
+        .agg(F.expr("count_if(NOT name <=> get(names, place - 1)) AS texts"), F.count("*").alias("uses"))
         .where("texts > 1")
-        .select("name", (F.col("texts") > CROWDED_ANCHOR).alias("crowded"))
+        .select("name", F.ceil(F.col("uses") / CROWDED_ANCHOR).alias("hands"))
     )
-    found = F.collect_list(F.struct("name", "windows", "crowded")).alias("anchors")
-    return spread(uses.join(settle(shared).hint("merge"), "name"), "doc_id").groupBy("doc_id").agg(found)
+    found = F.collect_list(F.struct("name", "windows", "hands")).alias("anchors")
+    likely = Sieve.of(shared, ["name"]).passing(uses)
+    return spread(likely.join(shared.hint("merge"), "name"), "doc_id").groupBy("doc_id").agg(found)
 
 
 def _passages(rows: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     """For each use of a shared anchor, the words of the windows that it stands for."""
-    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "").alias("words")
-    return (
-        rows.join(shared.hint("merge"), "doc_id")
-        .select("doc_id", "version", "anchors", words)
-        .select("doc_id", "version", "words", F.inline("anchors"))
-        .withColumn("start", F.expr("cast(shiftright(windows, 8) AS int)"))
-        .withColumn("passage", F.expr(f"concat_ws(' ', slice(words, start + 1, (windows & 255) + {window - 1}))"))
-        .select("doc_id", "version", "name", "crowded", "start", "passage")
-    )
+
+    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in in_lots(batches, "text"):
+            words, uses = Words.split(lot["text"]), lot["anchors"].flatten()
+            text, windows = pc.list_parent_indices(lot["anchors"]).to_numpy(), uses.field("windows").to_numpy()
+            start = windows >> 8
+            # The anchors of a longer text under the same doc_id may lie beyond this one's end.
+            length = np.minimum((windows & 255) + window - 1, words.counts[text] - start)
+            whole = np.flatnonzero(length >= window)
+            columns = {name: lot[name].take(text[whole]) for name in _ROW}
+            columns |= {name: uses.field(name).take(whole) for name in ("name", "hands")}
+            passage = words.phrases((words.first[text] + start)[whole], length[whole]).cast(pa.binary())
+            yield pa.record_batch(columns | {"start": start[whole].astype(np.int32), "passage": passage})
+
+    texts = rows.join(shared.hint("merge"), "doc_id").select(*_ROW, "anchors", F.col("text").cast("binary"))
+    return texts.mapInArrow(quote, "doc_id long, version long, name long, hands long, start int, passage binary")
 
 
 def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     """Per text, the `starts` of the windows that an earlier document has.
 
-    Equal passages are judged once. An anchor's passages then meet in one task, unless the anchor is
-    crowded: then its windows are aggregated before the shuffle, and joined in a way that Spark can split.
+    Passages are shuffled once, sorted by anchor and compared lot by lot. That settles an anchor that lies within
+    one lot. Of any other, the passages with a window that is the lot's earliest are compared once more.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_judge_lot(lot, window) for lot in in_lots(batches, "passage"))
+
+    dealt = spread(passages.withColumn("hand", F.expr("pmod(xxhash64(doc_id, start), hands)")), "name", "hand")
+    schema = "doc_id long, version long, starts array<int>, start int, passage binary"
+    judged = settle(dealt.sortWithinPartitions("name").drop("hand").mapInArrow(judge, schema))
+    unsettled = judged.where("passage IS NOT NULL").selectExpr(*_ROW, "start", "string(passage) AS passage")
+    repeated = judged.select(*_ROW, "starts").union(_judge_across_lots(unsettled, window)).where("size(starts) > 0")
+    return spread(repeated, *_ROW).groupBy(*_ROW).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+
+def _judge_lot(lot: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Each passage's `starts` of windows that an earlier document of the lot has, and the `passage` if unsettled."""
+    words = pc.split_pattern(lot["passage"], b" ")
+    numbers = words.flatten().dictionary_encode().indices.to_numpy()
+    counts = words.value_lengths().to_numpy() - window + 1
+    passage, shift = expand(counts)
+    spelled = np.lib.stride_tricks.sliding_window_view(numbers, window)[words.offsets.to_numpy()[passage] + shift]
+    phrases = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled.ravel())])
+    phrase, doc_id = phrases.dictionary_encode().indices.to_numpy(), lot["doc_id"].to_numpy()[passage]
+    first = np.full(len(phrase), np.iinfo(np.int64).max)
+    np.minimum.at(first, phrase, doc_id)
+    is_repeat = first[phrase] < doc_id
+    repeats = np.bincount(passage[is_repeat], minlength=len(lot))
+    starts = (lot["start"].to_numpy()[passage] + shift)[is_repeat].astype(np.int32)
+
+    name = lot["name"].to_numpy()
+    is_unsettled = (repeats < counts) & ((lot["hands"].to_numpy() > 1) | (name == name[0]) | (name == name[-1]))
+    columns = {
+        "doc_id": lot["doc_id"],
+        "version": lot["version"],
+        "starts": pa.ListArray.from_arrays(np.append(0, np.cumsum(repeats)).astype(np.int32), starts),
+        "start": lot["start"],
+        "passage": lot["passage"].take(pa.array(np.arange(len(lot)), mask=~is_unsettled)),
+    }
+    return pa.record_batch(columns).filter(is_unsettled | (repeats > 0))
+
+
+def _judge_across_lots(passages: DataFrame, window: int) -> DataFrame:
+    """Each passage's `starts` of windows that an earlier document has in any of the passages.
+
+    Equal passages are judged once. Windows are aggregated before the shuffle, and joined in a way that Spark can split.
     """
     digest = F.unhex(F.sha2("passage", 256))
-    distinct = passages.groupBy("name", "crowded", "passage").agg(F.min("doc_id").alias("doc_id"))
-
-    def windows(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumns({"words": F.split("passage", " "), "digest": digest})
-            .select("*", F.posexplode(F.array_repeat(F.lit(0), F.size("words") - window + 1)).alias("shift", "zero"))
-            .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window)))
-            .select("doc_id", "name", "digest", "shift", "phrase")
-        )
-
-    def by_passage(judged: DataFrame) -> DataFrame:
-        return judged.groupBy("name", "digest").agg(F.collect_list(F.struct("shift", "first")).alias("firsts"))
-
-    first = F.min("doc_id").over(Window.partitionBy("name", "phrase"))
-    ordinary = windows(spread(distinct.where("NOT crowded"), "name")).withColumn("first", first)
-    crowded = windows(distinct.where("crowded"))
-    firsts = crowded.groupBy("phrase").agg(F.min("doc_id").alias("first"))
-    judged = by_passage(ordinary).union(by_passage(skew_join(crowded, firsts.hint("merge"), ["phrase"])))
-    repeated = (
-        passages.withColumn("digest", digest)
-        .join(judged.hint("merge"), ["name", "digest"])
-        .selectExpr(*_ROW, "transform(filter(firsts, w -> w.first < doc_id), w -> start + w.shift) AS starts")
-        .where("size(starts) > 0")
+    windows = (
+        passages.groupBy("passage")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumns({"words": F.split("passage", " "), "digest": digest})
+        .select("*", F.posexplode(F.array_repeat(F.lit(0), F.size("words") - window + 1)).alias("shift", "zero"))
+        .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window)))
+        .select("doc_id", "digest", "shift", "phrase")
+    )
+    firsts = windows.groupBy("phrase").agg(F.min("doc_id").alias("first"))
+    judged = (
+        skew_join(windows, firsts.hint("merge"), ["phrase"])
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("shift", "first")).alias("firsts"))
+    )
+    return skew_join(passages.withColumn("digest", digest), judged.hint("merge"), ["digest"]).selectExpr(
+        *_ROW, "transform(filter(firsts, w -> w.first < doc_id), w -> start + w.shift) AS starts"
     )
-    return spread(repeated, *_ROW).groupBy(*_ROW).agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _cut(marked: DataFrame, window: int) -> DataFrame:
