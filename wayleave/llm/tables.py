@@ -1,6 +1,5 @@
 """Checkpoints, size-checked joins and Arrow batches of bounded size."""
 
-import threading
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -9,28 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayleave.session import materialize
+from wayleave.session import settle
 
 BROADCAST_KEYS = 1_000_000
 BYTES_PER_LOT = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settings_lock = threading.Lock()
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder, and have Spark release the shuffles that led to them."""
-    settings = rows.sparkSession.conf
-    with _settings_lock:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            # A DataFrame reads the setting when it is made, so the session needn't keep it.
-            releasing = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
-    return materialize(releasing)
-
 
 def key_side(keys: DataFrame) -> DataFrame:
     """Narrow, fixed-width rows as a join side: broadcast if counted to be few, shuffled otherwise."""

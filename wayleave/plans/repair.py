@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.functions.geometry import SRID, edges, multipolygon, outline_defect
-from wayleave.functions.patches import SLACK, capsule, common_box, region, region_box
+from wayleave.functions.patches import SLACK, box_overlap, capsule, common_box, region, region_box
+from wayleave.kernels.corners import close_corners
 from wayleave.operators.cover import gather
-from wayleave.operators.frames import skew_join, spread, stack
-from wayleave.operators.grid import CELL, with_cells
+from wayleave.operators.frames import skew_join, spread, spread_groups, stack
+from wayleave.operators.grid import CELL, CELL_SIZE, shape_window, with_cells
 from wayleave.operators.ordering import SlicedWindow, latest, position
 from wayleave.operators.overlay import Area, Crossings, Outline, overlay
+from wayleave.operators.sieve import Sieve
 from wayleave.plans.layers import PARCEL, current_shapes
-from wayleave.plans.parcels import placed_shapes, shared_ground
-from wayleave.session import materialize
+from wayleave.session import settle
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import OUTLINE
 
@@ -35,6 +36,10 @@ SPIKE_DEGREES = 1.0
 SHAPES_PAIRED_PER_CELL = 512
 _SEARCH_CELL = 20 * SNAP_DISTANCE
 _EDGE_CELL = 25.0
+# Snapping its ends can bring an edge within the snapping distance of a corner from twice as far.
+_CLOSE = 2.01 * SNAP_DISTANCE
+# A shape with more close corners offers all its edges, which is quicker than looking each one up.
+_FEW_CORNERS = 64
 _PRECEDENCE = ("house", "pond", "field")
 
 
@@ -47,21 +52,23 @@ def repair_layers(registry: Registry) -> DataFrame:
     null area and its newest row's defect as `refusal`. A row without a number is no parcel.
     """
     rank = F.struct(F.array_position(F.lit(list(_PRECEDENCE)), F.col("kind")).alias("precedence"), "gid")
-    shapes = materialize(_despiked(_salvaged(registry.layers)).withColumn("id", rank))
-    shapes = _led_through_corners(materialize(_snapped(shapes)))
-    shapes = materialize(shapes.withColumn("shape", region("polygons")).drop("polygons"))
+    shapes = settle(_despiked(_salvaged(registry.layers))).withColumn("id", rank)
+    numbers = shapes.select(*PARCEL)
+    shapes = _with_shared_borders(shapes).withColumn("shape", region("polygons")).drop("polygons")
 
     # Of identical outlines only the first is overlaid with its neighbours; the others yield everything.
-    copies = materialize(_later_copies(shapes))
-    yielded = _yielded_ground(shapes.join(copies, "id", "left_anti"))
+    copies = settle(_later_copies(shapes))
+    copied = Sieve.of(copies, ["id"])
+    originals = stack([copied.others(shapes), copied.passing(shapes).join(copies, "id", "left_anti")])
+    losses = settle(stack([copies, _yielded_ground(originals)]))
+    losers = Sieve.of(losses, ["id"])
     losing = (
-        shapes.join(copies, "id", "left")
-        .join(yielded, "id", "left")
+        stack([losers.others(shapes), spread(losers.passing(shapes), "id").join(losses.hint("merge"), "id", "left")])
         .withColumn("lost", F.when(F.col("is_copy"), F.array("shape")).otherwise(F.col("lost")))
         .withColumn("yields", F.isnotnull("lost"))
     )
     measures = {"area": Area("shape", outside="lost"), "polygons": Outline("shape", outside="lost")}
-    repaired = overlay(spread(losing, "gid"), region_box("shape"), crossings=Crossings("shape"), **measures).select(
+    repaired = overlay(losing, region_box("shape"), crossings=Crossings("shape"), **measures).select(
         *PARCEL,
         "gid",
         _noting(uncrossed=F.col("crossings") > 0, yielded_overlap=F.col("yields")).alias("repairs"),
@@ -70,7 +77,7 @@ def repair_layers(registry: Registry) -> DataFrame:
     )
     refusal = F.coalesce(outline_defect(), F.lit("no_area")).alias("refusal")
     numbered = registry.layers.where("num IS NOT NULL").select(*PARCEL, "gid", refusal)
-    refused = latest(numbered.join(shapes.hint("merge"), PARCEL, "left_anti"), PARCEL, ["gid"])
+    refused = latest(numbered.join(numbers.hint("merge"), PARCEL, "left_anti"), PARCEL, ["gid"])
     return stack([repaired, refused.withColumns({"repairs": F.array(), "geom": multipolygon("array()").cast(OUTLINE)})])
 
 
@@ -101,7 +108,7 @@ def _salvaged(layers: DataFrame) -> DataFrame:
     given_rings = F.expr("size(flatten(array_compact(geom.polygons))) AS rings")
     is_open = F.expr("exists(flatten(polygons), r -> r[0] != r[size(r) - 1])")
     rows = (
-        spread(layers.where(f"num IS NOT NULL AND geom.srid = {SRID}"), "gid")
+        layers.where(f"num IS NOT NULL AND geom.srid = {SRID}")
         .select(*PARCEL, "gid", outline_defect().alias("defect"), finite, given_rings, F.array().alias("repairs"))
         .withColumn("repairs", _noting(dropped_points=F.col("defect").isin("bad_point", "empty"), closed_ring=is_open))
         .withColumn("polygons", _without_repeats())
@@ -125,10 +132,47 @@ def _despiked(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _with_shared_borders(shapes: DataFrame) -> DataFrame:
+    """Snap corners and edges. Only those that nearly meet others are shuffled one by one."""
+    close = settle(_close_corners(shapes))
+    affected = Sieve.of(close, PARCEL)
+    loose = settle(affected.passing(shapes).join(close.hint("merge"), PARCEL, "left"))
+    return stack([affected.others(shapes), settle(_led_through_corners(settle(_snapped(loose))).drop("close"))])
+
+
+def _close_corners(shapes: DataFrame) -> DataFrame:
+    """Per shape, as `close`, the corners that snapping may concern, themselves or the edge that starts in them.
+
+    A pile's cell is too full to be searched in one piece, so all corners in it count as close.
+    """
+
+    def find(batches):
+        return (close_corners(batch, CELL_SIZE, _CLOSE) for batch in batches)
+
+    widened = shapes.select(*PARCEL, region("polygons").withField("r", F.lit(_CLOSE)).alias("shape"))
+    placed, piles = _piles_apart(with_cells(widened, "shape").select(*PARCEL, *CELL, "shape.rings"))
+    cells = spread_groups(placed, ["kind", *CELL], F.collect_list(F.struct("num", "rings")).alias("members"))
+    found = cells.mapInArrow(find, "kind string, num string, x double, y double")
+    corners = stack([found, *(pile.select(*PARCEL, F.inline(F.flatten("rings"))) for pile in piles)])
+    return corners.groupBy(*PARCEL).agg(F.collect_set(F.struct("x", "y")).alias("close"))
+
+
+def _piles_apart(placed: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows of cells with at most `SHAPES_PAIRED_PER_CELL`, and, if there are any, the others with their `crowd`."""
+    crowds = placed.groupBy(*CELL).agg(F.count("*").alias("crowd"))
+    crowded = settle(crowds.where(F.col("crowd") > SHAPES_PAIRED_PER_CELL))
+    if not (count := crowded.count()):
+        return placed, []
+    sieve = Sieve.of(crowded, CELL, count)
+    likely = sieve.passing(placed)
+    ordinary = stack([sieve.others(placed), skew_join(likely, crowded, CELL, "left_anti")])
+    return ordinary, [skew_join(likely, crowded, CELL)]
+
+
 def _snapped(shapes: DataFrame) -> DataFrame:
-    """Move each point onto the most used point of its layer within the snapping distance."""
-    corners = shapes.select("id", "kind", F.inline(F.array_distinct(F.flatten(F.flatten("polygons")))))
-    points = materialize(corners.groupBy("kind", "x", "y").agg((-F.count("*")).alias("rarity")))
+    """Move each `close` corner onto the most used point of its layer within the snapping distance."""
+    corners = shapes.select("id", "kind", F.inline(F.array_distinct("close")))
+    points = settle(corners.groupBy("kind", "x", "y").agg((-F.count("*")).alias("rarity")))
     # One anchor per square of the snapping distance bounds the comparisons, however dense the points.
     anchors = points.groupBy("kind", *(F.floor(F.col(axis) / SNAP_DISTANCE) for axis in "xy")).agg(
         F.min(F.struct("rarity", F.struct("x", "y").alias("to"))).alias("anchor")
@@ -150,11 +194,13 @@ def _snapped(shapes: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_list(F.struct("x", "y", "to")).alias("moves"))
     )
-    moved = _each_ring("polygons", "transform(r, p -> nvl(get(filter(moves, m -> m.x = p.x AND m.y = p.y), 0).to, p))")
+    move = "p -> nvl(get(filter(moves, m -> m.x = p.x AND m.y = p.y), 0).to, p)"
+    moved = _each_ring("polygons", f"transform(r, {move})")
     has_moves = F.isnotnull("moves")
     return (
         shapes.join(per_shape, "id", "left")
         .withColumn("polygons", F.when(has_moves, moved).otherwise(F.col("polygons")))
+        .withColumn("close", F.expr(f"transform(close, {move})"))
         .withColumn("repairs", _noting(snapped=has_moves))
         .drop("moves")
     )
@@ -162,8 +208,13 @@ def _snapped(shapes: DataFrame) -> DataFrame:
 
 def _led_through_corners(shapes: DataFrame) -> DataFrame:
     """Add to each edge the corners of other shapes that lie beside it, so that both borders share them exactly."""
-    sides = shapes.select("id", "kind", F.explode(edges("flatten(polygons)")).alias("edge"))
-    distinct = materialize(sides.groupBy("kind", "edge").agg(F.min("id").alias("owner")))
+
+    def may_bend(edge: Column) -> Column:
+        start = F.struct(edge.ax.alias("x"), edge.ay.alias("y"))
+        return (F.size("close") > _FEW_CORNERS) | F.array_contains("close", start)
+
+    sides = shapes.select("id", "kind", F.explode(F.filter(edges("flatten(polygons)"), may_bend)).alias("edge"))
+    distinct = settle(sides.groupBy("kind", "edge").agg(F.min("id").alias("owner")))
     corners = distinct.groupBy("kind", F.expr("struct(edge.ax AS x, edge.ay AS y) AS corner")).agg(
         F.min("owner").alias("corner_owner")
     )
@@ -198,24 +249,38 @@ def _led_through_corners(shapes: DataFrame) -> DataFrame:
 def _later_copies(shapes: DataFrame) -> DataFrame:
     """`id` and `is_copy` of the shapes whose points are exactly those of a shape with a lesser id."""
     hashed = shapes.select("id", "shape", F.xxhash64("shape").alias("digest"))
-    firsts = hashed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n > 1")
-    originals = shapes.join(firsts, "id").selectExpr("digest", "id AS original", "shape AS original_shape")
+    repeated = settle(hashed.groupBy("digest").count().where("count > 1"))
+    hashed = settle(Sieve.of(repeated, ["digest"]).passing(hashed))
+    firsts = hashed.groupBy("digest").agg(F.min("id").alias("id")).drop("digest")
+    originals = hashed.join(firsts, "id").selectExpr("digest", "id AS original", "shape AS original_shape")
     copies = skew_join(hashed, originals, ["digest"]).where("if(id = original, false, shape = original_shape)")
     return copies.selectExpr("id", "true AS is_copy")
 
 
 def _yielded_ground(shapes: DataFrame) -> DataFrame:
     """Per `id`, the ground that shapes of lesser id cover too, as `lost`: one patch per cell."""
-    placed, piled = placed_shapes(shapes), []
-    crowded = placed.groupBy(*CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > SHAPES_PAIRED_PER_CELL)
-    if not crowded.isEmpty():
-        piled.append(_under_earlier_shapes(skew_join(placed, crowded, CELL)))
-        placed = skew_join(placed, crowded, CELL, "left_anti")
-    shared = materialize(stack([shared_ground(placed).selectExpr("id_b AS id", *CELL, "shape AS patch"), *piled]))
+    placed, piles = _piles_apart(with_cells(shapes.select("id", "shape"), "shape"))
+    piled = (_under_earlier_shapes(pile.withColumn("box", shape_window())) for pile in piles)
+    shared = settle(stack([_under_earlier_neighbours(placed), *piled]))
     united = gather(shared, ["id"]).dissolve(polygons=Outline("cover")).where("size(polygons) > 0")
     return united.groupBy("id").agg(F.collect_list(region("polygons")).alias("lost"))
 
 
+def _under_earlier_neighbours(placed: DataFrame) -> DataFrame:
+    """Per `id` and cell, a patch for each shape of lesser id that overlaps it. Shapes are paired within one shuffle."""
+    boxes = box_overlap(region_box("earlier.shape"), shape_window())
+    pairs = (
+        spread_groups(placed, CELL, F.collect_list(F.struct("id", "shape")).alias("members"))
+        .select(*CELL, "members", F.inline("members"))
+        .select(*CELL, "id", "shape", F.explode("members").alias("earlier"))
+        .withColumn("common", boxes)
+        .where("common.x0 < common.x1 AND common.y0 < common.y1 AND earlier.id < id")
+        .selectExpr("id", *CELL, "shape", "earlier.shape AS earlier", "common")
+    )
+    shared = overlay(pairs, F.col("common"), polygons=Outline("earlier", "shape"))
+    return shared.where("size(polygons) > 0").select("id", *CELL, region("polygons").alias("patch"))
+
+
 def _under_earlier_shapes(placed: DataFrame) -> DataFrame:
     """Per `id` and cell, patches of the ground that shapes of lesser id cover, in n log n overlays for a `crowd` of n.
 
