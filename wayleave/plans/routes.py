@@ -4,11 +4,12 @@ Alternatives are a column on the roads, so all of them go through one pass over
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayleave.functions.geometry import whole_area
+from wayleave.functions.geometry import point_distance, whole_area
 from wayleave.functions.money import total
 from wayleave.operators.cover import Cover, build_cover
 from wayleave.operators.frames import skew_join, stack
@@ -17,7 +18,7 @@ from wayleave.plans.corridor import corridor_of, road_edges, shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes, only_current, outlines, shape, usable_roads, with_outlines
 from wayleave.plans.parcels import VALUE_CELL_SIZE, land_value_grid
 from wayleave.plans.registers import is_house, lot, record_prices, registers
-from wayleave.session import materialize
+from wayleave.session import materialize, settle
 from wayleave.sources.registry import Registry
 from wayleave.sources.schemas import KINDS
 
@@ -25,7 +26,7 @@ EXTRA_WIDTHS = (0, 2, 5, 10, 20)
 # Name and direction of each variant of a route, in the order in which ties are ranked.
 SHIFTS = (("planned", 0, 0), ("east", 1, 0), ("west", -1, 0), ("north", 0, 1), ("south", 0, -1))
 UNMAPPED_CELL_COST = 1_000_000.0
-_FIRST_PROBES, _LATER_PROBES = 4, 5
+_GUESSING_PASSES, _LATER_PROBES = 3, 5
 
 
 def route_costs(registry: Registry) -> DataFrame:
@@ -108,30 +109,36 @@ def route_shift_options(registry: Registry, distance: float = 25.0) -> DataFrame
 def affordable_widening(registry: Registry, allowance: float = 1.35, widest: int = 32) -> DataFrame:
     """The most whole metres that each route's half width can grow by at `allowance` times its cost.
 
-    Cost never falls with width, so every pass tries a few widths per route and narrows the range
-    between the widest affordable and the narrowest unaffordable one. The first pass tries the
-    smallest widths, which settles most routes.
+    Cost never falls with width, so every pass measures a few widths per route and narrows the range
+    between the widest affordable and the narrowest unaffordable one. The first passes try the
+    widths around an estimate, which settles most routes; the result never rests on the estimate.
     """
     roads = _routed_roads(registry)
-    stakes = materialize(_stakes(registry, corridor_of(roads.withColumn("width", F.expr(f"width + 2L * {widest}")))))
-    smallest = F.explode(F.sequence(F.lit(0), F.lit(min(_FIRST_PROBES - 1, widest))))
-    costs = _widened_costs(stakes, roads, roads.select("route").distinct().withColumn("extra", smallest))
+    reach = corridor_of(roads.withColumn("width", F.expr(f"width + 2L * {widest}")), ["route"])
+    stakes = settle(_stakes(registry, reach))
+    costs = _widened_costs(stakes, roads, roads.select("route").distinct().withColumn("extra", F.lit(0)))
+    growth = settle(_estimated_growth(stakes, roads, reach, widest))
     fits = F.col("cost") <= allowance * F.col("base_cost")
-    while True:
-        ranges = (
+    for number in count():
+        ranges = materialize(
             costs.withColumn("base_cost", F.first("cost").over(Window.partitionBy("route").orderBy("extra")))
             .groupBy("route", "base_cost")
             .agg(
                 F.max(F.when(fits, F.col("extra"))).alias("low"),
                 F.max(F.when(fits, F.col("cost"))).alias("widened_cost"),
                 F.min(F.when(fits, widest + 1).otherwise(F.col("extra"))).alias("high"),
+                F.min("land_cost").alias("land_cost"),
+                F.expr("try_divide(max(land_cost) - min(land_cost), max(extra)) AS land_per_metre"),
             )
         )
-        stride = f"int(ceil((high - low) / {_LATER_PROBES + 1}))"
-        spaced = f"explode(sequence(low + {stride}, high - 1, {stride})) AS extra"
-        probes = materialize(ranges.where("high - low > 1").selectExpr("route", spaced))
-        if probes.isEmpty():
+        unsettled = ranges.where("high - low > 1")
+        if unsettled.isEmpty():
             return ranges.selectExpr("route", "base_cost", "low AS extra_half_width", "widened_cost")
+        if number < _GUESSING_PASSES:
+            probes = _guessed_probes(unsettled, growth, allowance)
+        else:
+            stride = f"int(ceil((high - low) / {_LATER_PROBES + 1}))"
+            probes = unsettled.selectExpr("route", f"explode(sequence(low + {stride}, high - 1, {stride})) AS extra")
         costs = costs.union(_widened_costs(stakes, roads, probes))
 
 
@@ -174,10 +181,46 @@ def _stakes(registry: Registry, reach: Cover) -> DataFrame:
     return skew_join(shapes, buildings.union(land).where("stake > 0"), ["kind", "lot"])
 
 
+def _estimated_growth(stakes: DataFrame, roads: DataFrame, reach: Cover, widest: int) -> DataFrame:
+    """Per route, the `share` by which a metre widens its strips, and the `buildings` that each extra metre adds.
+
+    That takes no overlay: a building's stake is due at the metre that reaches its nearest corner.
+    """
+    corners = reach.pairs(stakes.where(is_house())).select("*", F.inline(F.flatten("shape.rings")))
+    gap = point_distance("patch", "x", "y") - F.col("patch.r") + widest
+    buildings = (
+        corners.groupBy("route", "lot", "stake")
+        .agg(F.ceil(F.min(gap)).alias("extra"))
+        .where(F.col("extra").between(1, widest))
+        .groupBy("route", "extra")
+        .agg(F.sum("stake").alias("stake"))
+        .groupBy("route")
+        .agg(F.collect_list(F.struct("extra", "stake")).alias("buildings"))
+    )
+    length = "hypot(patch.bx - patch.ax, patch.by - patch.ay)"
+    share = F.expr(f"try_divide(sum({length}), sum({length} * patch.r)) AS share")
+    return road_edges(roads, "route").groupBy("route").agg(share).join(buildings, "route", "left")
+
+
+def _guessed_probes(ranges: DataFrame, growth: DataFrame, allowance: float) -> DataFrame:
+    """Per route, the last width that looks affordable and the next, as far as they lie within its open range."""
+    land = "(e - low) * coalesce(land_per_metre, land_cost * share, 0D)"
+    houses = "nvl(aggregate(buildings, 0D, (due, b) -> due + if(b.extra > low AND b.extra <= e, b.stake, 0D)), 0D)"
+    guess = f"low + size(filter(sequence(low + 1, high - 1), e -> {land} + {houses} <= reserve))"
+    return (
+        ranges.join(growth, "route", "left")
+        .withColumn("reserve", allowance * F.col("base_cost") - F.col("widened_cost"))
+        .withColumn("guess", F.expr(guess))
+        .selectExpr("route", "explode(sequence(greatest(guess, low + 1), least(guess + 1, high - 1))) AS extra")
+    )
+
+
 def _widened_costs(stakes: DataFrame, roads: DataFrame, probes: DataFrame) -> DataFrame:
-    """The summed positive `area_money` for each probed route and `extra` half width."""
+    """The summed positive `area_money` for each probed route and `extra` half width: all of it, and that of land."""
     probe = ["route", "extra"]
-    widened = skew_join(roads, probes, ["route"]).withColumn("width", F.expr("width + 2L * extra"))
+    probes = materialize(probes)
+    widened = settle(skew_join(roads, probes, ["route"]).selectExpr(*probe, "width + 2L * extra AS width", "geom"))
     amount = F.col("stake") * F.when(is_house(), 1.0).otherwise(F.col("area"))
     paid = corridor_of(widened, probe).intersect(stakes).groupBy(*probe, "kind", "lot").agg(F.max(amount).alias("paid"))
-    return materialize(stack([paid, probes]).groupBy(*probe).agg(total("paid").alias("cost")))
+    land_cost = total(F.when(~is_house(), F.col("paid"))).alias("land_cost")
+    return settle(stack([paid, probes]).groupBy(*probe).agg(total("paid").alias("cost"), land_cost))
