@@ -20,6 +20,7 @@ from wayleave.sources.schemas import CHANGEABLE_TABLES, OWNERS, PRICE_LISTS, REC
 
 CHANGE_KEY = ["entity", "record_key"]
 CHANGE_ORDER = ["changed_at", "change_id"]
+BROADCAST_PRICES = 100_000
 _WRITES = ("insert", "update")
 _OPS = (*_WRITES, "delete")
 _VALUE_FIELDS = tuple(dict.fromkeys(field for table in CHANGEABLE_TABLES for field in table.values))
@@ -107,7 +108,10 @@ class ChangedRegistry(Registry):
 
     @cached_property
     def prices(self) -> DataFrame:
-        return self._applied(super().prices, [PRICE_LISTS[kind] for kind in self.kinds], ["kind", "type_code"])
+        """Counted, as Spark takes changed price lists to be as large as the feed and would shuffle all they price."""
+        prices = self._applied(super().prices, [PRICE_LISTS[kind] for kind in self.kinds], ["kind", "type_code"])
+        prices = materialize(prices)
+        return F.broadcast(prices) if prices.count() <= BROADCAST_PRICES else prices
 
     def _applied(self, rows: DataFrame, tables: list[Table], key: list[str]) -> DataFrame:
         entities = [table.entity for table in tables if table in self.changed]
