@@ -30,3 +30,11 @@ def test_changed_price_lists_cause_no_shuffle_of_the_takings(spark, registry):
     with shuffles(spark) as shuffled:
         assert tuples(registers.priced(taken, prices).select("area_money")) == [(6.0,)] * FIELDS
     assert shuffled.rows == 0
+
+
+def test_a_register_shuffles_only_the_records_and_owners_that_it_concerns(spark, registry):
+    hits = registry.layers.where("gid < 100").selectExpr("*", "100D AS area")
+    with shuffles(spark) as shuffled:
+        found = tuples(compensation.register_table(registry, "field", hits).select("owner_id", "sum_money"))
+    assert dict(found) == {f"V{n}": 306.0 for n in range(100)}
+    assert 0 < shuffled.rows < FIELDS / 2
