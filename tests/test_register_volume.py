@@ -38,3 +38,12 @@ def test_a_register_shuffles_only_the_records_and_owners_that_it_concerns(spark,
         found = tuples(compensation.register_table(registry, "field", hits).select("owner_id", "sum_money"))
     assert dict(found) == {f"V{n}": 306.0 for n in range(100)}
     assert 0 < shuffled.rows < FIELDS / 2
+
+
+def test_checked_layers_are_not_grouped_by_number_again(spark, registry):
+    checked = layers.checked(registry)
+    with shuffles(spark) as shuffled:
+        current = tuples(layers.current_gids(checked).select("num", "gid"))
+        refused = tuples(layers.refused_outlines(checked, keys_only=True))
+    assert sorted(current) == sorted((str(n), FIELDS if n == 7 else n) for n in range(FIELDS))
+    assert refused == [("field", "7", 7, "superseded")] and shuffled.rows == 0

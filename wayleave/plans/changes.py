@@ -91,7 +91,7 @@ class ChangedRegistry(Registry):
     @classmethod
     def of(cls, given: Registry, last: DataFrame, changed: Sequence[Table]) -> "ChangedRegistry":
         """The tables behind `given` with the changes to the `changed` tables applied."""
-        layers = given.layers_are_clean, given.layer_checks
+        layers = given.layers_are_clean, given.layer_checks, given.layer_resurveys
         return cls(given.spark, given.table, given.kinds, *layers, last=last, changed=changed)
 
     @cached_property

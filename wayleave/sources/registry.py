@@ -30,6 +30,8 @@ class Registry:
     layers_are_clean: bool = False
     # The stored outcome of checking every layer row, if a job has done that; see `plans.layers.checked`.
     layer_checks: DataFrame | None = None
+    # The numbers for which that check found more than one outline.
+    layer_resurveys: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Registry":
