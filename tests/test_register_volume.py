@@ -47,3 +47,12 @@ def test_checked_layers_are_not_grouped_by_number_again(spark, registry):
         refused = tuples(layers.refused_outlines(checked, keys_only=True))
     assert sorted(current) == sorted((str(n), FIELDS if n == 7 else n) for n in range(FIELDS))
     assert refused == [("field", "7", 7, "superseded")] and shuffled.rows == 0
+
+
+def test_outlines_are_fetched_without_shuffling_the_layer_however_many_are_wanted(spark, registry, monkeypatch):
+    monkeypatch.setattr(layers, "BROADCAST_GIDS", 0)
+    wanted = registry.layers.where("gid < 100").select("kind", "gid")
+    with shuffles(spark) as shuffled:
+        found = layers.with_outlines(wanted, registry, "geom").collect()
+    assert len(found) == 100 and all(row.geom for row in found)
+    assert 0 < shuffled.rows < FIELDS / 2
