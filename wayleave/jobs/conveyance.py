@@ -12,8 +12,9 @@ from wayleave.functions.patches import region_box
 from wayleave.operators.cover import Cover
 from wayleave.operators.frames import skew_join, spread, stack
 from wayleave.operators.overlay import Area, Outline, overlay
+from wayleave.operators.sieve import Sieve
 from wayleave.plans.corridor import SMALLEST_PIECE, planned_corridor, shapes_hit
-from wayleave.plans.layers import PARCEL, checked, current_gids, only_current, outlines, shape
+from wayleave.plans.layers import PARCEL, checked, current_gids, only_current, outlines, resurveyed, shape
 from wayleave.plans.registers import lot
 from wayleave.session import materialize
 from wayleave.sources.registry import Registry
@@ -33,10 +34,13 @@ def convey(registry: Registry, store: Store) -> Snapshot:
         *PARCEL, (F.col("place") + 1).alias("piece"), "rest.area", multipolygon("array(rest.rings)").alias("geom")
     )
     struck_out = affected.where("coalesce(array_size(pieces), 0) = 0").select(*PARCEL)
+    # Most outlines are neither affected nor superseded, and go from the scan to the new map without a shuffle.
+    going = Sieve.of(materialize(stack([affected, resurveyed(registry)]).select(*PARCEL)), PARCEL)
     tables = {"struck_out": struck_out}
     for kind in KINDS:
         own, own_pieces = registry.only(kind), pieces.where(F.col("kind") == kind)
-        drawn = only_current(outlines(own), own).join(affected.hint("merge"), PARCEL, "left_anti")
+        spared = only_current(going.passing(outlines(own)), own).join(affected.hint("merge"), PARCEL, "left_anti")
+        drawn = stack([going.others(outlines(own)), spared])
         untouched = overlay(drawn.select(*PARCEL, "geom", shape()), region_box("shape"), area=Area("shape"))
         tables[f"{kind}_parcels"] = stack([own_pieces, untouched]).fillna({"piece": 0}).drop("kind")
         standing = own.records.join(struck_out.hint("merge"), PARCEL, "left_anti")
