@@ -15,6 +15,7 @@ from wayleave.operators.distances import nearest_sources
 from wayleave.operators.frames import skew_join
 from wayleave.operators.overlay import at_most, summed_area
 from wayleave.operators.seams import connected_portions
+from wayleave.operators.sieve import Sieve
 from wayleave.plans.corridor import SMALLEST_PIECE, planned_corridor, shapes_hit
 from wayleave.plans.layers import PARCEL, current_shapes, only_current, outlines, shape
 from wayleave.plans.registers import owned_records
@@ -124,7 +125,9 @@ def _passages(fields: DataFrame) -> DataFrame:
     sharers = (F.min("node").alias("one"), F.max("node").alias("other"), F.count("*").alias("n"))
     shared = materialize(borders.groupBy(*_BORDER).agg(*sharers).where("one != other"))
     direct = shared.where("n = 2").selectExpr("one AS node", "other AS peer", "2 AS length", "ax", "ay")
-    via_border = borders.join(shared.where("n > 2"), _BORDER, "left_semi").selectExpr(
+    crowded = shared.where("n > 2")
+    on_crowded = Sieve.of(crowded, _BORDER).passing(borders).join(crowded, _BORDER, "left_semi")
+    via_border = on_crowded.selectExpr(
         "node", "concat_ws(' ', 'border', ax + 0D, ay + 0D, bx + 0D, by + 0D) AS peer", "1 AS length", "ax", "ay"
     )
     place = F.struct(*(F.floor(F.col(f"a{axis}") / ACCESS_BLOCK_SIZE).alias(axis) for axis in "xy"))
