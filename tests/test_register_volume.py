@@ -51,7 +51,7 @@ def test_checked_layers_are_not_grouped_by_number_again(spark, registry):
 
 def test_outlines_are_fetched_without_shuffling_the_layer_however_many_are_wanted(spark, registry, monkeypatch):
     monkeypatch.setattr(layers, "BROADCAST_GIDS", 0)
-    wanted = registry.layers.where("gid < 100").select("kind", "gid")
+    wanted = spark.createDataFrame([("field", gid) for gid in range(100)], "kind string, gid long")
     with shuffles(spark) as shuffled:
         found = layers.with_outlines(wanted, registry, "geom").collect()
     assert len(found) == 100 and all(row.geom for row in found)
