@@ -17,7 +17,15 @@ from wayleave.operators.grid import CELL, CELL_SIZE, is_large, with_cells
 from wayleave.operators.ordering import latest
 from wayleave.operators.overlay import summed_area
 from wayleave.plans.corridor import distinct_strips, planned_corridor, road_edges
-from wayleave.plans.layers import PARCEL, current_shapes, outline_refusal, refused_roads, shape, usable_roads
+from wayleave.plans.layers import (
+    PARCEL,
+    current_outlines,
+    current_shapes,
+    outline_refusal,
+    refused_roads,
+    shape,
+    usable_roads,
+)
 from wayleave.plans.registers import is_house, lot, registers
 from wayleave.session import in_parallel, materialize
 from wayleave.sources.registry import Registry
@@ -27,6 +35,8 @@ from wayleave.streaming.opening import opening_tables, with_owners_of, with_reco
 
 # Shapes are stored by square map sheets of so many cells a side.
 SHEET_CELLS = 16
+# About what a stored shape takes. It only decides over how many buckets the sheets are dealt.
+_SHAPE_BYTES = 100
 
 
 def follow_field_outlines(registry: Registry, feed: Feed, store: Store) -> list[StreamingQuery]:
@@ -79,14 +89,25 @@ def follow_road_releases(registry: Registry, feed: Feed, store: Store) -> list[S
         in_parallel(store.spark, quarantine, partial(take, release, usable_roads(batch)))
 
     if "mapped_shapes" not in store.snapshot():
-        houses = registry.only("house")
-        footprints = current_shapes(houses, whole_area().alias("footprint")).select(*PARCEL, "footprint")
-        units = houses.records.select(*PARCEL, lot()).join(footprints, PARCEL, "left")
-        shapes = current_shapes(registry, shape()).select(*PARCEL, "shape", *map(_sheet_of_shape, "xy"))
-        store.publish({"mapped_shapes": shapes, "house_units": units})
+        _store_map(registry, store)
     return [feed.deliver(feed.read(), store, "road_takings", update)]
 
 
+def _store_map(registry: Registry, store: Store) -> None:
+    """Publish the house units and the current shapes, which go from the scan straight to their sheets' buckets."""
+    houses = registry.only("house")
+    footprints = current_shapes(houses, whole_area().alias("footprint")).select(*PARCEL, "footprint")
+    units = houses.records.select(*PARCEL, lot()).join(footprints, PARCEL, "left")
+
+    def store_shapes(release: Release) -> None:
+        shapes = current_outlines(registry, shape()).select(*PARCEL, "shape", *map(_sheet_of_shape, "xy"))
+        size = _SHAPE_BYTES * registry.layers.count()
+        release.replace_for_lookup("mapped_shapes", shapes, ["sheet_x", "sheet_y"], size)
+
+    with store.release() as release:
+        in_parallel(store.spark, partial(store_shapes, release), partial(release.replace, {"house_units": units}))
+
+
 def _gains(release: Release, new: DataFrame) -> DataFrame:
     """The takings that the release's `new` patches meet: how many roads do, and the new land or the footprint.
 
