@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayleave.operators.frames import skew_join
+from wayleave.operators.sieve import Sieve
 from wayleave.plans.changes import apply_changes
+from wayleave.plans.corridor import shapes_hit
 from wayleave.plans.estimates import ZONE_SIZE, square
 from wayleave.plans.layers import PARCEL, current_shapes, shape_centre
-from wayleave.plans.registers import is_house, registers
-from wayleave.session import materialize
+from wayleave.plans.registers import is_house, narrowed_to, registers
+from wayleave.session import materialize, settle
 from wayleave.sources.registry import Registry
 
 # Attribute of a claim, and the names of its two signs: raised by a change, and unlike its neighbours.
@@ -36,7 +38,8 @@ def suspicious_claims(registry: Registry) -> DataFrame:
     own. Types are compared at today's prices, so a general price rise is no sign. Scores have no ceiling.
     """
     now = apply_changes(registry)
-    return _with_signs(registers(now), registry, now).select(*PARCEL, "owner_id", "sum_money", "score", "signs")
+    claims = registers(now).select(*PARCEL, "owner_id", "sum_money", *_SIGNS)
+    return _with_signs(claims, registry, now).select(*PARCEL, "owner_id", "sum_money", "score", "signs")
 
 
 def last_findings(audits: DataFrame) -> DataFrame:
@@ -56,10 +59,10 @@ def claim_risks(registry: Registry, declared: DataFrame, audits: DataFrame) -> D
     """
     before = apply_changes(registry)
     now = apply_changes(registry.with_tables(registry_changes=registry.changes.unionByName(declared)))
-    taken = registers(now).select(*PARCEL, "sum_money", F.lit(True).alias("taken"))
+    taken = _taken(now).select(*PARCEL, "sum_money", F.lit(True).alias("taken"))
+    cases = settle(taken.join(last_findings(audits), PARCEL, "full"))
     claims = (
-        taken.join(last_findings(audits), PARCEL, "full")
-        .join(_stated(now).withColumn("recorded", F.lit(True)), PARCEL, "left")
+        cases.join(_stated(narrowed_to(cases, now)).withColumn("recorded", F.lit(True)), PARCEL, "left")
         .where("taken OR recorded")
         .fillna(False, "taken")
     )
@@ -71,19 +74,29 @@ def claim_risks(registry: Registry, declared: DataFrame, audits: DataFrame) -> D
     return risky.select(*shown, "risk", (F.col("risk") * F.col("sum_money")).alias("money_at_risk"))
 
 
+def _taken(registry: Registry) -> DataFrame:
+    """The registers, valued from only the records and owners that they concern."""
+    hits = shapes_hit(registry)
+    return registers(narrowed_to(hits, registry), hits)
+
+
 def _with_signs(claims: DataFrame, before: Registry, now: Registry) -> DataFrame:
-    """Add to claims each attribute's `_rise` and `_excess`, and the `score` and `signs` that follow from them."""
+    """Add to claims each attribute's `_rise` and `_excess`, and the `score` and `signs` that follow from them.
+
+    Only the zones' norms need every record. All else is sifted by the claims before it is shuffled.
+    """
+    claims = settle(claims)
     holders = before.owners.selectExpr("owner_id", "members AS holder_members")
-    earlier = before.records.join(now.prices, ["kind", "type_code"], "left").join(holders, "owner_id", "left")
-    earlier = earlier.selectExpr(
+    earlier = narrowed_to(claims, before).records.join(now.prices, ["kind", "type_code"], "left")
+    earlier = earlier.join(holders, "owner_id", "left").selectExpr(
         *PARCEL, "floors AS old_floors", "price AS old_price", "owner_id AS holder", "holder_members", "true AS existed"
     )
-    zones = materialize(current_shapes(now, *shape_centre()).select(*PARCEL, square(ZONE_SIZE).alias("zone")))
+    zones = settle(current_shapes(now, *shape_centre(), square(ZONE_SIZE).alias("zone")).select(*PARCEL, "zone"))
     norms = _stated(now).join(zones, PARCEL).groupBy("kind", "zone").agg(*(_moments(name) for name in _SIGNS))
     compared = (
         claims.join(earlier, PARCEL, "left")
+        .join(Sieve.of(claims, PARCEL).passing(zones), PARCEL, "left")
         .join(before.owners.selectExpr("owner_id", "members AS old_members"), "owner_id", "left")
-        .join(zones, PARCEL, "left")
         .transform(skew_join, norms, ["kind", "zone"], "left")
         .withColumns({f"{name}_excess": _excess(name) for name in _SIGNS})
         .withColumns({f"{name}_rise": _rise(name) for name in _SIGNS})
@@ -117,7 +130,8 @@ def _with_risk(claims: DataFrame) -> DataFrame:
     if training.isEmpty():
         return claims.withColumn("risk", F.lit(None).cast("double"))
     forest = RandomForestRegressor(predictionCol="risk", numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=0)
-    return forest.fit(training).transform(claims)
+    # Trees draw their rows by position, which the joins before would otherwise decide.
+    return forest.fit(training.sortWithinPartitions(*PARCEL)).transform(claims)
 
 
 def _stated(registry: Registry) -> DataFrame:
