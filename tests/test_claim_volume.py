@@ -59,3 +59,10 @@ def test_risks_do_not_depend_on_the_order_of_a_partition(spark):
         return dict(tuples(claims._with_risk(numbers.selectExpr(*columns, "false AS held_out")).select("num", "risk")))
 
     assert risks(spark.range(0, 100, 1, 1)) == risks(spark.range(99, -1, -1, 1))
+
+
+def test_scores_shuffle_unclaimed_records_only_for_the_norms(spark, registry):
+    with shuffles(spark) as shuffled:
+        found = tuples(claims.suspicious_claims(registry).selectExpr("num", "sum_money", "array_join(signs, ',')"))
+    assert sorted(found) == [("0", 306.0, ""), ("1", 309.0, "household_enlarged"), ("2", 306.0, "")]
+    assert 0 < shuffled.rows < MOST_ROWS

@@ -38,7 +38,7 @@ def suspicious_claims(registry: Registry) -> DataFrame:
     own. Types are compared at today's prices, so a general price rise is no sign. Scores have no ceiling.
     """
     now = apply_changes(registry)
-    claims = registers(now).select(*PARCEL, "owner_id", "sum_money", *_SIGNS)
+    claims = _taken(now).select(*PARCEL, "owner_id", "sum_money", *_SIGNS)
     return _with_signs(claims, registry, now).select(*PARCEL, "owner_id", "sum_money", "score", "signs")
 
 
